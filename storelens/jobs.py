@@ -17,9 +17,13 @@ from storelens.operators.graph import explode_kits
 from storelens.plans import (
     backorders, catalog, competitors, demand, kits, orders, pricing, replenishment, suppliers, transfers,
 )
+from storelens.plans import runs
 from storelens.policy import DEFAULT_AS_OF
-from storelens.sources import api, lookups, pages
+from storelens.session import work_folder
+from storelens.sources import api, current_orders, ingest, lookups, pages
 from storelens.sources.tables import Tables
+from storelens.streaming import backorders as backorder_streams
+from storelens.streaming import sales as sales_streams
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -368,3 +372,56 @@ def rival_catalog_compare(spark: SparkSession, root: str, as_of: dt.datetime = D
 def campaign_sku_compare(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, root)
     return competitors.campaign_sku_compare(t.product_export, t.web_pages, as_of)
+
+
+# Writing jobs ----------------------------------------------------------------
+# These keep their outputs in a new folder under the session's shared
+# checkpoint folder and return what they wrote.
+
+def ingest_product_export(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_product_export(_t(spark, root).product_export, work_folder(spark, "ingest"))
+
+
+def ingest_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_sales_lines(_t(spark, root).sales_lines, work_folder(spark, "ingest"))
+
+
+def ingest_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_purchase_lines(_t(spark, root).purchase_lines, work_folder(spark, "ingest"))
+
+
+def ingest_order_list(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_order_list(_t(spark, root).order_list, work_folder(spark, "ingest"))
+
+
+def open_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return current_orders.merge_open_orders(_t(spark, root).api_sales_orders, work_folder(spark, "current_orders"))
+
+
+def daily_report_run(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return runs.daily_report_run(_t(spark, root), work_folder(spark, "reports"), as_of)
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_folder(spark, name)
+    return f"{base}/checkpoint", f"{base}/output"
+
+
+def sales_velocity_stream(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "sales_velocity_stream")
+    return sales_streams.sales_velocity_stream(spark, root, ckpt, out, as_of, file_pattern="sales_lines.parquet")
+
+
+def daily_item_sales_stream(spark: SparkSession, root: str) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "daily_item_sales_stream")
+    return sales_streams.daily_item_sales_stream(spark, root, ckpt, out, file_pattern="sales_lines.parquet")
+
+
+def sales_branch_mix_stream(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "sales_branch_mix_stream")
+    return sales_streams.sales_branch_mix_stream(spark, root, ckpt, out, as_of, file_pattern="sales_lines.parquet")
+
+
+def backorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "backorder_alert_stream")
+    return backorder_streams.backorder_alert_stream(spark, root, ckpt, out, file_pattern="api_sales_orders.parquet")
