@@ -425,3 +425,8 @@ def sales_branch_mix_stream(spark: SparkSession, root: str, as_of: dt.datetime =
 def backorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     ckpt, out = _stream_folders(spark, "backorder_alert_stream")
     return backorder_streams.backorder_alert_stream(spark, root, ckpt, out, file_pattern="api_sales_orders.parquet")
+
+
+def supplier_stock_update(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Writes the supplier stock report and the stock message update file."""
+    return runs.run_supplier_stock_update(_t(spark, root), work_folder(spark, "reports"), as_of)
