@@ -146,3 +146,15 @@ def kit_component_lines(api_boms: DataFrame) -> DataFrame:
         F.col("c.code").alias("component_code"), F.col("c.name").alias("component_name"),
         "c.qty",
     )
+
+
+def read_api_pages(spark, path: str, schema, where=None) -> DataFrame:
+    """Saved API responses (each file a JSON array of records) as one table.
+
+    ``schema`` is declared, so nested line items keep their types and no
+    inference pass reads the files twice.  ``where`` is the filter the API
+    request would have applied; write it null-safe when saved records may
+    lack the filtered field, since such records passed the API's filter.
+    """
+    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    return df.where(where) if where is not None else df

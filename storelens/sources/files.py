@@ -87,3 +87,14 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e) or "does not exist" in str(e):
             return None
         raise
+
+
+def snapshot_path(root: str, dataset: str, day: dt.date, extension: str = "csv") -> str:
+    """The day's export file, named ``<dataset>-dd-mm-YYYY.<extension>``."""
+    return f"{root.rstrip('/')}/{dataset}-{day.strftime('%d-%m-%Y')}.{extension}"
+
+
+def read_snapshot(spark: SparkSession, root: str, dataset: str, day: dt.date, schema: T.StructType,
+                  fmt: str = "csv") -> DataFrame:
+    """Reads the export of ``dataset`` taken on ``day``, bound by column name."""
+    return read_export(spark, snapshot_path(root, dataset, day, fmt), schema, fmt)
