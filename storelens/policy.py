@@ -78,7 +78,7 @@ class Policy:
     word_quantity_feeds: tuple[int, ...] = (2,)
     available_word: str = "AVAILABLE"
     # Relative standard deviation allowed for approximate distinct counts.
-    approx_rsd: float = 0.01
+    approx_rsd: float = 0.02
     satellite_keep_share: float = 0.25
     satellite_keep_bias: float = 0.1
 

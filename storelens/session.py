@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", app_name: str = "storelens", shuffle
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming state (per item, per item and day, per order) can outgrow
+        # executor memory; RocksDB keeps it on local disk, checkpointed.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)

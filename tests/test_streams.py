@@ -88,3 +88,17 @@ def test_backorder_alerts_use_latest_version_whatever_the_arrival_order(spark, d
     assert _rows(got) == _rows(waiting)
     raised = spark.read.parquet(out).where("event = 'raise'").groupBy("line_id").count().where("count > 1")
     assert raised.count() == 0
+
+
+def test_changelog_sink_compacts_without_changing_values(spark, scratch_dir):
+    from storelens.streaming.sink import ChangelogSink
+
+    sink = ChangelogSink(scratch_dir + "/log", ["k"], compact_every=2)
+    batches = [[("a", 1.0), ("b", 1.0)], [("a", 2.0)], [("c", 3.0)], [("b", 4.0)], [("a", 99.0), ("d", 1.0)]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "k string, v double"), i)
+    # The last batch did not commit; Spark replays it and it replaces its own output.
+    sink(spark.createDataFrame([("a", 5.0)], "k string, v double"), 4)
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [("a", 5.0), ("b", 4.0), ("c", 3.0)]
+    snapshots = spark.read.parquet(scratch_dir + "/log/_snapshot")
+    assert sorted({r.upto for r in snapshots.collect()}) == [2, 4]
