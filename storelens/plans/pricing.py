@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from storelens.functions import as_of_literal, round_even, whole_days
 from storelens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 
-NUMERIC_COLUMNS = (
-    "retail_nzd_incl", "wholesale_nzd_excl", "cost_nzd_excl", "average_landed_cost",
-    "special_price", "rebate_calc", "scan_value", "stock_avail", "soh", "incoming_stock",
-)
-
-
 def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0.0))
 
@@ -88,25 +82,35 @@ def with_prices(product_export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     )
 
 
-def priced_catalog(product_export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
-                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Current price, replacement cost, margins and stock value, rounded to cents.
+def with_rounded_prices(product_export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The catalog rows with the priced columns added, rounded to cents.
 
-    Each rounded column is computed from unrounded inputs, so rounding never
-    feeds another figure of this table.
+    The prices are a row-level projection of the catalog, so reports that
+    need them beside other catalog columns take them from here instead of
+    joining the catalog to itself.  Each rounded column is computed from
+    unrounded inputs, so rounding never feeds another figure.
     """
     df = with_prices(product_export, as_of, policy)
     rc = F.col("replacement_cost_raw")
-    return df.select(
-        "code", "brand", "product_name",
-        round_even("rrp_raw").alias("retail_nzd_incl"),
-        round_even("special_price_now_raw").alias("special_price_now"),
-        round_even("current_price_raw").alias("current_price"),
-        round_even(rc).alias("replacement_cost"),
-        round_even(_margin(rc, F.col("rrp_raw"), policy)).alias("rrp_margin"),
-        round_even(_margin(rc, F.col("special_price_now_raw"), policy)).alias("special_margin"),
-        round_even(_margin(rc, F.col("current_price_raw"), policy)).alias("current_margin"),
-        round_even("stock_value_raw").alias("stock_value"),
+    return df.withColumns({
+        "rrp_rounded": round_even("rrp_raw"),
+        "special_price_now": round_even("special_price_now_raw"),
+        "current_price": round_even("current_price_raw"),
+        "replacement_cost": round_even(rc),
+        "rrp_margin": round_even(_margin(rc, F.col("rrp_raw"), policy)),
+        "special_margin": round_even(_margin(rc, F.col("special_price_now_raw"), policy)),
+        "current_margin": round_even(_margin(rc, F.col("current_price_raw"), policy)),
+        "stock_value": round_even("stock_value_raw"),
+    })
+
+
+def priced_catalog(product_export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Current price, replacement cost, margins and stock value, rounded to cents."""
+    return with_rounded_prices(product_export, as_of, policy).select(
+        "code", "brand", "product_name", F.col("rrp_rounded").alias("retail_nzd_incl"), "special_price_now",
+        "current_price", "replacement_cost", "rrp_margin", "special_margin", "current_margin", "stock_value",
         "ends_in", "special_current", "scan_current",
     )
 
@@ -136,8 +140,8 @@ def wholesale_price_list(product_export: DataFrame) -> DataFrame:
     )
 
 
-def clearance_prices(product_export: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Three clearance tiers between RRP and cost.
+def clearance_columns(policy: Policy = DEFAULT_POLICY) -> dict:
+    """The three clearance tiers as columns over catalog rows.
 
     ``h`` is the headroom between RRP and the taxed landed cost; the first two
     tiers keep a share of it above the taxed cost, the third sells at taxed
@@ -147,9 +151,13 @@ def clearance_prices(product_export: DataFrame, policy: Policy = DEFAULT_POLICY)
     h = _zero("retail_nzd_incl") - tax * _zero("average_landed_cost")
     taxed_cost = tax * _zero("cost_nzd_excl")
     s1, s2 = policy.clearance_shares
-    return product_export.select(
-        "code",
-        round_even(F.lit(s1) * h + taxed_cost).alias("t1"),
-        round_even(F.lit(s2) * h + taxed_cost).alias("t2"),
-        round_even(taxed_cost * F.lit(policy.clearance_cost_uplift)).alias("t3"),
-    )
+    return {
+        "t1": round_even(F.lit(s1) * h + taxed_cost),
+        "t2": round_even(F.lit(s2) * h + taxed_cost),
+        "t3": round_even(taxed_cost * F.lit(policy.clearance_cost_uplift)),
+    }
+
+
+def clearance_prices(product_export: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Three clearance tiers per product between RRP and cost."""
+    return product_export.select("code", *[c.alias(n) for n, c in clearance_columns(policy).items()])

@@ -116,12 +116,26 @@ def transfer_to_satellite(product_export: DataFrame, sales_lines: DataFrame, api
 def transfer_report(product_export: DataFrame, sales_lines: DataFrame, api_stock: DataFrame,
                     exclusions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Both transfer directions in one table, tagged by ``direction``."""
-    to_main = transfer_to_main(product_export, sales_lines, api_stock, as_of, policy)
-    to_sat = transfer_to_satellite(product_export, sales_lines, api_stock, exclusions, as_of, policy)
-    return to_main.select(F.lit("to_main").alias("direction"), "*").unionByName(
-        to_sat.select(F.lit("to_satellite").alias("direction"), "*")
+    """Both transfer directions in one table, tagged by ``direction``.
+
+    The candidates are built once and each row takes the one direction its
+    stock calls for; the two conditions exclude each other.
+    """
+    cands = transfer_candidates(product_export, sales_lines, api_stock, as_of, policy)
+    sat, main = F.col("sat_available"), F.col("main_available")
+    excluded = exclusions.select("code").distinct().withColumn("excluded", F.lit(True))
+    df = cands.join(excluded, "code", "left").withColumn(
+        "direction",
+        F.when((sat > 1) & (main == 0), F.lit("to_main"))
+        .when((sat == 0) & (main > 1) & F.col("excluded").isNull(), F.lit("to_satellite")),
+    ).where(F.col("direction").isNotNull())
+    keep_sat = _quarter("sat_available", policy)
+    send_sat = _quarter("main_available", policy)
+    to_main = F.col("direction") == "to_main"
+    df = df.withColumn("keep", F.when(to_main, keep_sat).otherwise(main - send_sat)).withColumn(
+        "send", F.when(to_main, sat - keep_sat).otherwise(send_sat)
     )
+    return df.select("direction", *TRANSFER_COLUMNS)
 
 
 TRANSFER_ORDER = ("direction", "brand", "product_name", "code")
