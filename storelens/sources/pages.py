@@ -49,6 +49,19 @@ BLOCKS_SCHEMA = T.StructType([
 SHEET_SCHEMA = T.StructType([T.StructField("code", T.StringType())])
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spreads pages over the cluster's cores before Python parsing.
+
+    A folder of few large files scans as few partitions; parsing is CPU-bound
+    Python, so fewer partitions than cores leaves cores idle.  Large inputs
+    already have enough partitions and are not shuffled.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _first_table(doc: html_tree.Element):
     return doc.find("table")
 
@@ -79,7 +92,7 @@ def parse_shop_listings(web_pages: DataFrame) -> DataFrame:
     """First-table rows of shop listing pages, plus one row 0 per page."""
     ship_package(web_pages.sparkSession)
     pages = web_pages.where(F.col("kind") == "shop_listing").select("page_id", "site", "page_no", "html")
-    return pages.mapInPandas(_listing_rows, LISTING_SCHEMA)
+    return spread_for_parsing(pages).mapInPandas(_listing_rows, LISTING_SCHEMA)
 
 
 def shop_listing_rows(web_pages: DataFrame) -> DataFrame:
@@ -137,7 +150,7 @@ def product_page_fields(web_pages: DataFrame) -> DataFrame:
     """
     ship_package(web_pages.sparkSession)
     pages = latest_pages(web_pages, ("product", "campaign"))
-    fields = pages.mapInPandas(_page_fields, FIELDS_SCHEMA)
+    fields = spread_for_parsing(pages).mapInPandas(_page_fields, FIELDS_SCHEMA)
     return fields.select(
         "url", "kind", "name", "price_text", parse_money("price_text").alias("price"),
         "product_no", "sku", "stock_message", "error",
@@ -167,7 +180,7 @@ def product_page_blocks(web_pages: DataFrame) -> DataFrame:
     """Each ``div.main-body`` block of the product pages, with name and price."""
     ship_package(web_pages.sparkSession)
     pages = latest_pages(web_pages, ("product",)).select("url", "html")
-    blocks = pages.mapInPandas(_page_blocks, BLOCKS_SCHEMA)
+    blocks = spread_for_parsing(pages).mapInPandas(_page_blocks, BLOCKS_SCHEMA)
     return blocks.select("url", "block_no", "name", parse_money("price_text").alias("price"))
 
 
