@@ -8,6 +8,11 @@ from storelens.functions.columns import (
     SKU_KEY_CHARS,
     WEB_SKU_KEY_CHARS,
     as_of_date,
+    shift_date,
+    row_min,
+    parse_timestamp,
+    ceil_units,
+    calendar_days,
     as_of_literal,
     clean_key,
     days_before,
@@ -32,6 +37,11 @@ __all__ = [
     "SKU_KEY_CHARS",
     "WEB_SKU_KEY_CHARS",
     "as_of_date",
+    "shift_date",
+    "row_min",
+    "parse_timestamp",
+    "ceil_units",
+    "calendar_days",
     "as_of_literal",
     "clean_key",
     "days_before",

@@ -144,3 +144,30 @@ def price_label(gap: Column) -> Column:
         .when(gap < 0, F.lit("Too Low"))
         .when(gap == 0, F.lit(""))
     )
+
+
+def parse_timestamp(c: Column | str, formats: Iterable[str]) -> Column:
+    """Text as a ``timestamp_ntz`` in the first format that reads it, else ``NULL``."""
+    parsed = [F.try_to_timestamp(_col(c), F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
+
+
+def shift_date(c: Column | str, days: int | Column, fmt: str | None = None) -> Column:
+    """The date of ``c`` plus a constant or per-row number of days, optionally as text."""
+    shifted = F.date_add(F.to_date(_col(c)), days if isinstance(days, Column) else F.lit(days))
+    return F.date_format(shifted, fmt) if fmt else shifted
+
+
+def calendar_days(start: Column | str, end: Column | str) -> Column:
+    """Calendar days from the date of ``start`` to the date of ``end``."""
+    return F.datediff(F.to_date(_col(end)), F.to_date(_col(start))).cast("int")
+
+
+def row_min(*cols: Column | str) -> Column:
+    """Smallest non-null value across columns; ``NULL`` when all are null."""
+    return F.least(*[_col(c) for c in cols])
+
+
+def ceil_units(c: Column | str) -> Column:
+    """Whole units needed to cover a quantity."""
+    return F.ceil(_col(c)).cast("bigint")

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions import whole_days
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first by ``order``.
@@ -68,3 +70,91 @@ def lookup_unique(df: DataFrame, dim: DataFrame, key: str, cols: Sequence[str],
 def sort_columns(spec: Sequence[str]) -> list[Column]:
     """Sort keys from names; a leading ``-`` sorts descending.  Nulls go last."""
     return [F.desc_nulls_last(s[1:]) if s.startswith("-") else F.asc_nulls_last(s) for s in spec]
+
+
+def conform(df: DataFrame, mapping: dict[str, str], constants: dict | None = None) -> DataFrame:
+    """Selects and renames columns (``{new: old}``, in output order) and adds constants."""
+    cols = [F.col(old).alias(new) for new, old in mapping.items()]
+    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    return df.select(*cols)
+
+
+def fill_defaults(df: DataFrame, defaults: dict, placeholders: dict | None = None) -> DataFrame:
+    """Fills nulls with defaults; ``placeholders`` first turn a stand-in value
+    (such as a rebate of 0) into null so it takes the default too."""
+    placeholders = placeholders or {}
+    out = {}
+    for c, v in defaults.items():
+        col = F.col(c)
+        if c in placeholders:
+            col = F.when(col != F.lit(placeholders[c]), col)
+        out[c] = F.coalesce(col, F.lit(v))
+    return df.withColumns(out)
+
+
+def split_missing(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows with all ``cols`` present, rows lacking any of them)."""
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    return df.where(present), df.where(~present)
+
+
+def filter_values(df: DataFrame, col: str, values: Iterable, exclude: bool = False) -> DataFrame:
+    """Keeps rows whose value is listed, or with ``exclude`` drops them.
+
+    Excluding keeps rows whose value is null, as a list of exclusions does
+    not name them.
+    """
+    listed = F.col(col).isin(*list(values))
+    return df.where(~F.coalesce(listed, F.lit(False)) if exclude else listed)
+
+
+def changed_rows(df: DataFrame, old: str, new: str, null_as: str | None = None) -> DataFrame:
+    """Rows where two columns differ; ``null_as`` compares a null as that value."""
+    a, b = F.col(old), F.col(new)
+    if null_as is not None:
+        a, b = F.coalesce(a, F.lit(null_as)), F.coalesce(b, F.lit(null_as))
+    return df.where(~a.eqNullSafe(b))
+
+
+def join_on_clean_key(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+                      how: str = "left") -> DataFrame:
+    """Joins on cleaned keys (see ``functions.clean_key``); null keys never match."""
+    lk, rk = "_left_key", "_right_key"
+    joined = left.withColumn(lk, left_key).join(right.withColumn(rk, right_key), F.col(lk) == F.col(rk), how)
+    return joined.drop(lk, rk)
+
+
+def sum_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Grouped sums, combined map-side; null keys dropped, an all-null sum is 0."""
+    grouped = df
+    for k in keys:
+        grouped = grouped.where(F.col(k).isNotNull())
+    return grouped.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in cols])
+
+
+def days_since_last(df: DataFrame, key: str, ts: str, as_of_col: Column, name: str) -> DataFrame:
+    """Whole days from each key's latest ``ts`` to ``as_of``."""
+    return df.groupBy(key).agg(F.max(ts).alias("_last")).select(key, whole_days("_last", as_of_col).alias(name))
+
+
+def pivot_sum(df: DataFrame, key: str, col: str, values: Sequence, measure: str, prefix: str) -> DataFrame:
+    """One zero-filled sum column per listed value of ``col``.
+
+    Conditional sums over known values need no job to discover the values
+    and give fixed columns even when a value has no rows.
+    """
+    zero = F.lit(0.0)
+    return df.groupBy(key).agg(
+        *[F.sum(F.when(F.col(col) == v, F.col(measure)).otherwise(zero)).alias(f"{prefix}{v}") for v in values]
+    )
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.select(*cols).distinct()
+
+
+def order_report(df: DataFrame, spec: Sequence[str]) -> DataFrame:
+    """Sorts a report for output; names with ``-`` sort descending, nulls last."""
+    return df.orderBy(*sort_columns(spec))

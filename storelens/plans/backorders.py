@@ -13,7 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions import PO_KEY_CHARS, as_of_date, clean_key, not_equal_keep_null
+from storelens.functions import (
+    PO_KEY_CHARS, as_of_date, calendar_days, clean_key, not_equal_keep_null, shift_date,
+)
+from storelens.operators.relational import join_on_clean_key
 from storelens.plans.suppliers import feed_availability
 from storelens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from storelens.sources.api import (
@@ -38,12 +41,11 @@ def matched_lines(waiting: DataFrame, open_pos: DataFrame) -> DataFrame:
     A line repeats once per open PO with the same cleaned reference; null and
     empty keys never match.
     """
-    lines = waiting.withColumn("line_key", clean_key("po_text", PO_KEY_CHARS))
     pos = open_pos.select(
         "po_id", F.col("reference").alias("po_reference"), "po_key",
         F.col("stage").alias("po_stage"), "po_eta",
     )
-    return lines.join(pos, lines["line_key"] == pos["po_key"], "left").drop("line_key", "po_key")
+    return join_on_clean_key(waiting, pos, clean_key("po_text", PO_KEY_CHARS), F.col("po_key")).drop("po_key")
 
 
 def _matched(api_sales_orders, api_purchase_orders, policy):
@@ -88,9 +90,7 @@ def backorder_inputs(api_sales_orders: DataFrame, api_purchase_orders: DataFrame
 
 
 def awaiting_with_eta_from(m: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    promise = F.date_format(
-        F.date_add(F.to_date("po_eta"), policy.customer_eta_buffer_days), "dd/MM/yyyy"
-    )
+    promise = shift_date("po_eta", policy.customer_eta_buffer_days, "dd/MM/yyyy")
     return m.where(F.col("stage").isin(*policy.awaiting_stages) & F.col("po_eta").isNotNull()).select(
         "line_id", "reference", "stage", "so_eta", "code", "bo_qty", "po_reference", "po_stage",
         "po_eta", promise.alias("customer_eta"),
@@ -145,7 +145,7 @@ def overdue_sales_orders_from(waiting: DataFrame, as_of: dt.datetime) -> DataFra
     today = as_of_date(as_of)
     return waiting.where(F.col("so_eta").isNotNull() & (F.to_date("so_eta") < today)).select(
         "line_id", "reference", "company", "stage", "so_eta", "code", "bo_qty",
-        F.datediff(today, F.to_date("so_eta")).cast("int").alias("days_overdue"),
+        calendar_days("so_eta", today).alias("days_overdue"),
     )
 
 
@@ -171,7 +171,7 @@ def backorders_with_stock(api_sales_orders: DataFrame, api_products: DataFrame,
 def overdue_purchase_orders_from(m: DataFrame, as_of: dt.datetime) -> DataFrame:
     return m.where(F.to_date("po_eta") < as_of_date(as_of)).select(
         "line_id", "reference", "stage", "so_eta", "code", "bo_qty", "po_reference", "po_eta",
-        F.datediff(F.to_date("po_eta"), F.to_date("so_eta")).cast("int").alias("days"),
+        calendar_days("so_eta", "po_eta").alias("days"),
     )
 
 
@@ -188,7 +188,7 @@ def late_promises_from(m: DataFrame) -> DataFrame:
     return m.where(F.to_date("po_eta") > F.to_date("so_eta")).select(
         "line_id", "order_id", "reference", "stage", "so_eta", "code", "bo_qty", "po_id",
         "po_reference", "po_eta",
-        F.datediff(F.to_date("po_eta"), F.to_date("so_eta")).cast("int").alias("days_late"),
+        calendar_days("so_eta", "po_eta").alias("days_late"),
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions import excludes_words, not_equal_keep_null
+from storelens.functions import excludes_words
+from storelens.operators.relational import filter_values
 from storelens.policy import DEFAULT_POLICY, Policy
 from storelens.sources.lookups import keys_of
 
@@ -30,11 +31,10 @@ def listing_backlog(product_export: DataFrame, ref_lookups: DataFrame,
     incoming = F.coalesce(F.col("incoming_stock"), F.lit(0.0))
     priority = F.when(soh > 0, 1).when((soh < 1) & (incoming > 0), 2).otherwise(3)
     confirm = F.lit(policy.confirm_text)
+    undescribed = filter_values(product_export, "brand", [policy.packaging_brand], exclude=True)
     return (
-        product_export.where(
-            F.col("description").isNull()
-            & not_equal_keep_null("brand", policy.packaging_brand)
-            & excludes_words("product_name", policy.excluded_name_words)
+        undescribed.where(
+            F.col("description").isNull() & excludes_words("product_name", policy.excluded_name_words)
         )
         .join(excluded, "code", "left_anti")
         .select(

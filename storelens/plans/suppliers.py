@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import BRAND_NAME_CHARS, SKU_KEY_CHARS, clean_key, parse_number, parse_plus_quantity
+from storelens.operators.relational import changed_rows
 from storelens.policy import DEFAULT_POLICY, Policy
 from storelens.sources.lookups import brand_template, feed_brands, feed_suppliers, sheet
 
@@ -76,8 +77,7 @@ def stock_message_updates(product_export: DataFrame, supplier_feed_rows: DataFra
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Products whose web stock message must change."""
     stock = supplier_stock(product_export, supplier_feed_rows, ref_lookups, policy)
-    old = F.coalesce(F.col("old_message"), F.lit(""))
-    return stock.where(old != F.col("new_message")).select(
+    return changed_rows(stock, "old_message", "new_message", null_as="").select(
         "code", "supplier", "old_message", "new_message"
     ).distinct()
 

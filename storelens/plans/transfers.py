@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import days_before, excludes_words, not_equal_keep_null
+from storelens.operators.relational import pivot_sum
 from storelens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 
 TRANSFER_COLUMNS = (
@@ -52,11 +53,8 @@ def branch_availability(api_stock: DataFrame, policy: Policy = DEFAULT_POLICY) -
     stock = api_stock.where(
         (F.col("branchId") < policy.store_branch_limit) & (F.col("available") > 0)
     ).distinct()
-    zero = F.lit(0.0)
     branches = range(1, policy.store_branch_limit)
-    agg = stock.groupBy("code").agg(
-        *[F.sum(F.when(F.col("branchId") == b, F.col("available")).otherwise(zero)).alias(f"avail_{b}") for b in branches]
-    )
+    agg = pivot_sum(stock, "code", "branchId", list(branches), "available", "avail_")
     return agg.select(
         "code", *[f"avail_{b}" for b in branches],
         F.col(f"avail_{policy.satellite_branch_id}").alias("sat_available"),

@@ -287,3 +287,59 @@ def test_listing_backlog_priorities(spark):
     refs = lookups(spark, [("listing_exclusion", "F", None)])
     got = {r.code: r.priority for r in catalog.listing_backlog(products, refs).collect()}
     assert got == {"A": 1, "B": 2, "C": 3}
+
+
+def test_brand_stock_report_fails_on_a_sku_matching_two_products(spark):
+    products = frame(spark, "product_export", [
+        {"code": "A", "brand": "Gor trilo\r", "supplier_code": "S-1", "soh": 2.0},
+        {"code": "B", "brand": "gortrilo", "supplier_code": "S-2", "incoming_stock": 5.0},
+        {"code": "C", "brand": "Other", "supplier_code": "S-2", "soh": 9.0},
+    ])
+    refs = lookups(spark, [("brand_template", "S-1", "one"), ("brand_template", "S-1", "one again"),
+                           ("brand_template", "S-2", "two"), ("brand_template", "S-3", "three")])
+    got = sorted((r.sku, r.product_name, r.incoming_qty, r.soh) for r in
+                 suppliers.brand_stock_report(refs, products).collect())
+    assert got == [("S-1", "one", 0.0, 2.0), ("S-1", "one again", 0.0, 2.0), ("S-2", "two", 5.0, 0.0),
+                   ("S-3", "three", None, None)]
+    twice = products.unionByName(frame(spark, "product_export", [{"code": "D", "brand": "GORTRILO", "supplier_code": "S-1"}]))
+    with pytest.raises(Exception, match="several catalog rows"):
+        suppliers.brand_stock_report(refs, twice).collect()
+
+
+def test_stock_turn_sheet_rejects_conflicting_brands(spark):
+    from storelens.sources.lookups import stock_turn_by_brand
+
+    ok = lookups(spark, [("stock_turn", "\ufeffAcme ", "3"), ("stock_turn", "acme", "3"), ("stock_turn", "Zed", "x")])
+    assert sorted(tuple(r) for r in stock_turn_by_brand(ok).collect()) == [("acme", 3), ("zed", None)]
+    bad = lookups(spark, [("stock_turn", "Acme", "3"), ("stock_turn", "ACME", "4")])
+    with pytest.raises(Exception, match="conflicting stock turn"):
+        stock_turn_by_brand(bad).collect()
+
+
+def test_generic_helpers(spark):
+    from storelens.functions import calendar_days, parse_timestamp, row_min, shift_date
+    from storelens.operators import relational as R
+
+    df = spark.createDataFrame(
+        [("a", "x", 1.0, "01/02/2026 10:30"), ("a", None, 2.0, "31/02/2026 10:30"), (None, "y", None, None)],
+        "k string, v string, q double, t string",
+    )
+    assert R.filter_values(df, "v", ["x"], exclude=True).count() == 2
+    assert R.filter_values(df, "v", ["x"]).count() == 1
+    present, missing = R.split_missing(df, ["k", "v"])
+    assert (present.count(), missing.count()) == (1, 2)
+    assert [tuple(r) for r in R.sum_by(df, ["k"], ["q"]).collect()] == [("a", 3.0)]
+    assert R.changed_rows(df, "k", "v", null_as="").count() == 3
+    filled = R.fill_defaults(df, {"q": 0.0}, {"q": 2.0}).orderBy("t").collect()
+    assert sorted(r.q for r in filled) == [0.0, 0.0, 1.0]
+    row = df.select(parse_timestamp("t", ["dd/MM/yyyy HH:mm"]).alias("ts")).collect()
+    assert [r.ts for r in row] == [dt.datetime(2026, 2, 1, 10, 30), None, None]
+    dates = spark.range(1).select(
+        shift_date(F.lit("2026-02-27 10:00:00").cast("timestamp_ntz"), 3, "dd/MM/yyyy").alias("s"),
+        calendar_days(F.lit("2026-02-27 23:00:00").cast("timestamp_ntz"), F.lit("2026-03-01 01:00:00").cast("timestamp_ntz")).alias("d"),
+        row_min(F.lit(None).cast("double"), F.lit(3.0), F.lit(2.0)).alias("m"),
+    ).first()
+    assert (dates.s, dates.d, dates.m) == ("02/03/2026", 2, 2.0)
+    pivot = R.pivot_sum(spark.createDataFrame([("c", 3, 2.0), ("c", 5, 1.0), ("c", 3, 1.0)], "code string, b int, a double"),
+                        "code", "b", [3, 4, 5], "a", "avail_").first()
+    assert (pivot.avail_3, pivot.avail_4, pivot.avail_5) == (3.0, 0.0, 1.0)
