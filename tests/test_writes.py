@@ -119,7 +119,7 @@ def test_text_export_binds_columns_by_header(spark, scratch_dir):
     path = os.path.join(scratch_dir, "export.csv")
     with open(path, "w", encoding="utf-8") as f:
         # Made-up export rows; columns deliberately out of schema order.
-        f.write("﻿item_qty,order_ref,created_date,item_code,item_name\n")
+        f.write("\ufeffitem_qty,order_ref,created_date,item_code,item_name\n")
         f.write('2,SO-1,2026-06-01 10:00:00,A,"Lens, 50mm\nwith hood"\n')
         f.write("x,SO-2,2026-06-02 10:00:00,B,Cap\n")
     df = files.read_export(spark, path, schemas.SALES_LINES, fmt="csv")
