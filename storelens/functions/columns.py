@@ -40,9 +40,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from ISO text.
+
+    Text casts to ``timestamp_ntz`` without any time zone; a Python datetime
+    literal would pass through the session's zone and could shift.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_of_literal(as_of: dt.datetime | str) -> Column:
     """The report time as a ``timestamp_ntz`` literal."""
-    return F.lit(to_datetime(as_of)).cast("timestamp_ntz")
+    return ntz_literal(to_datetime(as_of))
 
 
 def as_of_date(as_of: dt.datetime | str) -> Column:
@@ -63,7 +72,7 @@ def days_before(as_of: dt.datetime | str, days: int) -> Column:
     Age filters are written as bounds on the raw timestamp so they reach the
     Parquet scan: ``whole_days(ts, as_of) <= n`` is ``ts > days_before(n + 1)``.
     """
-    return F.lit(to_datetime(as_of) - dt.timedelta(days=days)).cast("timestamp_ntz")
+    return ntz_literal(to_datetime(as_of) - dt.timedelta(days=days))
 
 
 def whole_days(start: Column | str, end: Column | str) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from storelens.functions.columns import ntz_literal
 from storelens.policy import DEFAULT_POLICY, Policy
 from storelens.session import ship_package
 from storelens.sources.api import bo_qty
@@ -54,7 +55,7 @@ ALERT_COLUMNS = ("line_id", "order_id", "reference", "stage", "so_eta", "code",
 
 
 def _micros(c):
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), c)
+    return F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), c)
 
 
 def order_versions(pages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -153,7 +154,7 @@ def current_alerts(spark: SparkSession, output: str) -> DataFrame:
     latest = log.groupBy("line_id").agg(
         F.max_by(F.struct(*[c for c in EVENT_SCHEMA.names if c != "line_id"]), F.struct("fetched_us", "page_no")).alias("e")
     ).select("line_id", "e.*")
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    epoch = ntz_literal(EPOCH)
     return latest.where(F.col("event") != "retract").select(
         "line_id", "order_id", "reference", "stage",
         F.timestamp_add("MICROSECOND", F.col("so_eta_us"), epoch).alias("so_eta"),

@@ -343,3 +343,19 @@ def test_generic_helpers(spark):
     pivot = R.pivot_sum(spark.createDataFrame([("c", 3, 2.0), ("c", 5, 1.0), ("c", 3, 1.0)], "code string, b int, a double"),
                         "code", "b", [3, 4, 5], "a", "avail_").first()
     assert (pivot.avail_3, pivot.avail_4, pivot.avail_5) == (3.0, 0.0, 1.0)
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark):
+    lines = _d1_sales(spark)
+    products = frame(spark, "product_export", [
+        {"code": "X", "special_start_date": dt.datetime(2001, 7, 12), "special_days": 21}])
+    utc = (sorted(tuple(r) for r in demand.sales_velocity(lines, AS_OF).collect()),
+           sorted(tuple(r) for r in pricing.promotion_status(products, AS_OF).collect()))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        other = (sorted(tuple(r) for r in demand.sales_velocity(lines, AS_OF).collect()),
+                 sorted(tuple(r) for r in pricing.promotion_status(products, AS_OF).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert other == utc
