@@ -16,6 +16,27 @@ from pyspark.sql import SparkSession
 
 _SHIPPED_ATTR = "_storelens_shipped"
 
+# Settings for a large cluster reading tens of terabytes.  Adaptive execution
+# starts from many shuffle partitions and coalesces them to about 256 MB each,
+# splits skewed join partitions, and broadcasts a join side only when its
+# measured size is under 64 MB.  File splits of 256 MB keep scan tasks few
+# but small enough to fit executor memory.
+LARGE_CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str = "local[*]", app_name: str = "storelens", shuffle_partitions: int = 8,
                   **conf: str) -> SparkSession:
