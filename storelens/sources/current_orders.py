@@ -1,15 +1,23 @@
 """The current-orders table: saved API pages merged by order id.
 
-The table is kept as numbered versions (``<path>/version=N``).  A merge reads
-the latest version, adds the new pages, keeps one row per order id (latest
-fetch, then highest page), and writes the next version; readers always take
-the highest complete version.  Orders that became dispatched are kept as
-tombstones, so an older page merged later cannot bring them back, and they
-are hidden from readers.  Merging the same pages twice gives the same rows.
+Orders are spread over buckets by a hash of their id, and each bucket is kept
+as numbered versions (``<path>/bucket=B/version=N``).  A merge reads only the
+buckets its pages touch (the latest version of each), adds the new pages,
+keeps one row per order id (latest fetch, then highest page), and writes a
+new version of just those buckets; readers take the latest version of every
+bucket.  A merge therefore costs in proportion to the orders it touches, not
+to the whole table.
+
+Orders that became dispatched are kept as tombstones, so an older page
+merged later cannot bring them back, and they are hidden from readers.
+Merging the same pages twice gives the same rows.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,34 +29,61 @@ CURRENT_ORDER_COLUMNS = (
     "createdDate", "estimatedDeliveryDate", "branchId", "distributionBranchId", "lineItems", "fetched_at",
 )
 
+DEFAULT_BUCKETS = 64
+
+_PARTITION = re.compile(r"/bucket=(\d+)/version=(\d+)/")
+
+
+def bucket_of(id_col, buckets: int):
+    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
-def _latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+
+def _versions(spark: SparkSession, path: str) -> tuple[DataFrame | None, dict[int, int]]:
+    """The stored table and the latest version of each bucket.
+
+    The versions come from the table's file listing (metadata), not from
+    reading rows.
+    """
     stored = try_read(spark, path)
     if stored is None:
-        return None, 0
-    top = stored.agg(F.max("version")).first()[0]
-    if top is None:
-        return None, 0
-    return stored.where(F.col("version") == F.lit(top)).drop("version"), int(top)
+        return None, {}
+    latest: dict[int, int] = {}
+    for f in stored.inputFiles():
+        m = _PARTITION.search(f)
+        if m:
+            b, v = int(m.group(1)), int(m.group(2))
+            latest[b] = max(v, latest.get(b, -1))
+    return stored, latest
+
+
+def _latest_of(stored: DataFrame, latest: dict[int, int], buckets=None) -> DataFrame | None:
+    chosen = [(b, v) for b, v in latest.items() if buckets is None or b in buckets]
+    if not chosen:
+        return None
+    cond = reduce(lambda a, c: a | c, [(F.col("bucket") == b) & (F.col("version") == v) for b, v in chosen])
+    return stored.where(cond).drop("version")
 
 
-def merge_open_orders(pages: DataFrame, path: str) -> DataFrame:
+def merge_open_orders(pages: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merges saved order pages into the table at ``path``; returns the new table."""
     spark = pages.sparkSession
-    current, version = _latest_version(spark, path)
-    incoming = latest_saved_orders(pages)
+    stored, latest = _versions(spark, path)
+    incoming = latest_saved_orders(pages).withColumn("bucket", bucket_of(F.col("id"), buckets))
+    touched = {r.bucket for r in incoming.select("bucket").distinct().collect()}
+    current = _latest_of(stored, latest, touched) if stored is not None else None
     combined = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    merged = latest_saved_orders(combined)
-    nxt = version + 1
-    merged.withColumn("version", F.lit(nxt)).write.mode("overwrite").option(
+    merged = latest_saved_orders(combined.drop("bucket")).withColumn("bucket", bucket_of(F.col("id"), buckets))
+    version = max(latest.values(), default=0) + 1
+    merged.withColumn("version", F.lit(version)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("version").parquet(path)
+    ).partitionBy("bucket", "version").parquet(path)
     return current_orders(spark, path)
 
 
 def current_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The open orders of the latest version, without dispatched tombstones."""
-    table, _ = _latest_version(spark, path)
+    """The open orders of the latest version of every bucket, without dispatched tombstones."""
+    stored, latest = _versions(spark, path)
+    table = _latest_of(stored, latest) if stored is not None else None
     if table is None:
         raise FileNotFoundError(f"no current-orders table at {path}")
     return table.where(F.col("dispatchedDate").isNull()).select(*CURRENT_ORDER_COLUMNS)

@@ -83,6 +83,25 @@ def test_current_orders_merge(spark, scratch_dir):
     assert sorted(r.id for r in current_orders.merge_open_orders(stale, path).collect()) == [1, 4]
 
 
+def test_current_orders_merge_rewrites_only_touched_buckets(spark, data_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "current")
+    pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "api_sales_orders.parquet"))
+    full = current_orders.merge_open_orders(pages, path, buckets=8)
+    expected = pages.where("dispatchedDate IS NULL")
+    assert full.count() == current_orders.merge_open_orders(pages, path, buckets=8).count()
+    one = pages.orderBy("id").limit(1)
+    current_orders.merge_open_orders(one, path, buckets=8)
+    versions = {}
+    for f in spark.read.parquet(path).inputFiles():
+        b, v = f.split("bucket=")[1].split("/")[0], f.split("version=")[1].split("/")[0]
+        versions.setdefault(int(v), set()).add(int(b))
+    assert len(versions[3]) == 1 and len(versions[1]) == 8
+    got = current_orders.current_orders(spark, path)
+    latest_ids = {r.id for r in pages.groupBy("id").agg(F.max_by("dispatchedDate", F.struct("fetched_at", "page_no")).alias("d")).where("d IS NULL").collect()}
+    assert {r.id for r in got.collect()} == latest_ids
+    assert expected.count() >= got.count()
+
+
 def test_daily_run_resumes_and_isolates_failures(spark, data_dir, scratch_dir):
     tables = Tables.from_folder(spark, os.path.join(data_dir, "sf0.001"))
     calls = []
