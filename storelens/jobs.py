@@ -248,7 +248,7 @@ def stock_turn_by_brand(spark: SparkSession, root: str) -> DataFrame:
 
 def kit_components(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, root)
-    return kits.kit_components(t.api_boms, t.product_export, as_of)
+    return kits.kit_components(t.api_boms, t.product_export, as_of).select(*kits.KIT_COMPONENT_COLUMNS)
 
 
 def kit_inactive_components(spark: SparkSession, root: str) -> DataFrame:

@@ -49,7 +49,7 @@ def kit_components(api_boms: DataFrame, product_export: DataFrame, as_of: dt.dat
     clamped = F.greatest(F.coalesce(F.col("ends_in"), F.lit(0)), F.lit(0))
     days_left = F.when(F.col("active"), F.when(clamped == 0, F.lit(policy.kit_no_special_days)).otherwise(clamped))
     return lines.select(
-        "component_id", "kit_code", "kit_name", "component_code", "qty",
+        "component_id", "kit_code", "kit_name", "component_code", "component_name", "qty",
         F.coalesce(F.col("active"), F.lit(False)).alias("active"),
         (F.col("c_cost") * qty).alias("comp_cost"),
         (F.col("c_rrp") * qty).alias("comp_rrp"),
@@ -60,6 +60,13 @@ def kit_components(api_boms: DataFrame, product_export: DataFrame, as_of: dt.dat
     )
 
 
+def inactive_components_from(components: DataFrame) -> DataFrame:
+    """Inactive rows of priced kit components (component code not in the catalog)."""
+    return components.where(~F.col("active")).select(
+        "component_id", "kit_code", "kit_name", "component_code", "component_name", "qty",
+    )
+
+
 def kit_inactive_components(api_boms: DataFrame, product_export: DataFrame) -> DataFrame:
     """Components of catalog kits whose code is not in the catalog."""
     kits = product_export.select(F.col("code").alias("kit_code"))
@@ -79,7 +86,11 @@ def _usable(components: DataFrame, skip_kits: Sequence[str]) -> DataFrame:
 def kit_promo_check(api_boms: DataFrame, product_export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                     skip_kits: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Distinct promotions of each kit's active components beside the kit's own."""
-    comps = _usable(kit_components(api_boms, product_export, as_of, policy), skip_kits).where(
+    return kit_promo_check_from(kit_components(api_boms, product_export, as_of, policy), product_export, skip_kits)
+
+
+def kit_promo_check_from(components: DataFrame, product_export: DataFrame, skip_kits: Sequence[str] = ()) -> DataFrame:
+    comps = _usable(components, skip_kits).where(
         F.col("active") & F.col("comp_name_promo").isNotNull() & (F.col("comp_name_promo") != "")
     )
     kit_promo = product_export.select(F.col("code").alias("kit_code"), F.col("name_promo").alias("kit_name_promo"))
@@ -93,7 +104,12 @@ def kit_promo_check(api_boms: DataFrame, product_export: DataFrame, as_of: dt.da
 def kit_totals(api_boms: DataFrame, product_export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                skip_kits: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per kit: sums over its active components, and the special flags."""
-    comps = _usable(kit_components(api_boms, product_export, as_of, policy), skip_kits)
+    return kit_totals_from(kit_components(api_boms, product_export, as_of, policy), as_of, skip_kits, policy)
+
+
+def kit_totals_from(components: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, skip_kits: Sequence[str] = (),
+                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    comps = _usable(components, skip_kits)
     active = F.col("active")
     agg = comps.groupBy("kit_code").agg(
         F.min("kit_name").alias("kit_name"),
@@ -134,7 +150,10 @@ def _exact_sum_when(c: str, cond):
 def kit_regular_pricing(api_boms: DataFrame, product_export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                         skip_kits: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """New regular price for kits with no active component on special."""
-    t = kit_totals(api_boms, product_export, as_of, skip_kits, policy)
+    return regular_pricing_from(kit_totals(api_boms, product_export, as_of, skip_kits, policy))
+
+
+def regular_pricing_from(t: DataFrame) -> DataFrame:
     return t.where(~F.col("any_special")).select(
         "kit_code", "kit_name", "kit_rrp", "sum_cost", "sum_rrp", "new_rrp", "rrp_change", "margin",
         "kit_on_special", "kit_special_price_now", "has_inactive_component",
@@ -148,7 +167,10 @@ def kit_special_pricing(api_boms: DataFrame, product_export: DataFrame, as_of: d
     The kit special starts on ``as_of`` and lasts as long as the shortest
     component special.
     """
-    t = kit_totals(api_boms, product_export, as_of, skip_kits, policy)
+    return special_pricing_from(kit_totals(api_boms, product_export, as_of, skip_kits, policy))
+
+
+def special_pricing_from(t: DataFrame) -> DataFrame:
     return t.where(F.col("any_special")).select(
         "kit_code", "kit_name", "kit_rrp", "sum_cost", "sum_rrp", "sum_price", "new_rrp", "rrp_change",
         "margin", "new_special", "special_margin", "special_start",
@@ -159,7 +181,10 @@ def kit_special_pricing(api_boms: DataFrame, product_export: DataFrame, as_of: d
 def kit_pricing_report(api_boms: DataFrame, product_export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                        skip_kits: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every priced kit, tagged ``regular`` or ``special``."""
-    t = kit_totals(api_boms, product_export, as_of, skip_kits, policy)
+    return pricing_report_from(kit_totals(api_boms, product_export, as_of, skip_kits, policy))
+
+
+def pricing_report_from(t: DataFrame) -> DataFrame:
     pricing = F.when(F.col("any_special"), F.lit("special")).otherwise(F.lit("regular"))
     return t.select(
         "kit_code", pricing.alias("pricing"), "new_rrp", "rrp_change", "margin", "has_inactive_component",

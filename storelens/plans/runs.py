@@ -67,18 +67,21 @@ def run_market_position_report(t: Tables, out_root: str, as_of=DEFAULT_AS_OF, po
 
 def run_kit_pricing_report(t: Tables, out_root: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY,
                            skip_kits=()):
-    """Regular and special kit prices, inactive components and promo check."""
+    """Regular and special kit prices, inactive components and promo check.
+
+    The kits are priced from their components once; the priced components
+    are checkpointed and all five reports are derived from them.
+    """
     day = _day(as_of)
-    write_report(kits.kit_regular_pricing(t.api_boms, t.product_export, as_of, skip_kits, policy), out_root,
-                 "kit_regular_pricing", day, ("kit_code",))
-    write_report(kits.kit_special_pricing(t.api_boms, t.product_export, as_of, skip_kits, policy), out_root,
-                 "kit_special_pricing", day, ("kit_code",))
-    write_report(kits.kit_inactive_components(t.api_boms, t.product_export), out_root,
-                 "kit_inactive_components", day, ("kit_code", "component_id"))
-    write_report(kits.kit_promo_check(t.api_boms, t.product_export, as_of, skip_kits, policy), out_root,
-                 "kit_promo_check", day, ("kit_code",))
-    df = kits.kit_pricing_report(t.api_boms, t.product_export, as_of, skip_kits, policy)
-    return _write(df, out_root, "kit_pricing_report", as_of, ("pricing", "kit_code"))
+    components = kits.kit_components(t.api_boms, t.product_export, as_of, policy).checkpoint()
+    totals = kits.kit_totals_from(components, as_of, skip_kits, policy)
+    write_report(kits.regular_pricing_from(totals), out_root, "kit_regular_pricing", day, ("kit_code",))
+    write_report(kits.special_pricing_from(totals), out_root, "kit_special_pricing", day, ("kit_code",))
+    write_report(kits.inactive_components_from(components), out_root, "kit_inactive_components", day,
+                 ("kit_code", "component_id"))
+    write_report(kits.kit_promo_check_from(components, t.product_export, skip_kits), out_root, "kit_promo_check",
+                 day, ("kit_code",))
+    return _write(kits.pricing_report_from(totals), out_root, "kit_pricing_report", as_of, ("pricing", "kit_code"))
 
 
 def run_daily_product_check(t: Tables, out_root: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY):

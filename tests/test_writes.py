@@ -146,3 +146,15 @@ def test_text_export_binds_columns_by_header(spark, scratch_dir):
     assert rows["SO-1"].item_qty == 2.0 and rows["SO-1"].item_name == "Lens, 50mm\nwith hood"
     assert rows["SO-2"].item_qty is None and rows["SO-2"].branch is None
     assert df.schema == schemas.SALES_LINES
+
+
+def test_kit_run_writes_the_same_rows_as_each_kit_report(spark, data_dir, scratch_dir):
+    from storelens import jobs
+
+    root = os.path.join(data_dir, "odd")
+    tables = Tables.from_folder(spark, root)
+    main = runs.run_kit_pricing_report(tables, scratch_dir, AS_OF)
+    assert _rows(main) == _rows(jobs.kit_pricing_report(spark, root))
+    for name in ("kit_regular_pricing", "kit_special_pricing", "kit_inactive_components", "kit_promo_check"):
+        written = files.read_report(spark, scratch_dir, name, AS_OF.date())
+        assert _rows(written) == _rows(getattr(jobs, name)(spark, root).select(*written.columns)), name
