@@ -430,3 +430,18 @@ def backorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 def supplier_stock_update(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Writes the supplier stock report and the stock message update file."""
     return runs.run_supplier_stock_update(_t(spark, root), work_folder(spark, "reports"), as_of)
+
+
+def kit_buildable_stock(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return kits.kit_buildable_stock(t.api_boms, t.product_export, t.api_products)
+
+
+def brand_stock_summary(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return demand.brand_stock_summary(t.product_export, t.sales_lines, as_of)
+
+
+def supplier_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return orders.supplier_lead_time(t.purchase_lines, t.product_export)

@@ -1,0 +1 @@
+"""Reusable relational building blocks and the multi-level kit explosion."""

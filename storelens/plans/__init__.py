@@ -1,0 +1 @@
+"""The business reports, each a function from input DataFrames to a report DataFrame."""

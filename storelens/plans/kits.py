@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storelens.functions import as_of_date, round_even
 from storelens.plans.pricing import priced_catalog
 from storelens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from storelens.sources.api import kit_component_lines
+from storelens.sources.api import kit_component_lines, product_option_stock
 
 KIT_COMPONENT_COLUMNS = (
     "component_id", "kit_code", "kit_name", "component_code", "qty", "active", "comp_cost",
@@ -189,3 +189,37 @@ def pricing_report_from(t: DataFrame) -> DataFrame:
     return t.select(
         "kit_code", pricing.alias("pricing"), "new_rrp", "rrp_change", "margin", "has_inactive_component",
     )
+
+
+def kit_buildable_stock(api_boms: DataFrame, product_export: DataFrame, api_products: DataFrame) -> DataFrame:
+    """How many of each catalog kit can be assembled from component stock.
+
+    A component's stock is its available stock over the public products'
+    option codes (negative counts as none; unknown codes have none).  A kit
+    can be built as many times as its scarcest component allows; the
+    component setting that limit is named (ties go to the smaller code).
+    ``overstated`` flags kits whose own listed availability is above what
+    their parts allow, so they are not sold as in stock while a part is out.
+    """
+    stock = product_option_stock(api_products).where(F.col("code").isNotNull()).groupBy(
+        F.col("code").alias("component_code")
+    ).agg(F.sum("stock_available").alias("available"))
+    kits_in_catalog = product_export.select(F.col("code").alias("kit_code"), F.col("stock_avail").alias("kit_stock_avail"))
+    lines = kit_component_lines(api_boms).join(kits_in_catalog, "kit_code", "inner").where(F.col("qty") > 0)
+    per_component = lines.join(stock, "component_code", "left").withColumn(
+        "builds",
+        F.floor(F.greatest(F.coalesce(F.col("available"), F.lit(0.0)), F.lit(0.0)) / F.col("qty")).cast("bigint"),
+    )
+    agg = per_component.groupBy("kit_code").agg(
+        F.min("kit_name").alias("kit_name"),
+        F.count(F.lit(1)).alias("components"),
+        F.min(F.struct("builds", F.coalesce(F.col("component_code"), F.lit("")).alias("code"))).alias("limit"),
+        F.min("kit_stock_avail").alias("kit_stock_avail"),
+    )
+    return agg.select(
+        "kit_code", "kit_name", "components",
+        F.col("limit.builds").alias("buildable"),
+        F.nullif(F.col("limit.code"), F.lit("")).alias("limiting_component"),
+        "kit_stock_avail",
+        F.coalesce(F.col("kit_stock_avail") > F.col("limit.builds"), F.lit(False)).alias("overstated"),
+    )

@@ -1,0 +1 @@
+"""Reports kept current from arriving files with Structured Streaming."""

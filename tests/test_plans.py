@@ -15,6 +15,7 @@ BATCH_REPORTS = [
     "kit_regular_pricing", "kit_special_pricing", "daily_product_check", "listing_backlog", "sales_velocity",
     "sales_trend", "discount_rate", "stock_cover", "supplier_stock", "unpaid_orders_report", "recently_received",
     "on_hold_report", "reorder_supplier_availability", "approx_item_order_reach", "brand_stock_report",
+    "kit_buildable_stock", "brand_stock_summary", "supplier_lead_time",
 ]
 PAGE_REPORTS = ["market_position_report", "rival_catalog_compare", "watch_list_price_check", "transfer_report"]
 

@@ -359,3 +359,26 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert other == utc
+
+
+def test_kit_buildable_stock_takes_the_scarcest_part(spark):
+    products = frame(spark, "product_export", [
+        {"code": "K1", "stock_avail": 5.0}, {"code": "K2", "stock_avail": 0.0}, {"code": "A"}, {"code": "B"},
+    ])
+    boms = frame(spark, "api_boms", [
+        {"product": {"id": 1, "code": "K1", "name": "Kit one", "components": [
+            {"id": 1, "code": "A", "qty": 2.0}, {"id": 2, "code": "B", "qty": 1.0}, {"id": 3, "code": "Z", "qty": 0.0}]},
+         "page_no": 1},
+        {"product": {"id": 2, "code": "K2", "name": "Kit two", "components": [
+            {"id": 4, "code": "A", "qty": 1.0}, {"id": 5, "code": "X-1", "qty": 1.0}]}, "page_no": 1},
+        {"product": {"id": 3, "code": "K9", "name": "Not sold", "components": [{"id": 6, "code": "A", "qty": 1.0}]},
+         "page_no": 1},
+    ])
+    stock = frame(spark, "api_products", [
+        {"id": 1, "status": "Public", "page_no": 1, "productOptions": [
+            {"id": 1, "code": "A", "stockAvailable": 7.0}, {"id": 2, "code": "B", "stockAvailable": -2.0}]},
+        {"id": 2, "status": "Inactive", "page_no": 1, "productOptions": [{"id": 3, "code": "B", "stockAvailable": 50.0}]},
+    ])
+    got = {r.kit_code: (r.components, r.buildable, r.limiting_component, r.overstated)
+           for r in kits.kit_buildable_stock(boms, products, stock).collect()}
+    assert got == {"K1": (2, 0, "B", True), "K2": (2, 0, "X-1", False)}
