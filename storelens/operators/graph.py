@@ -3,9 +3,11 @@
 Kits may contain kits.  Each round joins the frontier of open paths to the
 kit edges once (a distributed equi-join), so the work per round is
 proportional to the number of open paths, and the number of rounds is the
-deepest nesting.  Paths are merged by ``(kit, node, path)`` each round, and
-each round's frontier is checkpointed to the shared folder so the lineage
-does not grow with the depth.
+deepest nesting.  An open path is kept as the set of kits it has visited
+(sorted), which is all cycle detection needs, so routes that reach the same
+node through the same kits in the same number of steps merge into one row
+(quantities summed).  Each round's frontier is checkpointed to the shared
+folder so the lineage does not grow with the depth.
 """
 
 from __future__ import annotations
@@ -53,7 +55,8 @@ def explode_kits(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             break
         nxt = open_paths.join(edges, open_paths["node"] == edges["src"], "inner").select(
             "kit_code", F.col("dst").alias("node"), (F.col("qty") * F.col("w")).alias("qty"),
-            (F.col("depth") + 1).alias("depth"), F.concat("path", F.array(F.col("node"))).alias("path"),
+            (F.col("depth") + 1).alias("depth"),
+            F.array_sort(F.concat("path", F.array(F.col("node")))).alias("path"),
         )
         frontier = nxt.groupBy("kit_code", "node", "path").agg(
             F.sum("qty").alias("qty"), F.max("depth").alias("depth")

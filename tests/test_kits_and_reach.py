@@ -8,6 +8,8 @@ import os
 from collections import defaultdict
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from builders import frame
@@ -91,3 +93,15 @@ def test_approx_order_reach_accuracy_on_whole_table(spark, data_dir):
     within = sum(1 for k, n in exact.items() if abs(approx[k] - n) <= 0.05 * max(n, 1))
     assert within >= 0.95 * len(exact)
     assert min(approx.values()) >= 1
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["K1", "K2", "K3", "K4"]), st.sampled_from(["K1", "K2", "K3", "K4", "A", "B"]),
+                          st.sampled_from([1.0, 2.0, 3.0])), min_size=1, max_size=9))
+def test_explosion_matches_brute_force_on_random_kit_graphs(spark, edges):
+    df = spark.createDataFrame(edges, "kit_code string, component_code string, qty double")
+    got = {(r.kit_code, r.leaf_code): (r.qty, r.depth, r.cycle) for r in explode_kits(df).collect()}
+    expected = brute_force(edges)
+    assert got.keys() == expected.keys()
+    for k, (q, d, c) in expected.items():
+        assert got[k][0] == pytest.approx(q) and got[k][1:] == (d, c)
