@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import PO_KEY_CHARS, clean_key
+from storelens.operators.relational import latest_per_key
 from storelens.policy import DEFAULT_POLICY, Policy
 
 ORDER_COLUMNS = (
@@ -23,16 +24,12 @@ ORDER_COLUMNS = (
 def latest_saved_orders(api_sales_orders: DataFrame) -> DataFrame:
     """One row per order id: the latest fetch, then the highest page.
 
-    An order can be saved on several pages while the listing moves.  The
-    choice is an aggregate (``max_by``), so it is combined map-side and an
-    order saved many times never gathers its copies in one task.
+    An order can be saved on several pages while the listing moves; copies
+    with the same fetch time and page are identical.  See
+    :func:`storelens.operators.relational.latest_per_key`.
     """
     cols = [c for c in ORDER_COLUMNS if c in api_sales_orders.columns]
-    return (
-        api_sales_orders.groupBy("id")
-        .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_no")).alias("o"))
-        .select("o.*")
-    )
+    return latest_per_key(api_sales_orders.select(*cols), "id", ["fetched_at", "page_no"])
 
 
 def bo_qty(qty: str = "qty", shipped: str = "qtyShipped", holding: str = "holdingQty"):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import parse_money
+from storelens.operators.relational import latest_per_key
 from storelens.session import ship_package
 from storelens.sources import html_tree
 
@@ -102,12 +103,9 @@ def shop_listing_rows(web_pages: DataFrame) -> DataFrame:
 
 def latest_pages(web_pages: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """One saved page per url of the given kinds: the latest fetch."""
-    return (
-        web_pages.where(F.col("kind").isin(*kinds))
-        .groupBy("url")
-        .agg(F.max_by(F.struct("kind", "html"), F.struct("fetched_at", "page_id")).alias("p"))
-        .select("url", "p.kind", "p.html")
-    )
+    pages = web_pages.where(F.col("kind").isin(*kinds)).select("url", "kind", "html", "fetched_at", "page_id")
+    # page_id is unique, so (fetched_at, page_id) never ties within a url.
+    return latest_per_key(pages, "url", ["fetched_at", "page_id"], order_is_unique=True).select("url", "kind", "html")
 
 
 def _strip_label(text: str | None, label: str) -> str | None:

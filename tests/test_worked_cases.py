@@ -382,3 +382,12 @@ def test_kit_buildable_stock_takes_the_scarcest_part(spark):
     got = {r.kit_code: (r.components, r.buildable, r.limiting_component, r.overstated)
            for r in kits.kit_buildable_stock(boms, products, stock).collect()}
     assert got == {"K1": (2, 0, "B", True), "K2": (2, 0, "X-1", False)}
+
+
+def test_latest_per_key_keeps_one_latest_row(spark):
+    from storelens.operators.relational import latest_per_key
+
+    rows = [(1, 1, 1, "old")] * 50 + [(1, 2, 1, "new")] * 3 + [(1, 1, 9, "mid")] + [(2, 5, 1, "only")]
+    df = spark.createDataFrame(rows, "id int, fetched int, page int, v string")
+    got = sorted(tuple(r) for r in latest_per_key(df, "id", ["fetched", "page"]).collect())
+    assert got == [(1, 2, 1, "new"), (2, 5, 1, "only")]
