@@ -160,21 +160,14 @@ def order_report(df: DataFrame, spec: Sequence[str]) -> DataFrame:
     return df.orderBy(*sort_columns(spec))
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str], order_is_unique: bool = False) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` values.
 
-    Rows that tie on ``order`` must be identical copies (with
-    ``order_is_unique`` no two rows of a key tie, and no copies are dropped).  The greatest order
-    value is found on narrow rows; the wide rows are then hash-joined to it
-    (the narrow side is the hash table) and exact copies dropped with a hash
-    ``distinct`` that reuses the join's partitioning by key.  Wide rows are
-    shuffled once and never sorted, and a key with many copies is reduced by
-    the narrow aggregate before anything wide moves.
+    Rows that tie on ``order`` must be identical copies.  Written as a
+    ``max_by`` aggregate, so copies are combined inside each map task before
+    the shuffle: a key saved very many times (a third of all rows, say) sends
+    at most one row per task across the network.  Spark runs it as a
+    sort-based aggregate because the rows are wide.
     """
-    best = df.select(key, F.struct(*order).alias("_o")).groupBy(key).agg(F.max("_o").alias("_best"))
-    tagged = df.withColumn("_o", F.struct(*order))
-    # ``_best`` is the maximum, so ``>=`` means equal; written as an inequality
-    # it stays a join filter and the join is keyed (and partitioned) by ``key``.
-    joined = tagged.join(best.hint("shuffle_hash"), key, "inner").where(F.col("_o") >= F.col("_best"))
-    joined = joined.drop("_o", "_best")
-    return joined if order_is_unique else joined.distinct()
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_v")).select(key, "_v.*")

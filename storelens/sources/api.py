@@ -25,8 +25,9 @@ def latest_saved_orders(api_sales_orders: DataFrame) -> DataFrame:
     """One row per order id: the latest fetch, then the highest page.
 
     An order can be saved on several pages while the listing moves; copies
-    with the same fetch time and page are identical.  See
-    :func:`storelens.operators.relational.latest_per_key`.
+    with the same fetch time and page are identical.  The choice is an
+    aggregate combined map-side, so an order saved many times never gathers
+    its copies in one task.
     """
     cols = [c for c in ORDER_COLUMNS if c in api_sales_orders.columns]
     return latest_per_key(api_sales_orders.select(*cols), "id", ["fetched_at", "page_no"])

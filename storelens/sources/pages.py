@@ -104,8 +104,7 @@ def shop_listing_rows(web_pages: DataFrame) -> DataFrame:
 def latest_pages(web_pages: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """One saved page per url of the given kinds: the latest fetch."""
     pages = web_pages.where(F.col("kind").isin(*kinds)).select("url", "kind", "html", "fetched_at", "page_id")
-    # page_id is unique, so (fetched_at, page_id) never ties within a url.
-    return latest_per_key(pages, "url", ["fetched_at", "page_id"], order_is_unique=True).select("url", "kind", "html")
+    return latest_per_key(pages, "url", ["fetched_at", "page_id"]).select("url", "kind", "html")
 
 
 def _strip_label(text: str | None, label: str) -> str | None:
