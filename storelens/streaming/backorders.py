@@ -92,10 +92,36 @@ def _fingerprint(row) -> str:
                        row.code, None if pd.isna(row.bo_qty) else float(row.bo_qty)])
 
 
+def _newest_version(batches: Iterator[pd.DataFrame]):
+    """The newest version in the group and its rows, read chunk by chunk.
+
+    Only the rows of the newest version seen so far are kept, so a group
+    holding very many saved copies of one order never sits in memory whole;
+    copies of one version repeat the same lines and are kept once.
+    """
+    best, rows = None, None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        versions = list(zip(chunk["fetched_us"].astype("int64"), chunk["page_no"].astype("int64")))
+        top = max(versions)
+        if best is not None and top < best:
+            continue
+        mask = [v == top for v in versions]
+        part = chunk[mask]
+        if best is None or top > best:
+            best, rows = top, part
+        else:
+            rows = pd.concat([rows, part], ignore_index=True)
+        rows = rows.drop_duplicates(subset=["line_id"])
+    return best, rows
+
+
 def alert_events(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Events for one order id from the versions in this micro-batch."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    version = max(zip(rows["fetched_us"].astype("int64"), rows["page_no"].astype("int64")))
+    version, rows = _newest_version(batches)
+    if version is None:
+        return
     seen = None
     raised: dict[str, str] = {}
     if state.exists:
@@ -104,8 +130,7 @@ def alert_events(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         raised = json.loads(raised_json)
     if seen is not None and version <= seen:
         return
-    newest = rows[(rows["fetched_us"] == version[0]) & (rows["page_no"] == version[1]) & rows["waiting"]]
-    newest = newest.drop_duplicates(subset=["line_id"])
+    newest = rows[rows["waiting"]]
     events = []
     now: dict[str, str] = {}
     for row in newest.itertuples(index=False):

@@ -102,3 +102,22 @@ def test_changelog_sink_compacts_without_changing_values(spark, scratch_dir):
     assert sorted(tuple(r) for r in sink.read(spark).collect()) == [("a", 5.0), ("b", 4.0), ("c", 3.0)]
     snapshots = spark.read.parquet(scratch_dir + "/log/_snapshot")
     assert sorted({r.upto for r in snapshots.collect()}) == [2, 4]
+
+
+def test_newest_version_reads_groups_chunk_by_chunk():
+    import pandas as pd
+
+    from storelens.streaming.backorders import _newest_version
+
+    def chunk(rows):
+        return pd.DataFrame(rows, columns=["fetched_us", "page_no", "line_id", "waiting"])
+
+    chunks = [
+        chunk([(5, 1, 10, True), (5, 1, 11, True)] * 100),
+        chunk([(4, 9, 10, True)]),
+        chunk([(5, 2, 10, True)] * 50 + [(5, 2, None, False)]),
+        chunk([(5, 2, 12, False), (5, 2, 10, True)]),
+    ]
+    version, rows = _newest_version(iter(chunks))
+    assert version == (5, 2)
+    assert sorted(str(v) for v in rows["line_id"]) == ["10.0", "12.0", "nan"]
