@@ -3,8 +3,10 @@
 ``root`` holds one Parquet file per dataset (``<root>/<name>.parquet``).
 Each job reads only what its report needs and returns the report as a
 DataFrame; reports at a date default to the exports' report time.  Jobs that
-write (ingests, merges, streams, the daily run) keep their outputs under the
-session's shared checkpoint folder unless an output folder is given.
+write (ingests, merges, streams, the daily run) keep their outputs in a new
+folder under the session's shared checkpoint folder; to write elsewhere, call
+the functions in ``storelens.plans.runs``, ``storelens.sources`` and
+``storelens.streaming`` with an output folder.
 """
 
 from __future__ import annotations
