@@ -50,17 +50,21 @@ BLOCKS_SCHEMA = T.StructType([
 SHEET_SCHEMA = T.StructType([T.StructField("code", T.StringType())])
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
+def spread_for_parsing(pages: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Spreads pages over the cluster's cores before Python parsing.
 
-    A folder of few large files scans as few partitions; parsing is CPU-bound
-    Python, so fewer partitions than cores leaves cores idle.  Large inputs
-    already have enough partitions and are not shuffled.
+    Parsing is CPU-bound Python, so it needs at least as many tasks as cores.
+    ``pages`` read straight from files (``source`` None) are shuffled only
+    when the scan gives fewer partitions than cores; counting a scan's
+    partitions runs no job.  Pages that come out of an aggregation get a
+    round-robin repartition to the larger of the cores and ``source``'s scan
+    partitions: adaptive execution fixes an aggregation's partition count
+    only at run time and may merge small partitions into one.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    if source is None:
+        return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages
+    return pages.repartition(max(cores, source.rdd.getNumPartitions()))
 
 
 def _first_table(doc: html_tree.Element):
@@ -147,7 +151,7 @@ def product_page_fields(web_pages: DataFrame) -> DataFrame:
     """
     ship_package(web_pages.sparkSession)
     pages = latest_pages(web_pages, ("product", "campaign"))
-    fields = spread_for_parsing(pages).mapInPandas(_page_fields, FIELDS_SCHEMA)
+    fields = spread_for_parsing(pages, web_pages).mapInPandas(_page_fields, FIELDS_SCHEMA)
     return fields.select(
         "url", "kind", "name", "price_text", parse_money("price_text").alias("price"),
         "product_no", "sku", "stock_message", "error",
@@ -177,7 +181,7 @@ def product_page_blocks(web_pages: DataFrame) -> DataFrame:
     """Each ``div.main-body`` block of the product pages, with name and price."""
     ship_package(web_pages.sparkSession)
     pages = latest_pages(web_pages, ("product",)).select("url", "html")
-    blocks = spread_for_parsing(pages).mapInPandas(_page_blocks, BLOCKS_SCHEMA)
+    blocks = spread_for_parsing(pages, web_pages).mapInPandas(_page_blocks, BLOCKS_SCHEMA)
     return blocks.select("url", "block_no", "name", parse_money("price_text").alias("price"))
 
 

@@ -72,7 +72,29 @@ SUPPLIER_FEED_ROWS = _schema(
 
 REF_LOOKUPS = _schema(("lookup", S), ("key", S), ("value", S))
 
-# The report an export feeds, by dataset name.
+API_PRODUCTS = _schema(
+    ("id", L), ("name", S), ("status", S),
+    ("productOptions", T.ArrayType(_schema(
+        ("id", L), ("productId", L), ("code", S), ("stockOnHand", D), ("stockAvailable", D),
+    ))),
+    ("page_no", I),
+)
+
+API_STOCK = _schema(("code", S), ("productname", S), ("branchId", L), ("branchName", S), ("available", D))
+
+API_BOMS = _schema(
+    ("product", _schema(
+        ("id", L), ("code", S), ("name", S),
+        ("components", T.ArrayType(_schema(("id", L), ("productId", L), ("code", S), ("name", S), ("qty", D)))),
+    )),
+    ("page_no", I),
+)
+
+WEB_PAGES = _schema(
+    ("page_id", L), ("kind", S), ("site", S), ("page_no", I), ("url", S), ("fetched_at", TS), ("html", S),
+)
+
+# Declared schema of each dataset, by dataset name.
 EXPORTS = {
     "product_export": PRODUCT_EXPORT,
     "sales_lines": SALES_LINES,
@@ -82,4 +104,8 @@ EXPORTS = {
     "api_purchase_orders": API_PURCHASE_ORDERS,
     "supplier_feed_rows": SUPPLIER_FEED_ROWS,
     "ref_lookups": REF_LOOKUPS,
+    "api_products": API_PRODUCTS,
+    "api_stock": API_STOCK,
+    "api_boms": API_BOMS,
+    "web_pages": WEB_PAGES,
 }

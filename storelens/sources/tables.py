@@ -11,6 +11,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.sources.schemas import EXPORTS
+
 DATASETS = (
     "product_export",
     "sales_lines",
@@ -50,8 +52,16 @@ class Tables:
         return f"{self.root}/{name}.parquet"
 
     def get(self, name: str) -> DataFrame:
+        """The dataset, read with its declared schema.
+
+        Declaring the schema binds columns by name and spares Spark a job
+        to infer the schema from file footers on every read.
+        """
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            reader = self.spark.read
+            if name in EXPORTS:
+                reader = reader.schema(EXPORTS[name])
+            self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

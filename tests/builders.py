@@ -8,38 +8,10 @@ from pyspark.sql import types as T
 
 from storelens.sources import schemas
 
-API_PRODUCTS = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("productOptions", T.ArrayType(T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("productId", T.LongType()), T.StructField("code", T.StringType()),
-        T.StructField("stockOnHand", T.DoubleType()), T.StructField("stockAvailable", T.DoubleType()),
-    ]))),
-    T.StructField("page_no", T.IntegerType()),
-])
-
-API_STOCK = T.StructType([
-    T.StructField("code", T.StringType()), T.StructField("productname", T.StringType()),
-    T.StructField("branchId", T.LongType()), T.StructField("branchName", T.StringType()),
-    T.StructField("available", T.DoubleType()),
-])
-
-API_BOMS = T.StructType([
-    T.StructField("product", T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("code", T.StringType()), T.StructField("name", T.StringType()),
-        T.StructField("components", T.ArrayType(T.StructType([
-            T.StructField("id", T.LongType()), T.StructField("productId", T.LongType()),
-            T.StructField("code", T.StringType()), T.StructField("name", T.StringType()),
-            T.StructField("qty", T.DoubleType()),
-        ]))),
-    ])),
-    T.StructField("page_no", T.IntegerType()),
-])
-
-WEB_PAGES = T.StructType([
-    T.StructField("page_id", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("site", T.StringType()),
-    T.StructField("page_no", T.IntegerType()), T.StructField("url", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("html", T.StringType()),
-])
+API_PRODUCTS = schemas.API_PRODUCTS
+API_STOCK = schemas.API_STOCK
+API_BOMS = schemas.API_BOMS
+WEB_PAGES = schemas.WEB_PAGES
 
 SCHEMAS = {
     "product_export": schemas.PRODUCT_EXPORT,
