@@ -7,6 +7,7 @@ folder, so a lost executor or a restarted driver finds them again.
 
 from __future__ import annotations
 
+import importlib.metadata
 import os
 import tempfile
 import uuid
@@ -63,12 +64,20 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Python-side page parsing runs in executors' Python workers, which must be
-    able to import the parser.  When the package is not installed on the
-    cluster, a zip of it is added with ``addPyFile``.
+    able to import the parser.  An installed package (``pip install``) is
+    already importable there; otherwise the package's source is zipped on
+    the driver and handed to ``addPyFile``, which copies it to every
+    executor as ``--py-files`` would.
     """
     sc = spark.sparkContext
     if getattr(sc, _SHIPPED_ATTR, False):
         return
+    try:
+        importlib.metadata.distribution("storelens")
+        setattr(sc, _SHIPPED_ATTR, True)
+        return
+    except importlib.metadata.PackageNotFoundError:
+        pass
     package_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="storelens-pkg-")
     archive = os.path.join(out_dir, "storelens.zip")
@@ -95,7 +104,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="storelens-ckpt-")
         sc._storelens_checkpoint_root = root
-    if not sc._jsc.sc().getCheckpointDir().isDefined():
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
