@@ -3,6 +3,8 @@ filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import re
 
@@ -21,7 +23,10 @@ PAGE_REPORTS = ["market_position_report", "rival_catalog_compare", "watch_list_p
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", BATCH_REPORTS + PAGE_REPORTS)
