@@ -1,5 +1,6 @@
 """Small input tables built inside tests: every column of the declared
-schema, unset columns null."""
+schema, unset columns null.  All rows the tests build with these helpers
+(products, orders, pages, lookups) are made up for the tests."""
 
 from __future__ import annotations
 

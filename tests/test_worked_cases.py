@@ -1,4 +1,7 @@
-"""Worked cases for boundaries and business quirks, on rows built here."""
+"""Worked cases for boundaries and business quirks, on rows built here.
+
+Every product, order, page and lookup row in this file is made up for the test.
+"""
 
 from __future__ import annotations
 
