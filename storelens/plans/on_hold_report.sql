@@ -13,4 +13,4 @@ WITH latest AS (
 )
 SELECT line_id, branch_id, b.value AS branch_name, reference, first_name, last_name, company, code, name,
        holding_qty, line_comments
-FROM held LEFT JOIN (SELECT key, value FROM ref_lookups WHERE lookup = 'branch') b ON CAST(held.branch_id AS VARCHAR) = b.key
+FROM held LEFT JOIN (SELECT DISTINCT key, value FROM ref_lookups WHERE lookup = 'branch') b ON CAST(held.branch_id AS VARCHAR) = b.key

@@ -1,6 +1,6 @@
 -- Products whose web stock message must change.
 WITH feeds AS (
-    SELECT TRY_CAST(key AS INTEGER) AS feed, value AS supplier FROM ref_lookups WHERE lookup = 'supplier_feed'
+    SELECT DISTINCT TRY_CAST(key AS INTEGER) AS feed, value AS supplier FROM ref_lookups WHERE lookup = 'supplier_feed'
 ), brands AS (
     SELECT TRY_CAST(key AS INTEGER) AS feed, list(value) AS kept FROM ref_lookups WHERE lookup = 'feed_brand' GROUP BY 1
 ), parsed AS (

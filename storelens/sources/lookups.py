@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from storelens.functions import BRAND_KEY_CHARS, clean_key
 
 
-def sheet(ref_lookups: DataFrame, name: str) -> DataFrame:
-    """Rows of one sheet as ``(key, value)``."""
-    return ref_lookups.where(F.col("lookup") == name).select("key", "value")
+def sheet(ref_lookups: DataFrame, name: str, keep_repeats: bool = False) -> DataFrame:
+    """Rows of one sheet as ``(key, value)``.
+
+    Sheets are typed by hand and a row is sometimes entered twice; a repeated
+    row says nothing new, so it counts once unless ``keep_repeats`` (a
+    template whose repeated rows must each be reported).
+    """
+    rows = ref_lookups.where(F.col("lookup") == name).select("key", "value")
+    return rows if keep_repeats else rows.distinct()
 
 
 def stock_turn_by_brand(ref_lookups: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def feed_brands(ref_lookups: DataFrame) -> DataFrame:
 
 def brand_template(ref_lookups: DataFrame) -> DataFrame:
     """A distributor's SKU list; SKUs may repeat and repeats are kept."""
-    return sheet(ref_lookups, "brand_template").select(
+    return sheet(ref_lookups, "brand_template", keep_repeats=True).select(
         F.col("key").alias("sku"), F.col("value").alias("product_name")
     )
 

@@ -80,7 +80,8 @@ def test_watch_list_by_hand(tables):
     for b in pages.product_page_blocks(tables["web_pages"]).collect():
         blocks.setdefault(b.url, []).append(b)
     priced = {r.code: r for r in pricing.priced_catalog(tables["product_export"], AS_OF).collect()}
-    watch = [r for r in tables["ref_lookups"].collect() if r.lookup == "watch_list" and r.key in priced]
+    watch = sorted({(r.key, r.value) for r in tables["ref_lookups"].collect() if r.lookup == "watch_list" and r.key in priced})
+    watch = [type("W", (), {"key": k, "value": v}) for k, v in watch]
     expected = []
     for w in watch:
         for b in blocks.get(w.value, [None]):

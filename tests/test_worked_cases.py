@@ -394,3 +394,11 @@ def test_latest_per_key_keeps_one_latest_row(spark):
     df = spark.createDataFrame(rows, "id int, fetched int, page int, v string")
     got = sorted(tuple(r) for r in latest_per_key(df, "id", ["fetched", "page"]).collect())
     assert got == [(1, 2, 1, "new"), (2, 5, 1, "only")]
+
+
+def test_repeated_lookup_rows_count_once_except_the_template(spark):
+    feed = frame(spark, "supplier_feed_rows", [{"feed": 4, "stock_code": "A1", "quantity": "3", "line_no": 1}])
+    refs = lookups(spark, [("supplier_feed", "4", "Vend Ltd"), ("supplier_feed", "4", "Vend Ltd"),
+                           ("brand_template", "S-1", "one"), ("brand_template", "S-1", "one")])
+    assert suppliers.supplier_feed_normalised(feed, refs).count() == 1
+    assert suppliers.brand_stock_report(refs, frame(spark, "product_export", [])).count() == 2
