@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.plans import backorders, catalog, competitors, kits, orders, pricing, replenishment, suppliers, transfers
+from storelens.operators.relational import changed_rows
 from storelens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from storelens.sources import pages
 from storelens.sources.files import read_report, try_read, write_partitioned, write_report
@@ -108,7 +109,7 @@ def run_supplier_stock_update(t: Tables, out_root: str, as_of=DEFAULT_AS_OF, pol
     """Supplier stock report, and the update file the catalog import accepts."""
     stock = suppliers.supplier_stock(t.product_export, t.supplier_feed_rows, t.ref_lookups, policy).checkpoint()
     write_report(stock, out_root, "supplier_stock", _day(as_of), ("supplier", "code"))
-    updates = stock.where(F.coalesce(F.col("old_message"), F.lit("")) != F.col("new_message")).select(
+    updates = changed_rows(stock, "old_message", "new_message", null_as="").select(
         "code", "supplier", "old_message", "new_message"
     ).distinct()
     written = _write(updates, out_root, "stock_message_updates", as_of, ("code",))
