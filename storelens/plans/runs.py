@@ -8,6 +8,7 @@ files), so what a caller sees is exactly what was written.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
@@ -22,6 +23,9 @@ from storelens.sources.files import read_report, try_read, write_partitioned, wr
 from storelens.sources.tables import Tables
 
 
+log = logging.getLogger(__name__)
+
+
 def _day(as_of: dt.datetime) -> dt.date:
     return as_of.date()
 
@@ -213,6 +217,8 @@ def daily_report_run(t: Tables, out_root: str, as_of: dt.datetime = DEFAULT_AS_O
         try:
             rows = run(t, out_root, as_of, policy).count()
         except Exception:
+            # The report is retried on the next run; the others go on.
+            log.exception("report %s for %s failed", name, day)
             results.append(Row(report=name, report_date=day, rows=None))
             continue
         entry = spark.createDataFrame([Row(report=name, report_date=day, rows=rows)], RUN_LOG_SCHEMA)
