@@ -23,7 +23,7 @@ from storelens.sources.files import read_report, try_read, write_partitioned, wr
 from storelens.sources.tables import Tables
 
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def _day(as_of: dt.datetime) -> dt.date:
@@ -218,7 +218,7 @@ def daily_report_run(t: Tables, out_root: str, as_of: dt.datetime = DEFAULT_AS_O
             rows = run(t, out_root, as_of, policy).count()
         except Exception:
             # The report is retried on the next run; the others go on.
-            log.exception("report %s for %s failed", name, day)
+            logger.exception("report %s for %s failed", name, day)
             results.append(Row(report=name, report_date=day, rows=None))
             continue
         entry = spark.createDataFrame([Row(report=name, report_date=day, rows=rows)], RUN_LOG_SCHEMA)
