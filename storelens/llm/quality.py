@@ -84,7 +84,7 @@ class QualityModel:
             for i in range(end - first):
                 own, counts = np.unique(buckets[offsets[i] : offsets[i + 1]], return_counts=True)
                 values = self.scale * counts / max(1, counts.sum())
-                rows.append((np.append(own, n - 1), np.append(values, 1.0)))
+                rows.append((np.append(own, n - 1).astype(np.int32), np.append(values, 1.0).astype(np.float32)))
         for epoch in range(epochs):
             for i in np.random.default_rng(epoch).permutation(len(rows)):
                 own, values = rows[i]
@@ -110,7 +110,7 @@ class QualityModel:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, use: Column | None = None, label: str = "quality",
-                  sample_rows: int = 16_000, key: str = "doc_id", text: str = "text") -> QualityModel:
+                  sample_rows: int = 8_000, key: str = "doc_id", text: str = "text") -> QualityModel:
     """A model learned from at most ``sample_rows`` labelled documents among those where ``use`` holds.
 
     Without any labelled document the model scores every text 0.5.

@@ -76,14 +76,18 @@ class ExampleIndex:
         first_of = np.sort(np.unique(np.array([hash(body) for body in texts.to_pylist()]), return_index=True)[1])
         texts, labels = texts.take(pa.array(first_of)), np.asarray(labels)[first_of]
         n, toxic = len(texts), np.asarray(labels, bool)
-        parts = []
+        # First all terms are counted, block by block; then only the chosen ones are kept for each text.
+        seen = []
         for first, end in text_blocks(texts):
-            terms, owner, counts = _counted(*_terms(texts.slice(first, end - first)))
-            parts.append((terms, owner + first, counts))
-        terms, owner, counts = (np.concatenate(x) for x in zip(*parts)) if parts else (
-            np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-        different, place, found = np.unique(terms, return_inverse=True, return_counts=True)
-        found_toxic = np.bincount(place, weights=toxic[owner], minlength=len(different))
+            terms, owner, _ = _counted(*_terms(texts.slice(first, end - first)))
+            different, place = np.unique(terms, return_inverse=True)
+            size = len(different)
+            seen.append((different, np.bincount(place, minlength=size).astype(np.int32),
+                         np.bincount(place[toxic[owner + first]], minlength=size).astype(np.int32)))
+        terms, found, found_toxic = (np.concatenate(x) for x in zip(*seen)) if seen else (np.zeros(0, np.uint64),) * 3
+        different, place = np.unique(terms, return_inverse=True)
+        found = np.bincount(place, weights=found, minlength=len(different))
+        found_toxic = np.bincount(place, weights=found_toxic, minlength=len(different))
         n_toxic = toxic.sum()
         # Toxic examples' share of the texts, or of all terms if they are longer texts.
         share = max(n_toxic / max(n, 1), found_toxic.sum() / max(found.sum(), 1))
@@ -93,11 +97,16 @@ class ExampleIndex:
         best = np.argsort(-gain, kind="stable")[:max_terms]
         best = np.sort(best[gain[best] >= least])
 
-        number = np.full(len(different), -1)
-        number[best] = np.arange(len(best))
-        idf = np.log((n + 1) / (found[best] + 1)) + 1
-        keep = number[place] >= 0
-        term, owner, counts = number[place][keep], owner[keep], counts[keep]
+        chosen, found = different[best], found[best]
+        idf = np.log((n + 1) / (found + 1)) + 1
+        parts = [(np.zeros(0, np.int64),) * 3]
+        for first, end in text_blocks(texts) if len(chosen) else ():
+            terms, owner = _terms(texts.slice(first, end - first))
+            place = np.minimum(np.searchsorted(chosen, terms), len(chosen) - 1)
+            known = chosen[place] == terms
+            term, owner, counts = _counted(place[known], owner[known])
+            parts.append((term, owner + first, counts))
+        term, owner, counts = (np.concatenate(x) for x in zip(*parts))
         weights = (1 + np.log(counts)) * idf[term]
         norms = np.sqrt(np.bincount(owner, weights=weights**2, minlength=n))
         weights = weights / norms[owner]
@@ -119,7 +128,7 @@ class ExampleIndex:
         maxima = np.zeros(len(best) * n_blocks)
         np.maximum.at(maxima, cell, weights)
         blocks = np.column_stack([borders[:-1].reshape(-1, n_blocks), borders[n_blocks::n_blocks]])
-        return cls(different[best], idf, owner, weights, blocks, maxima.reshape(-1, n_blocks), rows, toxic[rows],
+        return cls(chosen, idf, owner, weights, blocks, maxima.reshape(-1, n_blocks), rows, toxic[rows],
                    silent, float(n_toxic / n) if n else 0.0)
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +172,7 @@ class ExampleIndex:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None, label: str = "toxic",
-                   sample_rows: int = 16_000, key: str = "doc_id", text: str = "text") -> ExampleIndex:
+                   sample_rows: int = 8_000, key: str = "doc_id", text: str = "text") -> ExampleIndex:
     """An index of at most ``sample_rows`` labelled documents among those where ``use`` holds.
 
     Without any labelled document every text scores 0.
