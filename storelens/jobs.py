@@ -2,11 +2,10 @@
 
 ``root`` holds one Parquet file per dataset (``<root>/<name>.parquet``).
 Each job reads only what its report needs and returns the report as a
-DataFrame; reports at a date default to the exports' report time.  Jobs that
-write (ingests, merges, streams, the daily run) keep their outputs in a new
-folder under the session's shared checkpoint folder; to write elsewhere, call
-the functions in ``storelens.plans.runs``, ``storelens.sources`` and
-``storelens.streaming`` with an output folder.
+DataFrame; reports at a date default to the exports' report time.  Reports that
+the business keeps are written, dated and sorted, into ``out_root`` and returned
+as written; without ``out_root``, jobs write into a new folder under the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators.graph import explode_kits
+from storelens.operators.relational import sort_columns
 from storelens.plans import (
     backorders, catalog, competitors, demand, kits, orders, pricing, replenishment, suppliers, transfers,
 )
@@ -28,6 +28,14 @@ from storelens.streaming import backorders as backorder_streams
 from storelens.streaming import sales as sales_streams
 
 
+BY_ETA = ("so_eta", "line_id")
+
+
+def _out(spark: SparkSession, out_root: str | None) -> str:
+    """The folder for written reports: the caller's, or a new one."""
+    return out_root or work_folder(spark, "reports")
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables.from_folder(spark, root)
 
@@ -86,7 +94,7 @@ def uncovered_backorders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overdue_sales_orders(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return backorders.overdue_sales_orders(_t(spark, root).api_sales_orders, as_of)
+    return backorders.overdue_sales_orders(_t(spark, root).api_sales_orders, as_of).orderBy(*sort_columns(BY_ETA))
 
 
 def backorders_with_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -96,26 +104,24 @@ def backorders_with_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def overdue_purchase_orders(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, root)
-    return backorders.overdue_purchase_orders(t.api_sales_orders, t.api_purchase_orders, as_of)
+    return backorders.overdue_purchase_orders(t.api_sales_orders, t.api_purchase_orders, as_of).orderBy(*sort_columns(BY_ETA))
 
 
 def late_promises(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return backorders.late_promises(t.api_sales_orders, t.api_purchase_orders)
+    return backorders.late_promises(t.api_sales_orders, t.api_purchase_orders).orderBy(*sort_columns(BY_ETA))
 
 
-def backorder_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return backorders.backorder_report(t.api_sales_orders, t.api_purchase_orders)
+def backorder_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_backorder_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def pending_action_lines(spark: SparkSession, root: str) -> DataFrame:
-    return orders.pending_action_lines(_t(spark, root).api_sales_orders)
+def pending_action_lines(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_pending_action_lines(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def on_hold_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return orders.on_hold_report(t.api_sales_orders, t.ref_lookups)
+def on_hold_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_on_hold_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
 # Demand and replenishment --------------------------------------------------
@@ -150,9 +156,8 @@ def reorder_po_numbers(spark: SparkSession, root: str, as_of: dt.datetime = DEFA
     return replenishment.reorder_po_numbers(t.product_export, t.sales_lines, t.purchase_lines, t.ref_lookups, as_of)
 
 
-def reorder_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return replenishment.reorder_report(t.product_export, t.sales_lines, t.purchase_lines, t.ref_lookups, as_of)
+def reorder_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_reorder_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
 def reorder_supplier_availability(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -162,9 +167,8 @@ def reorder_supplier_availability(spark: SparkSession, root: str, as_of: dt.date
     )
 
 
-def overstock_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return replenishment.overstock_report(t.product_export, t.sales_lines, t.purchase_lines, t.ref_lookups, as_of)
+def overstock_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_overstock_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
 def overstock_market_position(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -200,11 +204,8 @@ def transfer_to_satellite(spark: SparkSession, root: str, as_of: dt.datetime = D
     )
 
 
-def transfer_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return transfers.transfer_report(
-        t.product_export, t.sales_lines, t.api_stock, pages.exclusion_codes(t.web_pages), as_of
-    )
+def transfer_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_transfer_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
 def exclusion_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -225,21 +226,20 @@ def priced_catalog(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_
     return pricing.priced_catalog(_t(spark, root).product_export, as_of)
 
 
-def daily_product_check(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return pricing.daily_product_check(_t(spark, root).product_export, as_of)
+def daily_product_check(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_daily_product_check(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def wholesale_price_list(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.wholesale_price_list(_t(spark, root).product_export)
+def wholesale_price_list(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_wholesale_price_list(_t(spark, root), _out(spark, out_root), as_of)
 
 
 def described_products(spark: SparkSession, root: str) -> DataFrame:
     return catalog.described_products(_t(spark, root).product_export)
 
 
-def listing_backlog(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return catalog.listing_backlog(t.product_export, t.ref_lookups)
+def listing_backlog(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_listing_backlog(_t(spark, root), _out(spark, out_root), as_of)
 
 
 def stock_turn_by_brand(spark: SparkSession, root: str) -> DataFrame:
@@ -273,9 +273,8 @@ def kit_special_pricing(spark: SparkSession, root: str, as_of: dt.datetime = DEF
     return kits.kit_special_pricing(t.api_boms, t.product_export, as_of)
 
 
-def kit_pricing_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return kits.kit_pricing_report(t.api_boms, t.product_export, as_of)
+def kit_pricing_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_kit_pricing_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
 def kit_full_explosion(spark: SparkSession, root: str) -> DataFrame:
@@ -294,14 +293,12 @@ def unpaid_other(spark: SparkSession, root: str) -> DataFrame:
     return orders.unpaid_other(t.order_list, t.sales_lines, t.ref_lookups)
 
 
-def unpaid_orders_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return orders.unpaid_orders_report(t.order_list, t.sales_lines, t.ref_lookups)
+def unpaid_orders_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_unpaid_orders_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def recently_received(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return orders.recently_received(t.purchase_lines, t.product_export, as_of)
+def recently_received(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_recently_received(_t(spark, root), _out(spark, out_root), as_of)
 
 
 # Suppliers -----------------------------------------------------------------
@@ -321,9 +318,9 @@ def stock_message_updates(spark: SparkSession, root: str) -> DataFrame:
     return suppliers.stock_message_updates(t.product_export, t.supplier_feed_rows, t.ref_lookups)
 
 
-def brand_stock_report(spark: SparkSession, root: str, brand: str = "gortrilo") -> DataFrame:
-    t = _t(spark, root)
-    return suppliers.brand_stock_report(t.ref_lookups, t.product_export, brand)
+def brand_stock_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None,
+                       brand: str = "gortrilo") -> DataFrame:
+    return runs.run_brand_stock_report(_t(spark, root), _out(spark, out_root), as_of, brand=brand)
 
 
 def uncovered_backorders_supplier_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -352,56 +349,54 @@ def product_page_blocks(spark: SparkSession, root: str) -> DataFrame:
     return pages.product_page_blocks(_t(spark, root).web_pages)
 
 
-def page_extraction_errors(spark: SparkSession, root: str) -> DataFrame:
-    return pages.page_extraction_errors(_t(spark, root).web_pages)
+def page_extraction_errors(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_page_extraction_errors(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def market_position_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return competitors.market_position_report(t.product_export, t.web_pages, as_of)
+def market_position_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_market_position_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def watch_list_price_check(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return competitors.watch_list_price_check(t.product_export, t.ref_lookups, t.web_pages, as_of)
+def watch_list_price_check(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_watch_list_price_check(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def rival_catalog_compare(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return competitors.rival_catalog_compare(t.product_export, t.web_pages, as_of)
+def rival_catalog_compare(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_rival_catalog_compare(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def campaign_sku_compare(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, root)
-    return competitors.campaign_sku_compare(t.product_export, t.web_pages, as_of)
+def campaign_sku_compare(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_campaign_sku_compare(_t(spark, root), _out(spark, out_root), as_of)
 
 
 # Writing jobs ----------------------------------------------------------------
 # These keep their outputs in a new folder under the session's shared
 # checkpoint folder and return what they wrote.
 
-def ingest_product_export(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_product_export(_t(spark, root).product_export, work_folder(spark, "ingest"))
+def ingest_product_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return ingest.ingest_product_export(_t(spark, root).product_export, _out(spark, out_root))
 
 
-def ingest_sales_lines(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_sales_lines(_t(spark, root).sales_lines, work_folder(spark, "ingest"))
+def ingest_sales_lines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return ingest.ingest_sales_lines(_t(spark, root).sales_lines, _out(spark, out_root))
 
 
-def ingest_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_purchase_lines(_t(spark, root).purchase_lines, work_folder(spark, "ingest"))
+def ingest_purchase_lines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return ingest.ingest_purchase_lines(_t(spark, root).purchase_lines, _out(spark, out_root))
 
 
-def ingest_order_list(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_order_list(_t(spark, root).order_list, work_folder(spark, "ingest"))
+def ingest_order_list(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return ingest.ingest_order_list(_t(spark, root).order_list, _out(spark, out_root))
 
 
 def open_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
     return current_orders.merge_open_orders(_t(spark, root).api_sales_orders, work_folder(spark, "current_orders"))
 
 
-def daily_report_run(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return runs.daily_report_run(_t(spark, root), work_folder(spark, "reports"), as_of)
+def daily_report_run(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                     out_root: str | None = None) -> DataFrame:
+    """Given the same ``out_root`` again, reports already complete are not run again."""
+    return runs.daily_report_run(_t(spark, root), _out(spark, out_root), as_of)
 
 
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -429,9 +424,8 @@ def backorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     return backorder_streams.backorder_alert_stream(spark, root, ckpt, out, file_pattern="api_sales_orders.parquet")
 
 
-def supplier_stock_update(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Writes the supplier stock report and the stock message update file."""
-    return runs.run_supplier_stock_update(_t(spark, root), work_folder(spark, "reports"), as_of)
+def supplier_stock_update(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_supplier_stock_update(_t(spark, root), _out(spark, out_root), as_of)
 
 
 def kit_buildable_stock(spark: SparkSession, root: str) -> DataFrame:

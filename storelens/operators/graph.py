@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.session import checkpoint_root
 
 
-def explode_kits(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def explode_kits(edges: DataFrame) -> DataFrame:
     """Leaves reached from each kit, with total quantity, depth and cycle flag.
 
     ``edges`` has ``kit_code``, ``component_code`` and ``qty``.  A code is a
@@ -40,7 +40,7 @@ def explode_kits(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         F.lit(1).alias("depth"), F.array(F.col("src")).alias("path"),
     )
     leaves = []
-    for _ in range(max_rounds):
+    while True:  # ends by itself: no path visits a kit twice
         tagged = frontier.join(kits, "node", "left").withColumn(
             "on_path", F.coalesce(F.array_contains("path", F.col("node")), F.lit(False))
         ).withColumn("is_kit", F.coalesce(F.col("is_kit"), F.lit(False)))
@@ -61,8 +61,6 @@ def explode_kits(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         frontier = nxt.groupBy("kit_code", "node", "path").agg(
             F.sum("qty").alias("qty"), F.max("depth").alias("depth")
         )
-    else:
-        raise RuntimeError("kit explosion did not finish within max_rounds")
 
     result = leaves[0]
     for part in leaves[1:]:

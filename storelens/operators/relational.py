@@ -7,8 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions import whole_days
-
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first by ``order``.
@@ -23,16 +21,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return picked.select(*keys, "_first.*")
 
 
-def flag_group_any(df: DataFrame, key: str, cond: Column, name: str) -> DataFrame:
-    """Marks every row of a group when any of its rows meets ``cond``.
-
-    The flag is computed per group as an aggregate and joined back, so no
-    group is gathered into one task.
-    """
-    flags = df.groupBy(key).agg(F.bool_or(cond).alias(name))
-    return df.join(flags, key, "left")
-
-
 def dense_number(df: DataFrame, order: Sequence[Column], start: int, name: str) -> DataFrame:
     """Numbers the distinct rows of a small frame from ``start`` in ``order``.
 
@@ -42,43 +30,11 @@ def dense_number(df: DataFrame, order: Sequence[Column], start: int, name: str)
     return df.withColumn(name, F.lit(start) + F.dense_rank().over(Window.orderBy(*order)) - 1)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union by column name, keeping duplicates and filling missing columns."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def lookup_unique(df: DataFrame, dim: DataFrame, key: str, cols: Sequence[str], what: str) -> DataFrame:
-    """Many-to-one lookup that fails the job when ``dim`` repeats a key."""
-    counted = dim.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(c) for c in cols]
-    )
-    checked = counted.select(
-        key,
-        *[
-            F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit(f"duplicate {what} key: "), F.col(key).cast("string"))).cast(dim.schema[c].dataType))
-            .otherwise(F.col(c)).alias(c)
-            for c in cols
-        ],
-    )
-    return df.join(checked, key, "left")
-
-
 def sort_columns(spec: Sequence[str]) -> list[Column]:
     """Sort keys from names; a leading ``-`` sorts descending.  Nulls go last."""
     return [F.desc_nulls_last(s[1:]) if s.startswith("-") else F.asc_nulls_last(s) for s in spec]
 
 
-def conform(df: DataFrame, mapping: dict[str, str], constants: dict | None = None) -> DataFrame:
-    """Selects and renames columns (``{new: old}``, in output order) and adds constants."""
-    cols = [F.col(old).alias(new) for new, old in mapping.items()]
-    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
-    return df.select(*cols)
-
-
 def fill_defaults(df: DataFrame, defaults: dict, placeholders: dict | None = None) -> DataFrame:
     """Fills nulls with defaults; ``placeholders`` first turn a stand-in value
     (such as a rebate of 0) into null so it takes the default too."""
@@ -134,11 +90,6 @@ def sum_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame
     return grouped.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in cols])
 
 
-def days_since_last(df: DataFrame, key: str, ts: str, as_of_col: Column, name: str) -> DataFrame:
-    """Whole days from each key's latest ``ts`` to ``as_of``."""
-    return df.groupBy(key).agg(F.max(ts).alias("_last")).select(key, whole_days("_last", as_of_col).alias(name))
-
-
 def pivot_sum(df: DataFrame, key: str, col: str, values: Sequence, measure: str, prefix: str) -> DataFrame:
     """One zero-filled sum column per listed value of ``col``.
 
@@ -151,15 +102,6 @@ def pivot_sum(df: DataFrame, key: str, col: str, values: Sequence, measure: str,
     )
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def order_report(df: DataFrame, spec: Sequence[str]) -> DataFrame:
-    """Sorts a report for output; names with ``-`` sort descending, nulls last."""
-    return df.orderBy(*sort_columns(spec))
-
-
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` values.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import as_of_date, round_even
-from storelens.plans.pricing import priced_catalog
+from storelens.plans.pricing import priced_catalog, with_rounded_prices
 from storelens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from storelens.sources.api import kit_component_lines, product_option_stock
 
@@ -28,12 +28,11 @@ def kit_components(api_boms: DataFrame, product_export: DataFrame, as_of: dt.dat
     prices; pricing reports leave it out of the sums.
     """
     priced = priced_catalog(product_export, as_of, policy)
-    promos = product_export.select("code", "name_promo", "description_promo")
-    comp = priced.join(promos, "code", "left").select(
+    comp = with_rounded_prices(product_export, as_of, policy).select(
         F.col("code").alias("component_code"),
         F.lit(True).alias("active"),
         F.col("replacement_cost").alias("c_cost"),
-        F.col("retail_nzd_incl").alias("c_rrp"),
+        F.col("rrp_rounded").alias("c_rrp"),
         F.col("current_price").alias("c_price"),
         "ends_in", F.col("special_current").alias("c_special"),
         F.col("name_promo").alias("comp_name_promo"),

@@ -112,8 +112,6 @@ def brand_stock_report(ref_lookups: DataFrame, product_export: DataFrame, brand:
     template = brand_template(ref_lookups)
     joined = template.join(products, "sku", "left")
     fail = F.raise_error(F.concat(F.lit("SKU matches several catalog rows: "), F.col("sku")))
-
-    def checked(c: str):
-        return F.when(F.col("n") > 1, fail.cast("double")).otherwise(F.col(c))
-
-    return joined.select("sku", "product_name", checked("incoming_qty").alias("incoming_qty"), checked("soh").alias("soh"))
+    # Checked in a filter: Spark drops a check in a column that nobody reads.
+    checked = joined.where(F.when(F.col("n") > 1, fail.cast("boolean")).otherwise(True))
+    return checked.select("sku", "product_name", "incoming_qty", "soh")

@@ -99,6 +99,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or getattr(sc, "_storelens_checkpoint_root", None)
+    if root is None and sc.getCheckpointDir():
+        root = sc.getCheckpointDir()  # the caller has chosen one
     if root is None:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")

@@ -99,11 +99,15 @@ def flatten_purchase_order_lines(api_purchase_orders: DataFrame) -> DataFrame:
     )
 
 
-def open_purchase_orders(api_purchase_orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Approved, unreceived purchase orders with a cleaned reference key."""
+def _open_orders(api_purchase_orders: DataFrame, policy: Policy) -> DataFrame:
     return api_purchase_orders.where(
         (F.col("status") == policy.approved_status) & F.col("fullyReceivedDate").isNull()
-    ).select(
+    )
+
+
+def open_purchase_orders(api_purchase_orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Approved, unreceived purchase orders with a cleaned reference key."""
+    return _open_orders(api_purchase_orders, policy).select(
         F.col("id").alias("po_id"), "reference",
         clean_key("reference", PO_KEY_CHARS).alias("po_key"), "stage",
         F.col("estimatedArrivalDate").alias("po_eta"),
@@ -112,8 +116,7 @@ def open_purchase_orders(api_purchase_orders: DataFrame, policy: Policy = DEFAUL
 
 def incoming_stock(api_purchase_orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Quantity still on order per product code across open purchase orders."""
-    open_ids = open_purchase_orders(api_purchase_orders, policy).select("po_id")
-    lines = flatten_purchase_order_lines(api_purchase_orders).join(open_ids, "po_id", "left_semi")
+    lines = flatten_purchase_order_lines(_open_orders(api_purchase_orders, policy))
     return (
         lines.where(F.col("code").isNotNull() & (F.col("qty") > 0))
         .groupBy("code")

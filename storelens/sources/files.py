@@ -1,9 +1,9 @@
 """Reading exports and writing dated reports.
 
-Reports are written under ``<root>/<name>/report_date=<date>`` with dynamic
-partition overwrite: a rerun replaces that date only, and Spark's commit
-protocol moves the new files into place when the job succeeds, so a failed
-write leaves no partial output for the date.
+Reports are written into ``<root>/<name>/report_date=<date>``: a rerun replaces
+that date only, an empty report leaves an empty file, and Spark's commit
+protocol moves new files into place when the job succeeds, so a failed write
+leaves no partial output for the date.
 """
 
 from __future__ import annotations
@@ -64,15 +64,21 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt
 def write_report(df: DataFrame, root: str, name: str, report_date: dt.date, order: Sequence[str] = (),
                  fmt: str = "parquet") -> str:
     """Writes a dated report, replacing only ``report_date``; returns its folder."""
-    out = df.withColumn("report_date", F.lit(report_date))
-    if order:
-        out = out.orderBy(*sort_columns(order))
     path = f"{root.rstrip('/')}/{name}"
-    # A sorted report keeps its order: no rebalance after the sort.
-    write_partitioned(out, path, ["report_date"], fmt, balance=not order)
+    write_day(df.orderBy(*sort_columns(order)) if order else df, path, "report_date", report_date, fmt)
     return path
 
 
+def write_day(df: DataFrame, path: str, column: str, day: dt.date, fmt: str = "parquet") -> None:
+    """Writes ``df`` as the whole partition ``column=day``, also if it has no rows.
+
+    Dynamic partition overwrite would leave the old rows of a partition that
+    the new data does not contain; writing into the partition's own folder
+    replaces them and leaves a readable, empty file.
+    """
+    df.drop(column).write.mode("overwrite").format(fmt).option("header", True).save(f"{path}/{column}={day.isoformat()}")
+
+
 def read_report(spark: SparkSession, root: str, name: str, report_date: dt.date) -> DataFrame:
     """One date of a written report (Parquet), without the date column."""
     path = f"{root.rstrip('/')}/{name}/report_date={report_date.isoformat()}"

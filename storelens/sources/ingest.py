@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.plans.orders import ORDER_LIST_COLUMNS, typed_order_list
-from storelens.sources.files import write_partitioned
+from storelens.sources.files import try_read, write_day, write_partitioned
 from storelens.sources.schemas import ORDER_LIST, PRODUCT_EXPORT, PURCHASE_LINES, SALES_LINES
 
 DEFAULT_SNAPSHOT_DATE = dt.date(2026, 7, 1)
@@ -50,8 +50,8 @@ def ingest_product_export(product_export: DataFrame, out_root: str,
     valid, bad = split_product_export(product_export, snapshot_date)
     spark = product_export.sparkSession
     root = out_root.rstrip("/")
-    write_partitioned(valid, f"{root}/catalog", ["snapshot_date"])
-    write_partitioned(bad, f"{root}/catalog_quarantine", ["snapshot_date"])
+    write_day(valid, f"{root}/catalog", "snapshot_date", snapshot_date)
+    write_day(bad, f"{root}/catalog_quarantine", "snapshot_date", snapshot_date)
     return spark.read.parquet(f"{root}/catalog").where(F.col("snapshot_date") == F.lit(snapshot_date))
 
 
@@ -79,11 +79,22 @@ def ingest_purchase_lines(purchase_lines: DataFrame, out_root: str) -> DataFrame
     return _write_lines(valid, bad, out_root, "purchase_lines", "created_day")
 
 
+def _write_quarantine(bad: DataFrame, valid: DataFrame, path: str, day: str) -> None:
+    """Replaces the quarantine of every day in the export, also of days that are clean now."""
+    held = try_read(bad.sparkSession, path)
+    write_partitioned(bad, path, [day])
+    if held is not None:
+        # Days only, so few values whatever the number of lines.
+        clean = valid.select(day).distinct().join(held.select(day).distinct(), day, "left_semi")
+        for row in clean.join(bad.select(day).distinct(), day, "left_anti").collect():
+            write_day(bad.limit(0), path, day, row[day])
+
+
 def _write_lines(valid: DataFrame, bad: DataFrame, out_root: str, name: str, day: str) -> DataFrame:
     spark = valid.sparkSession
     root = out_root.rstrip("/")
     write_partitioned(valid, f"{root}/{name}", [day])
-    write_partitioned(bad, f"{root}/{name}_quarantine", [day])
+    _write_quarantine(bad, valid, f"{root}/{name}_quarantine", day)
     # The rows returned are the rows of the partitions this export touched.
     days = valid.select(day).distinct()
     return spark.read.parquet(f"{root}/{name}").join(days, day, "left_semi").select(*valid.columns)
@@ -97,6 +108,6 @@ def ingest_order_list(order_list: DataFrame, out_root: str) -> DataFrame:
     valid = df.where(~_blank("ref"))
     bad = df.where(_blank("ref")).withColumn("reason", F.lit("blank ref"))
     write_partitioned(valid, f"{root}/order_list", ["created_day"])
-    write_partitioned(bad, f"{root}/order_list_quarantine", ["created_day"])
+    _write_quarantine(bad, valid, f"{root}/order_list_quarantine", "created_day")
     days = valid.select("created_day").distinct()
     return spark.read.parquet(f"{root}/order_list").join(days, "created_day", "left_semi").select(*ORDER_LIST_COLUMNS)

@@ -43,13 +43,10 @@ def stock_turn_by_brand(ref_lookups: DataFrame) -> DataFrame:
         F.count("stock_turn").alias("n_set"),
     )
     conflict = (F.col("lo") != F.col("hi")) | ((F.col("n_set") > 0) & (F.col("n_set") < F.col("n")))
-    return grouped.select(
-        "brand_key",
-        F.when(
-            conflict,
-            F.raise_error(F.concat(F.lit("conflicting stock turn for brand key "), F.coalesce("brand_key", F.lit("NULL")))),
-        ).otherwise(F.col("lo")).cast("int").alias("stock_turn"),
-    )
+    fail = F.raise_error(F.concat(F.lit("conflicting stock turn for brand key "), F.coalesce("brand_key", F.lit("NULL"))))
+    # Checked in a filter: Spark drops a check in a column that nobody reads.
+    checked = grouped.where(F.when(conflict, fail.cast("boolean")).otherwise(True))
+    return checked.select("brand_key", F.col("lo").cast("int").alias("stock_turn"))
 
 
 def supplier_types(ref_lookups: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 FIELDS_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
     T.StructField("kind", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -41,6 +42,7 @@ FIELDS_SCHEMA = T.StructType([
 ])
 
 BLOCKS_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
     T.StructField("block_no", T.IntegerType()),
     T.StructField("name", T.StringType()),
@@ -50,23 +52,6 @@ BLOCKS_SCHEMA = T.StructType([
 SHEET_SCHEMA = T.StructType([T.StructField("code", T.StringType())])
 
 
-def spread_for_parsing(pages: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Spreads pages over the cluster's cores before Python parsing.
-
-    Parsing is CPU-bound Python, so it needs at least as many tasks as cores.
-    ``pages`` read straight from files (``source`` None) are shuffled only
-    when the scan gives fewer partitions than cores; counting a scan's
-    partitions runs no job.  Pages that come out of an aggregation get a
-    round-robin repartition to the larger of the cores and ``source``'s scan
-    partitions: adaptive execution fixes an aggregation's partition count
-    only at run time and may merge small partitions into one.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if source is None:
-        return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages
-    return pages.repartition(max(cores, source.rdd.getNumPartitions()))
-
-
 def _first_table(doc: html_tree.Element):
     return doc.find("table")
 
@@ -97,7 +82,7 @@ def parse_shop_listings(web_pages: DataFrame) -> DataFrame:
     """First-table rows of shop listing pages, plus one row 0 per page."""
     ship_package(web_pages.sparkSession)
     pages = web_pages.where(F.col("kind") == "shop_listing").select("page_id", "site", "page_no", "html")
-    return spread_for_parsing(pages).mapInPandas(_listing_rows, LISTING_SCHEMA)
+    return pages.mapInPandas(_listing_rows, LISTING_SCHEMA)
 
 
 def shop_listing_rows(web_pages: DataFrame) -> DataFrame:
@@ -105,10 +90,22 @@ def shop_listing_rows(web_pages: DataFrame) -> DataFrame:
     return parse_shop_listings(web_pages).where(F.col("row_no") >= 1)
 
 
-def latest_pages(web_pages: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """One saved page per url of the given kinds: the latest fetch."""
-    pages = web_pages.where(F.col("kind").isin(*kinds)).select("url", "kind", "html", "fetched_at", "page_id")
-    return latest_per_key(pages, "url", ["fetched_at", "page_id"]).select("url", "kind", "html")
+def _parse_latest(web_pages: DataFrame, kinds: tuple[str, ...], parse, schema: T.StructType,
+                  only: str | None = None, urls: DataFrame | None = None) -> DataFrame:
+    """What ``parse`` reads from the latest saved page of each url, over all ``kinds``.
+
+    Pages are parsed where they are read, and only if they are of kind ``only`` and
+    among ``urls``, where given. The latest page of a url is picked on narrow
+    columns, and the parsed rows of other pages are dropped, so no HTML is shuffled.
+    """
+    ship_package(web_pages.sparkSession)
+    pages = web_pages.where(F.col("kind").isin(*kinds))
+    newest = latest_per_key(pages.select("url", "fetched_at", "page_id"), "url", ["fetched_at", "page_id"]).select("page_id")
+    wanted = pages.where(F.col("kind") == only) if only else pages
+    if urls is not None:
+        wanted = wanted.join(urls.select("url").distinct(), "url", "left_semi")
+    parsed = wanted.select("page_id", "url", "kind", "html").mapInPandas(parse, schema)
+    return parsed.join(newest, "page_id", "left_semi")
 
 
 def _strip_label(text: str | None, label: str) -> str | None:
@@ -123,7 +120,7 @@ def _strip_label(text: str | None, label: str) -> str | None:
 def _page_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
-        for url, kind, html in zip(pdf["url"], pdf["kind"], pdf["html"]):
+        for page_id, url, kind, html in zip(pdf["page_id"], pdf["url"], pdf["kind"], pdf["html"]):
             doc = html_tree.parse(html)
             name_el = doc.find("div", ("h1",)) if kind == "campaign" else doc.find("h1")
             price_el = doc.find("span", ("price-with-cents",))
@@ -132,7 +129,7 @@ def _page_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             stock_el = shipping.find("span") if shipping is not None else None
             missing = [what for what, el in (("name", name_el), ("price", price_el)) if el is None]
             out.append((
-                url, kind,
+                page_id, url, kind,
                 html_tree.cell_text(name_el),
                 html_tree.cell_text(price_el),
                 _strip_label(html_tree.cell_text(nowrap[0]) if nowrap else None, "Product No:"),
@@ -143,15 +140,13 @@ def _page_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=[f.name for f in FIELDS_SCHEMA.fields])
 
 
-def product_page_fields(web_pages: DataFrame) -> DataFrame:
+def product_page_fields(web_pages: DataFrame, only: str | None = None) -> DataFrame:
     """Name, price, product number, SKU and stock message of each product page.
 
     ``error`` names the required parts (name, price) a page lacks, so the
-    page can be fetched again.
+    page can be fetched again.  ``only`` leaves out pages of the other kind.
     """
-    ship_package(web_pages.sparkSession)
-    pages = latest_pages(web_pages, ("product", "campaign"))
-    fields = spread_for_parsing(pages, web_pages).mapInPandas(_page_fields, FIELDS_SCHEMA)
+    fields = _parse_latest(web_pages, ("product", "campaign"), _page_fields, FIELDS_SCHEMA, only)
     return fields.select(
         "url", "kind", "name", "price_text", parse_money("price_text").alias("price"),
         "product_no", "sku", "stock_message", "error",
@@ -166,22 +161,20 @@ def page_extraction_errors(web_pages: DataFrame) -> DataFrame:
 def _page_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
-        for url, html in zip(pdf["url"], pdf["html"]):
+        for page_id, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
             doc = html_tree.parse(html)
             for i, block in enumerate(doc.find_all("div", ("main-body",)), start=1):
                 out.append((
-                    url, i,
+                    page_id, url, i,
                     html_tree.cell_text(block.find(None, ("mb-2",))),
                     html_tree.cell_text(block.find(None, ("price-with-cents",))),
                 ))
         yield pd.DataFrame(out, columns=[f.name for f in BLOCKS_SCHEMA.fields])
 
 
-def product_page_blocks(web_pages: DataFrame) -> DataFrame:
-    """Each ``div.main-body`` block of the product pages, with name and price."""
-    ship_package(web_pages.sparkSession)
-    pages = latest_pages(web_pages, ("product",)).select("url", "html")
-    blocks = spread_for_parsing(pages, web_pages).mapInPandas(_page_blocks, BLOCKS_SCHEMA)
+def product_page_blocks(web_pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Each ``div.main-body`` block of the product pages (of ``urls`` only, if given), with name and price."""
+    blocks = _parse_latest(web_pages, ("product",), _page_blocks, BLOCKS_SCHEMA, urls=urls)
     return blocks.select("url", "block_no", "name", parse_money("price_text").alias("price"))
 
 

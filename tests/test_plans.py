@@ -11,6 +11,7 @@ import re
 import pytest
 
 from storelens import jobs
+from storelens.plans import pricing
 
 BATCH_REPORTS = [
     "reorder_report", "overstock_report", "transfer_to_main", "backorder_report", "uncovered_backorders",
@@ -47,7 +48,7 @@ def test_sales_window_reaches_the_scan(spark, data_dir):
 
 
 def test_catalog_columns_are_pruned(spark, data_dir):
-    plan = _plan(jobs.wholesale_price_list(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(pricing.wholesale_price_list(spark.read.parquet(os.path.join(data_dir, "sf0.001", "product_export.parquet"))))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     read_schema = scan.split("ReadSchema: ")[1]
     assert "description" not in read_schema and "wholesale_nzd_excl" in read_schema

@@ -158,3 +158,42 @@ def test_kit_run_writes_the_same_rows_as_each_kit_report(spark, data_dir, scratc
     for name in ("kit_regular_pricing", "kit_special_pricing", "kit_inactive_components", "kit_promo_check"):
         written = files.read_report(spark, scratch_dir, name, AS_OF.date())
         assert _rows(written) == _rows(getattr(jobs, name)(spark, root).select(*written.columns)), name
+
+
+def test_empty_reports_replace_old_rows(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 1)], "code string, n int")
+    day = AS_OF.date()
+    files.write_report(rows.limit(0), scratch_dir, "first_empty", day, ("code",))
+    assert files.read_report(spark, scratch_dir, "first_empty", day).count() == 0
+    files.write_report(rows, scratch_dir, "later_empty", day, ("code",))
+    files.write_report(rows.where("n > 1"), scratch_dir, "later_empty", day, ("code",))
+    assert files.read_report(spark, scratch_dir, "later_empty", day).count() == 0
+
+
+def test_corrected_lines_clear_their_quarantine(spark, data_dir, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from storelens.sources import ingest
+
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "sales_lines.parquet")).limit(50)
+    ingest.ingest_sales_lines(lines.withColumn("item_code", F.lit(None).cast("string")).union(lines), scratch_dir)
+    held = f"{scratch_dir}/sales_lines_quarantine"
+    assert spark.read.parquet(held).count() >= 50
+    ingest.ingest_sales_lines(lines.withColumn("item_code", F.lit("X-1")), scratch_dir)
+    assert spark.read.parquet(held).count() == 0
+
+
+def test_daily_run_resumes_through_its_job(spark, data_dir, scratch_dir):
+    import os
+
+    from storelens import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    first = {r["report"]: r["rows"] for r in jobs.daily_report_run(spark, folder, AS_OF, scratch_dir).collect()}
+    for name, rows in first.items():
+        assert files.read_report(spark, scratch_dir, name, AS_OF.date()).count() == rows
+    stamp = max(e.stat().st_mtime for e in os.scandir(scratch_dir))
+    again = {r["report"]: r["rows"] for r in jobs.daily_report_run(spark, folder, AS_OF, scratch_dir).collect()}
+    assert again == first and max(e.stat().st_mtime for e in os.scandir(scratch_dir)) == stamp
