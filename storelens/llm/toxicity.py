@@ -23,19 +23,23 @@ from storelens.llm.quality import labelled_sample
 from storelens.llm.words import Words, mix, text_blocks, words_of
 
 _BLOCK = 64  # examples
-_STEM = 4  # letters
+_STEMS = (4, 6, 8)  # letters of the beginnings of longer words
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed terms of every text and the text that each is in."""
     words = words_of(texts, lower=True, marks_apart=True)
     letters = np.flatnonzero((words.data & 0xC0) != 0x80)  # where each letter begins
-    fifth = np.searchsorted(letters, words.starts) + _STEM
-    stem_ends = np.append(letters, len(words.data))[np.minimum(fifth, len(letters))]
-    longer = stem_ends < words.ends
-    stems = Words(words.data, words.text_bytes, words.starts[longer], stem_ends[longer], words.offsets)
+    borders, first = np.append(letters, len(words.data)), np.searchsorted(letters, words.starts)
     owner = words.text_of
-    return np.concatenate([words.hashes(), mix(stems.hashes())]), np.concatenate([owner, owner[longer]])
+    hashes, owners = [words.hashes()], [owner]
+    for length in _STEMS:
+        stem_ends = borders[np.minimum(first + length, len(letters))]
+        longer = stem_ends < words.ends
+        stems = Words(words.data, words.text_bytes, words.starts[longer], stem_ends[longer], words.offsets)
+        hashes.append(mix(stems.hashes()))
+        owners.append(owner[longer])
+    return np.concatenate(hashes), np.concatenate(owners)
 
 
 def _counted(terms: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
