@@ -1,6 +1,7 @@
 """Column functions: take and return ``Column`` objects, evaluated JVM-side."""
 
 from storelens.functions.columns import (
+    MICROS_PER_DAY,
     BRAND_KEY_CHARS,
     BRAND_NAME_CHARS,
     MONEY_CHARS,
@@ -30,6 +31,7 @@ from storelens.functions.columns import (
 )
 
 __all__ = [
+    "MICROS_PER_DAY",
     "BRAND_KEY_CHARS",
     "BRAND_NAME_CHARS",
     "MONEY_CHARS",

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators.graph import explode_kits
 from storelens.operators.relational import sort_columns
 from storelens.plans import (
-    backorders, catalog, competitors, demand, kits, orders, pricing, replenishment, suppliers, transfers,
+    ageing, allocation, backorders, baskets, catalog, competitors, demand, earnings, forecast, kits, orders, pricing,
+    replenishment, suppliers, transfers,
 )
 from storelens.plans import runs
 from storelens.policy import DEFAULT_AS_OF
@@ -361,6 +362,10 @@ def watch_list_price_check(spark: SparkSession, root: str, as_of: dt.datetime =
     return runs.run_watch_list_price_check(_t(spark, root), _out(spark, out_root), as_of)
 
 
+def second_rival_watch_list(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    return runs.run_second_rival_watch_list(_t(spark, root), _out(spark, out_root), as_of)
+
+
 def rival_catalog_compare(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
     return runs.run_rival_catalog_compare(_t(spark, root), _out(spark, out_root), as_of)
 
@@ -441,3 +446,32 @@ def brand_stock_summary(spark: SparkSession, root: str, as_of: dt.datetime = DEF
 def supplier_lead_time(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return orders.supplier_lead_time(t.purchase_lines, t.product_export)
+
+
+def backorder_allocation(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return allocation.backorder_allocation(t.api_sales_orders, t.api_products, t.api_purchase_orders, as_of)
+
+
+def bought_together(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.bought_together(t.sales_lines, t.api_boms, min_orders)
+
+
+def demand_forecast(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return forecast.demand_forecast(_t(spark, root).sales_lines, as_of)
+
+
+def promotion_effect(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return earnings.promotion_effect(t.product_export, t.sales_lines, as_of)
+
+
+def realised_margin(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return earnings.realised_margin(t.sales_lines, t.product_export)
+
+
+def stock_ageing(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return ageing.stock_ageing(t.product_export, t.purchase_lines, as_of)

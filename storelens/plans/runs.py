@@ -152,6 +152,11 @@ def run_watch_list_price_check(t: Tables, out_root: str, as_of=DEFAULT_AS_OF, po
                   out_root, "watch_list_price_check", as_of, ("code", "block_no"))
 
 
+def run_second_rival_watch_list(t: Tables, out_root: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY):
+    df = competitors.second_rival_watch_list(t.product_export, t.second_rival_watch, t.second_rival_pages, as_of, policy)
+    return _write(df, out_root, "second_rival_watch_list", as_of, ("code", "url", "block_no"))
+
+
 def run_rival_catalog_compare(t: Tables, out_root: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY):
     return _write(competitors.rival_catalog_compare(t.product_export, t.web_pages, as_of, policy), out_root,
                   "rival_catalog_compare", as_of, ("brand", "code"))

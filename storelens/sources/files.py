@@ -25,12 +25,14 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     Text exports are read with a header, all columns as text, then each
     declared column is picked by its header name and cast with ``try_cast``;
     Spark's CSV reader would otherwise bind a schema by position.
-    Descriptions may hold quoted newlines, so CSV is read multi-line.
+    Descriptions may hold quoted newlines, so CSV is read multi-line.  An unquoted
+    empty field is null and a quoted one is empty text; Spark keeps them apart only if
+    its stand-in for null is not itself the empty text.
     """
     if fmt == "csv":
         raw = (
             spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("encoding", "UTF-8").csv(path)
+            .option("encoding", "UTF-8").option("nullValue", "\u0000").csv(path)
         )
         renamed = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
         cols = [

@@ -94,6 +94,8 @@ WEB_PAGES = _schema(
     ("page_id", L), ("kind", S), ("site", S), ("page_no", I), ("url", S), ("fetched_at", TS), ("html", S),
 )
 
+SECOND_RIVAL_WATCH = _schema(("code", S), ("url", S))
+
 # Declared schema of each dataset, by dataset name.
 EXPORTS = {
     "product_export": PRODUCT_EXPORT,
@@ -108,4 +110,6 @@ EXPORTS = {
     "api_stock": API_STOCK,
     "api_boms": API_BOMS,
     "web_pages": WEB_PAGES,
+    "second_rival_pages": WEB_PAGES,
+    "second_rival_watch": SECOND_RIVAL_WATCH,
 }

@@ -25,6 +25,8 @@ DATASETS = (
     "api_boms",
     "supplier_feed_rows",
     "web_pages",
+    "second_rival_pages",
+    "second_rival_watch",
     "ref_lookups",
 )
 

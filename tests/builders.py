@@ -27,6 +27,8 @@ SCHEMAS = {
     "api_stock": API_STOCK,
     "api_boms": API_BOMS,
     "web_pages": WEB_PAGES,
+    "second_rival_pages": WEB_PAGES,
+    "second_rival_watch": schemas.SECOND_RIVAL_WATCH,
 }
 
 

@@ -12,7 +12,7 @@ import duckdb
 DATASETS = (
     "product_export", "sales_lines", "order_list", "purchase_lines", "api_sales_orders",
     "api_purchase_orders", "api_products", "api_stock", "api_boms", "supplier_feed_rows",
-    "web_pages", "ref_lookups",
+    "web_pages", "ref_lookups", "second_rival_pages", "second_rival_watch",
 )
 
 

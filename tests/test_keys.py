@@ -92,6 +92,13 @@ REPORT_KEYS.update({
     "kit_buildable_stock": ("kit_code",),
     "brand_stock_summary": ("brand",),
     "supplier_lead_time": ("supplier",),
+    "backorder_allocation": ("line_id",),
+    "bought_together": ("item_a", "item_b"),
+    "demand_forecast": ("item_code",),
+    "promotion_effect": ("code",),
+    "realised_margin": ("month", "brand_key"),
+    "second_rival_watch_list": ("code", "url", "block_no"),
+    "stock_ageing": ("code",),
 })
 # Jobs that write to storage are covered by their own tests.
 WRITING = {"daily_report_run", "open_orders_upsert", "ingest_product_export", "ingest_order_list"}
