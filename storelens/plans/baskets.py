@@ -27,10 +27,10 @@ def bought_together(sales_lines: DataFrame, api_boms: DataFrame, min_orders: int
     largest = lines.groupBy("order_ref").agg(F.count("*").alias("size")).orderBy(
         F.desc("size"), "order_ref"
     ).limit(min_orders - 1).select("order_ref", F.lit(True).alias("is_large"))
-    marked = lines.join(largest, "order_ref", "left")
+    marked = lines.join(largest, "order_ref", "left").checkpoint()
     items = marked.groupBy("item").agg(
         F.count("*").alias("orders"), F.collect_list(F.when(F.col("is_large"), F.col("order_ref"))).alias("large")
-    ).where(F.col("orders") >= min_orders)
+    ).where(F.col("orders") >= min_orders).checkpoint()
     paired = marked.where(F.col("is_large").isNull()).join(items.select("item"), "item", "left_semi").select("order_ref", "item")
     a, b = paired.withColumnRenamed("item", "item_a"), paired.withColumnRenamed("item", "item_b")
     pairs = a.join(b, "order_ref").where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").agg(

@@ -8,6 +8,7 @@ WITH latest AS (
 )
 SELECT id AS order_id, l.id AS line_id, reference, firstName AS first_name, lastName AS last_name, company,
        estimatedDeliveryDate AS so_eta, l.code AS code, l.name AS name, l.qty AS qty,
-       coalesce(l.qty, 0) - coalesce(l.qtyShipped, 0) - coalesce(l.holdingQty, 0) AS bo_qty,
+       CASE WHEN l IS NOT NULL
+            THEN coalesce(l.qty, 0) - coalesce(l.qtyShipped, 0) - coalesce(l.holdingQty, 0) END AS bo_qty,
        l.lineComments AS line_comments
 FROM exploded

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import days_before, excludes_words, not_equal_keep_null
@@ -36,11 +36,15 @@ def branch_sales_lines(sales_lines: DataFrame, as_of: dt.datetime) -> DataFrame:
 def branch_sales(sales_lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """90-day quantity per item sold by the satellite and by the main store."""
-    sat = is_satellite_sale(policy)
+    return store_totals(branch_sales_lines(sales_lines, as_of), is_satellite_sale(policy))
+
+
+def store_totals(lines: DataFrame, satellite: Column) -> DataFrame:
+    """Quantity per item where ``satellite`` holds and where it doesn't."""
     zero = F.lit(0.0)
-    return branch_sales_lines(sales_lines, as_of).groupBy("item_code").agg(
-        F.sum(F.when(sat, F.col("item_qty")).otherwise(zero)).alias("sat_sales_90"),
-        F.sum(F.when(~sat, F.col("item_qty")).otherwise(zero)).alias("main_sales_90"),
+    return lines.groupBy("item_code").agg(
+        F.sum(F.when(satellite, F.col("item_qty")).otherwise(zero)).alias("sat_sales_90"),
+        F.sum(F.when(~satellite, F.col("item_qty")).otherwise(zero)).alias("main_sales_90"),
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import frame
-from storelens.plans import ageing, allocation, baskets, competitors, earnings, forecast
+from storelens.plans import ageing, allocation, baskets, competitors, earnings, forecast, orders
 from storelens.sources.tables import Tables
 
 AS_OF = dt.datetime(2026, 7, 1)
@@ -110,6 +110,15 @@ def test_oldest_order_is_served_first(spark):
     ]
 
 
+def test_an_order_without_lines_keeps_one_empty_row(spark):
+    pages = frame(spark, "api_sales_orders", [
+        {"id": n, "status": "APPROVED", "stage": "BO - Pending Action", "fetched_at": AS_OF, "page_no": 1, "lineItems": lines}
+        for n, lines in ((1, []), (2, [{"id": 5, "code": "A"}]))
+    ])
+    rows = orders.pending_action_lines(pages).orderBy("order_id").collect()
+    assert [(r["order_id"], r["line_id"], r["bo_qty"]) for r in rows] == [(1, None, None), (2, 5, 0.0)]
+
+
 def test_forecast_is_no_worse_than_the_plain_average(spark, data_dir):
     as_of = dt.datetime(2026, 6, 1)
     sales = Tables.from_folder(spark, os.path.join(data_dir, "sf0.01")).sales_lines
@@ -126,7 +135,6 @@ def test_forecast_is_no_worse_than_the_plain_average(spark, data_dir):
     ours, plain = made.join(totals, "item_code").agg(
         F.sum(F.abs(F.col("expected_units") - F.col("sold"))), F.sum(F.abs(F.col("plain") - F.col("sold")))
     ).first()
-    print("forecast", ours, "plain", plain)
     assert ours <= 1.02 * plain
 
 

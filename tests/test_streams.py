@@ -58,6 +58,14 @@ def test_sales_streams_survive_restart_and_equal_batch(spark, data_dir, scratch_
     mix = sales_stream.sales_branch_mix_stream(spark, source, ck + "m", out + "m", AS_OF, max_files_per_trigger=2)
     assert _rows(mix) == _rows(transfers.branch_sales(spark.read.parquet(src), AS_OF))
 
+    later = AS_OF + dt.timedelta(days=60)
+    moved = sales_stream.sales_velocity_stream(spark, source, ck + "v", out + "v", later)
+    assert _rows(moved) == _rows(demand.sales_velocity(spark.read.parquet(src), later)) != first
+    moved = sales_stream.sales_branch_mix_stream(spark, source, ck + "m", out + "m", later)
+    assert _rows(moved) == _rows(transfers.branch_sales(spark.read.parquet(src), later))
+    with pytest.raises(ValueError, match="midnight"):
+        sales_stream.sales_velocity_stream(spark, source, ck + "v", out + "v", AS_OF + dt.timedelta(hours=1))
+
     daily = sales_stream.daily_item_sales_stream(spark, source, ck + "d", out + "d", max_files_per_trigger=3)
     lines = spark.read.parquet(src).where(F.col("item_code").isNotNull())
     expected = lines.groupBy("item_code", F.to_date("created_date").alias("sale_date")).agg(
