@@ -1,14 +1,17 @@
 """Recognise licences from their sentences.
 
-A text's sentences are brought to a plain form and looked up in a table of known
-licence sentences. The identifiers found, in text order, are held against
-ordered licence rules: the first rule whose identifiers follow each other in the
-text names a licence and uses them up, so that a full licence text wins over the
-short notice it contains.
+A text is brought to a plain form without comment marks, in which a table of known
+licence sentences is searched. Known sentences begin and end where a sentence, a
+clause or a line does, and may be wrapped over any number of lines. The
+identifiers found, in text order, are held against ordered licence rules: the
+first rule whose identifiers follow each other in the text names a licence and
+uses them up, so that a full licence text wins over the short notice it contains.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 SENTENCES: dict[str, tuple[str, ...]] = {
     "apache2-notice": ("licensed under the apache license version 2.0", "licensed under the apache license version 2.0 the license"),
     "apache2-use": ("you may not use this file except in compliance with the license",),
-    "apache2-copy": ("you may obtain a copy of the license at http www apache org licenses license 2.0",),
+    "apache2-copy": ("you may obtain a copy of the license at http www apache org licenses license 2.0",
+                     "you may obtain a copy of the license at https www apache org licenses license 2.0"),
     "apache2-warranty": (
         "unless required by applicable law or agreed to in writing software distributed under the license is "
         "distributed on an as is basis without warranties or conditions of any kind either express or implied",),
@@ -70,6 +74,7 @@ SENTENCES: dict[str, tuple[str, ...]] = {
 #: Licence rules, tried in this order: the licence and the sentence identifiers that must follow each other.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Apache-2.0", ("apache2-notice", "apache2-use", "apache2-copy", "apache2-warranty", "apache2-terms")),
+    ("Apache-2.0", ("apache2-use", "apache2-copy", "apache2-warranty", "apache2-terms")),
     ("GPL-3.0-or-later", ("gpl3-grant", "gpl-warranty", "gpl-terms")),
     ("GPL-2.0-or-later", ("gpl2-grant", "gpl-warranty", "gpl-terms")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -91,27 +96,58 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 #: Every known sentence holds one of these words; other sentences are passed over early.
-HINT = r"(?i)licen|permi|copyright|warrant|redistribut|free software|public domain|rights reserved"
+HINT = r"(?i)licen|permi|copyright|warrant|redistribut|free\W+software|public\W+domain|rights\W+reserved"
+
+
+def _any_of(forms: list[str]) -> str:
+    """A pattern for plain forms, the longest first, whatever marks of ``plain_text`` stand between their words."""
+    return "(?:{})".format("|".join(re.escape(form).replace("\\ ", "[ |/]+") for form in sorted(forms, key=len, reverse=True)))
 
 
-def plain_sentence(sentence: Column) -> Column:
-    """Lower case, only letters, digits and the dots inside numbers, single spaces."""
-    kept = F.regexp_replace(F.lower(sentence), r"(?<![0-9])[.]|[.](?![0-9])|[^\p{L}\p{N}.]+", " ")
-    return F.trim(F.regexp_replace(kept, " +", " "))
+_FORMS = [form for forms in SENTENCES.values() for form in forms]
+#: Known sentences begin and end at marks. Those longer than any notice may also stand between other words, as in
+#: texts that lost their line breaks.
+_KNOWN = "((?<=[ |/]){}(?=[ |/])|(?<=[|/]|[|/] ){}(?= ?[|/]))".format(
+    _any_of([form for form in _FORMS if form.count(" ") > 12]), _any_of([form for form in _FORMS if form.count(" ") <= 12]))
+
+
+def plain_text(text: Column) -> Column:
+    """Lower case, only letters, digits and the dots inside numbers, single spaces, and two marks.
+
+    ``|`` stands where a sentence or paragraph ends, ``/`` where one may end: after a
+    clause, and after a line unless the next one goes on in lower case.
+    """
+    lines = F.regexp_replace(F.translate(text, "|/", "  "), r"\r\n?", "\n")
+    # Comment marks, bullets and the letters of lists go, so lines of marks alone are blank.
+    lines = F.regexp_replace(lines, r"(?m)^[^\p{L}\p{N}\n]*(?:(?:dnl|rem|REM)(?=\s)|[0-9A-Za-z]{1,2}[)])?[^\p{L}\p{N}\n]*", "")
+    marked = F.regexp_replace(lines, r"[.!?](?=\s)|\n{2,}", "|")
+    marked = F.regexp_replace(marked, r"\n(?!\p{Ll})|[;:]", "/")
+    kept = F.regexp_replace(F.lower(marked), r"(?<![0-9])[.]|[.](?![0-9])|[^\p{L}\p{N}.|/]+", " ")
+    return F.concat(F.lit("|"), F.regexp_replace(kept, " +", " "), F.lit("|"))
 
 
 def _known_ids(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in order; null for other licence sentences."""
     known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
-    sentences = F.filter(F.split(text, r"[\n;:]|[.!?](?=\s)"), lambda s: s.rlike(HINT))
-    return F.transform(sentences, lambda s: F.try_element_at(known, plain_sentence(s)))
+    # Every second part is a known sentence.
+    parts = F.split(F.regexp_replace(plain_text(text), _KNOWN, "\n$1\n"), "\n")
+
+    def ids(part: Column, place: Column) -> Column:
+        others = F.filter(F.split(part, "[|]"), lambda s: s.rlike(HINT))
+        return F.when(place % 2 == 1, F.array(F.try_element_at(known, F.regexp_replace(part, "[ |/]+", " ")))).otherwise(
+            F.transform(others, lambda _: F.lit(None).cast("string")))
+
+    return F.flatten(F.transform(parts, ids))
 
 
 def _apply_rules(ids: Column) -> Column:
     """The licences whose identifiers follow each other, and the identifiers that no rule used."""
+    # The copyright line above a full licence text may reserve all rights that the text does not give.
+    with_reserved = ((licence, names) for licence, rule in RULES
+                     for names in ((("reserved", *rule), rule) if len(rule) > 1 else (rule,)))
     rules = F.array(*(
         F.struct(F.lit(licence).alias("licence"), F.lit("".join(f"<{name}>" for name in names)).alias("names"))
-        for licence, names in RULES))
+        for licence, names in with_reserved))
     line = F.concat_ws("", F.transform(ids, lambda name: F.concat(F.lit("<"), name, F.lit(">"))))
     start = F.struct(line.alias("left"), F.array().cast("array<string>").alias("licences"))
 

@@ -167,6 +167,89 @@ def test_licences_by_ordered_rules(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY."""
+BSD_TEXT = """Copyright (c) 2020, A. Writer
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+APACHE_HEADER = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_official_licence_texts_are_found_however_they_are_wrapped(spark):
+    gpl2 = GPL_HEADER.replace("version 3", "version 2").replace("software:", "software;")
+    texts = {"MIT": (MIT_TEXT, 3), "BSD-2-Clause": (BSD_TEXT, 4), "BSD-3-Clause": (BSD_TEXT + BSD_NAMES, 5), "MPL-2.0": (MPL_HEADER, 1),
+             "Apache-2.0": (APACHE_HEADER, 5), "GPL-3.0-or-later": (GPL_HEADER, 3), "GPL-2.0-or-later": (gpl2, 3)}
+    styles = {
+        "plain": lambda t: t, "one line": lambda t: " ".join(t.split()), "windows": lambda t: t.replace("\n", "\r\n"),
+        "hashes": lambda t: re.sub("(?m)^", "# ", t) + "\nimport os", "stars": lambda t: "/*\n" + re.sub("(?m)^", " * ", t) + "\n */\nint x;",
+        "slashes": lambda t: re.sub("(?m)^", "// ", t), "dnl": lambda t: re.sub("(?m)^", "dnl ", t),
+    }
+    rows = [(f"{name} {style}", change(text)) for name, (text, _) in texts.items() for style, change in styles.items()]
+    for row in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect():
+        name, style = row["doc_id"].split(" ", 1)
+        # On one line, the copyright line and title above run into the next sentence.
+        assert row["licences"] == [name] and len(row["sentences"]) >= texts[name][1] - (style == "one line"), row
+    # A wrapped sentence is read as a whole.
+    prose = spark.createDataFrame([(1, "Nothing in this folder is\nlicensed under the MIT license.")], "doc_id long, text string")
+    assert licenses.scan_licenses(prose).first()["status"] == "unknown"
+
+
 def test_piece_counts(docs, empty):
     pieces = ["▁", "▁o", "ne", "a", "g", "in", "▁ag"]
     found = {r["doc_id"]: r for r in token_counts.count_pieces(docs, pieces).collect()}
