@@ -1,8 +1,8 @@
 """Clean texts line by line, then reject texts that lost too much.
 
-Each line is judged on its own: lines of marks, navigation lines (many short
-items between separators, or link words only) and known boilerplate go. What is
-left is the cleaned text. A document is kept if enough of its letters remain.
+Lines of marks, navigation (several short items between separators, or lines and
+runs of lines of link words only) and known boilerplate go. What is left is the
+cleaned text. A document is kept if enough of its letters remain.
 Counts over the whole text (repeated passages and lines, symbols) are returned
 with the verdict, and a text that is very short or mostly repeats itself fails
 before its lines matter.
@@ -27,6 +27,19 @@ BOILERPLATE = (
     "sign in", "sign up", "skip to content", "subscribe to our", "terms of service", "terms of use", "we use cookies",
 )
 _BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)))
+#: Words that menus are made of, and words that only join them.
+LINKS = (
+    "about", "account", "archive", "archives", "basket", "blog", "careers", "cart", "categories", "checkout", "contact",
+    "contacts", "cookies", "download", "downloads", "events", "faq", "faqs", "forum", "forums", "gallery", "help", "home",
+    "homepage", "imprint", "jobs", "login", "logout", "menu", "news", "newsletter", "next", "overview", "press", "previous",
+    "pricing", "privacy", "products", "profile", "register", "search", "services", "settings", "shop", "sitemap", "store",
+    "subscribe", "support", "terms", "wishlist",
+)
+_LINK = re.compile(rf"\b(?:{'|'.join(LINKS)})\b")
+_LINK_LINE = re.compile(rf"\W*+(?:(?:{'|'.join(LINKS)}|us|our|my|and|the)\b\W*+)++")
+_SEPARATOR = re.compile(r"[|<>·•«»‹›]|(?<!\S)/(?!\S)")
+#: The bytes that separators begin with.
+_MAY_SEPARATE = np.isin(np.arange(256), np.frombuffer(b"|<>/\xc2\xe2", np.uint8))
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _BARS = np.isin(np.arange(256), np.frombuffer(b"|<>", np.uint8))
 _WINDOW = 8
@@ -38,6 +51,9 @@ class LineLimits:
 
     marks_per_letter: float = 0.3  # punctuation: more marks than this for each letter or digit
     bars_per_word: float = 0.3  # navigation: more separators than this for each word
+    menu_items: int = 3  # navigation: so many items between separators or more,
+    item_words: float = 3.0  # of so many words on average or fewer
+    link_words: int = 3  # navigation: so many link words or more in a run of lines that hold nothing else
     boilerplate_words: int = 12  # longer lines are text, whatever phrases they hold
     kept_share: float = 0.5  # of the letters that must remain
     least_words: int = 20
@@ -89,6 +105,12 @@ def _repeated_words(words: Words) -> np.ndarray:
     return covered[words.offsets[1:]] - covered[words.offsets[:-1]]
 
 
+def _is_menu(line: str, limits: LineLimits) -> bool:
+    """Whether the line is made of several short items between separators."""
+    items = [n for n in (len(item.split()) for item in _SEPARATOR.split(line)) if n]
+    return len(items) >= limits.menu_items and sum(items) <= limits.item_words * len(items)
+
+
 def clean_documents(docs: DataFrame, limits: LineLimits = LineLimits(), key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """The cleaned text of every document, and whether it is worth keeping.
@@ -120,8 +142,22 @@ def clean_documents(docs: DataFrame, limits: LineLimits = LineLimits(), key: str
             (between(marks, starts, ends) > limits.marks_per_letter * line_letters)
             | (between(bars, starts, ends) > limits.bars_per_word * line_words)
         )
+        # A separator may be a word of its own.
+        most_items = between(_sums(_MAY_SEPARATE[data]), starts, ends) + 1
+        may_be_menu = (most_items >= limits.menu_items) & (line_words <= (limits.item_words + 1) * most_items)
+        for i in np.flatnonzero((line_words > 0) & may_be_menu & ~failed):
+            failed[i] = _is_menu(words.text(starts[i], ends[i]), limits)
+        links = np.zeros(len(starts), np.int64)
         for i in np.flatnonzero((line_words > 0) & (line_words <= limits.boilerplate_words) & ~failed):
-            failed[i] = _BOILERPLATE.search(words.text(starts[i], ends[i]).lower()) is not None
+            line = words.text(starts[i], ends[i]).lower()
+            failed[i] = _BOILERPLATE.search(line) is not None
+            if not failed[i] and _LINK_LINE.fullmatch(line):
+                links[i] = len(_LINK.findall(line))
+        # Empty and failed lines do not end a run of link lines.
+        left_lines = np.flatnonzero((line_words > 0) & ~failed)
+        linked, text_of = links[left_lines] > 0, owner[left_lines]
+        run = np.cumsum(np.r_[False, (linked[1:] != linked[:-1]) | (text_of[1:] != text_of[:-1])][: len(linked)])
+        failed[left_lines[linked & (np.bincount(run, weights=links[left_lines])[run] >= limits.link_words)]] = True
         left = _sums(np.where(failed, 0, line_letters))
         removed = _sums(failed)
 

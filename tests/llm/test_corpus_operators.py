@@ -282,6 +282,19 @@ def test_line_rules_match_a_plain_version(spark, docs, empty):
     assert line_rules.clean_documents(empty).count() == 0
 
 
+def test_menus_of_longer_items_and_of_link_words_go(spark):
+    rng = random.Random(4)
+    body = [_sentence(rng, 12) + "." for _ in range(6)]
+    menus = ["Home | About us | Contact us", "Our team · Open positions · Annual report", "Men / Women / Children / Summer sale",
+             "Garden tools » Lawn mowers » Spare parts", "Home News About us Contact", "Products\n\nServices\nContact us"]
+    prose = ["News", "She and/or he left on 1/2/2020 with a friend.", "The first part is long enough | the second part is too | and so is the third one.",
+             "“Quoted” words – and a dash – stay.", "Help us find a home."]
+    rows = [(i, "\n".join([*body[:3], line, *body[3:]])) for i, line in enumerate(menus + prose)]
+    found = {r["doc_id"]: r for r in line_rules.clean_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        assert found[i]["kept"] and found[i]["clean_text"].replace("\n\n", "\n") == ("\n".join(body) if i < len(menus) else text), text
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: a tenth holds one of three rude words, a tenth is shouted."""
