@@ -6,13 +6,14 @@ class to the word's class, times that of the word within its class.
 
 The exchange algorithm finds the classes of the most frequent words: each word in
 turn moves to the class where the likelihood of all class pairs is highest. The
-pairs of so few words fit into one matrix. Each of the next words then joins the
-class that suits its neighbours' classes best, counted over the whole corpus. All
-other words share one class, in which their own counts tell them apart.
-
-Counts are summed within each task before they are shuffled. What executors get is
-bounded by the parameters: the clustered words and a table of frequent words'
-counts. Counts of all other words are joined.
+pairs of so few words fit into one matrix. Every other word that was seen a few
+times then joins the class that suits its neighbours' classes best, counted over
+the whole corpus. Rarer words share one class, in which their own counts tell them
+apart.
+
+Counts are summed within each task before they are shuffled. Executors get a table
+of the words that have a class, 17 bytes for each, which grows with the vocabulary.
+Counts of rarer words are joined.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ _FLUSH = 2_000_000  # sums held by a task before it passes them on
 @dataclass(frozen=True)
 class ClassModelSizes:
     exchanged_words: int = 1_000  # classes found by exchange
-    clustered_words: int = 12_000  # and by their neighbours' classes
-    counted_words: int = 200_000  # counts sent to every executor
+    least_count: int = 5  # other words seen so often get a class by their neighbours' classes
+    counted_words: int = 200_000  # whose counts are sent to every executor, besides those of words with a class
     classes: int = 32
     rounds: int = 8
 
@@ -123,19 +124,23 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int) -> np.ndarray
 
 @dataclass
 class ClassModel:
-    """Class ``classes`` holds all unclustered words, the last class is the end of a text."""
+    """Class ``other`` holds the words that are too rare for a class, the last class is the end of a text."""
 
-    words: np.ndarray  # clustered words, sorted hashes
+    words: np.ndarray  # sorted hashes of all words with a class and of other frequent ones
+    counts: np.ndarray
     word_class: np.ndarray
-    word_chance: np.ndarray  # log10 of the word's share of its class
+    class_total: np.ndarray  # counts of each class's words together
     steps: np.ndarray  # log10 of the chance of a class after another
-    frequent: np.ndarray  # sorted hashes
-    counts: np.ndarray  # of the frequent words
     total: int
     different: int
     other_total: int
     other_different: int
 
+    @property
+    def word_chance(self) -> np.ndarray:
+        """Log10 of each word's share of its class."""
+        return np.log10(self.counts / self.class_total[self.word_class])
+
     @property
     def other(self) -> int:
         return len(self.steps) - 2
@@ -155,7 +160,7 @@ def _find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _classes_of(hashes: np.ndarray, words: np.ndarray, word_class: np.ndarray, other: int) -> np.ndarray:
     place = _find(words, hashes)
-    found = np.where(place >= 0, word_class[place] if len(words) else other, other)
+    found = np.where(place >= 0, word_class[place].astype(np.int64) if len(words) else other, other)
     return np.where(hashes == _END, other + 1, found)
 
 
@@ -172,7 +177,8 @@ def train_class_model(docs: DataFrame, sizes: ClassModelSizes = ClassModelSizes(
         total, different = total + row["n"], different + row["words"]
         if different <= sizes.counted_words:
             least = row["level"]
-    table = counts.where(level >= least).toArrow()
+    end = F.col("key") == int(_END.view(np.int64))
+    table = counts.where((level >= least) | (F.col("n") >= sizes.least_count) | end).toArrow()
     frequent, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.lexsort((frequent, -n))
     order = order[frequent[order] != _END]
@@ -196,9 +202,9 @@ def train_class_model(docs: DataFrame, sizes: ClassModelSizes = ClassModelSizes(
     matrix[pairs["key"].to_numpy()] = pairs["n"].to_numpy()
     group = exchange_classes(matrix.reshape(len(top), len(top)), classes, sizes.rounds)
 
-    # The next words join the class that suits their neighbours' classes.
-    words, word_class = top[place], group[place]
-    following = np.sort(ranked[sizes.exchanged_words : sizes.clustered_words])
+    # All other words that are not too rare join the class that suits their neighbours' classes.
+    words, word_class = top[place], group[place].astype(np.uint8)
+    following = np.sort(ranked[sizes.exchanged_words :][ranked_n[sizes.exchanged_words :] >= sizes.least_count])
     if len(following):
         steps = _class_steps(docs, words, word_class, other, text)
         shared_more = context.broadcast((words, word_class, following))
@@ -223,7 +229,7 @@ def train_class_model(docs: DataFrame, sizes: ClassModelSizes = ClassModelSizes(
         ]
         best = sums.groupBy(F.floor(F.col("key") / (2 * size)).alias("word")).agg(F.array(*per_class).alias("fit"))
         chosen = best.select("word", (F.array_position("fit", F.array_max("fit")) - 1).alias("class")).toArrow()
-        joined = np.full(len(following), other)
+        joined = np.full(len(following), other, np.uint8)
         joined[chosen["word"].to_numpy()] = chosen["class"].to_numpy()
         words, word_class = np.concatenate([words, following]), np.concatenate([word_class, joined])
         order = np.argsort(words)
@@ -232,14 +238,13 @@ def train_class_model(docs: DataFrame, sizes: ClassModelSizes = ClassModelSizes(
     steps = _class_steps(docs, words, word_class, other, text)
     by_hash = np.argsort(frequent)
     frequent, n = frequent[by_hash], n[by_hash]
-    own = n[_find(frequent, words)].astype(np.float64) if len(words) else np.zeros(0)
-    class_total = np.bincount(word_class, weights=own, minlength=other + 2)
-    chance = np.log10(own / class_total[word_class]) if len(words) else own
+    own_class = _classes_of(frequent, words, word_class, other).astype(np.uint8)
+    class_total = np.bincount(own_class, weights=n, minlength=other + 2)
     arrivals = (steps.sum(0) + 0.5) / (steps.sum() + 0.5 * (other + 2))
     smooth = np.log10((steps + 10 * arrivals) / (steps.sum(1) + 10)[:, None])
-    ends = int(n[frequent == _END].sum())
-    return ClassModel(words, word_class, chance, smooth, frequent, n, total, different, total - ends - int(own.sum()),
-                      different - (ends > 0) - len(words)), counts
+    others = total - int(class_total[:other].sum()) - int(class_total[other + 1])
+    return ClassModel(frequent, n, own_class, class_total, smooth, total, different, others,
+                      different - int((own_class != other).sum())), counts
 
 
 def _class_steps(docs: DataFrame, words: np.ndarray, word_class: np.ndarray, other: int, text: str) -> np.ndarray:
@@ -276,10 +281,11 @@ def score_texts(docs: DataFrame, train: Column, sizes: ClassModelSizes = ClassMo
         tokens, first = _tokens(texts)
         own = _classes_of(tokens, m.words, m.word_class, m.other)
         before = np.concatenate([[m.end], own[:-1]])
-        place, clustered = _find(m.frequent, tokens), _find(m.words, tokens)
-        known = np.log10((m.counts[place] if len(m.counts) else 0) + 0.5)
-        known = np.where(place >= 0, known, 0.0)
-        inside = np.where(own == m.other, known, np.where(clustered >= 0, m.word_chance[clustered] if len(m.words) else 0.0, 0.0))
+        place = _find(m.words, tokens)
+        count = np.where(place >= 0, m.counts[place], 0) if len(m.counts) else np.zeros(len(tokens))
+        known = np.where(place >= 0, np.log10(count + 0.5), 0.0)
+        inside = np.where(own < m.other, np.log10(np.maximum(count, 1) / np.maximum(m.class_total[own], 1)),
+                          np.where(own == m.other, known, 0.0))
         per_text = lambda values: np.add.reduceat(values, first[:-1])  # every text has its end at least
         # Words without a count here are passed on, each once per text.
         text_of = np.repeat(np.arange(len(texts)), np.diff(first))[place < 0]

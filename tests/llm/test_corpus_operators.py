@@ -99,7 +99,7 @@ def test_base_scores_match_counting_and_probabilities_sum_to_one(docs, empty):
     train = F.coalesce(F.col("doc_id"), F.lit(0)) % 3 != 0
     counts = Counter(t for i, text in _texts() if (i or 0) % 3 for t in tokens(text))
     total, different = sum(counts.values()), len(counts)
-    sizes = class_model.ClassModelSizes(exchanged_words=20, clustered_words=50, counted_words=100, classes=4)
+    sizes = class_model.ClassModelSizes(exchanged_words=20, least_count=3, counted_words=100, classes=4)
     found = class_model.score_texts(docs, train, sizes).collect()
     assert len(found) == len(_texts())
     text_of = dict(_texts())
@@ -120,6 +120,16 @@ def test_base_scores_match_counting_and_probabilities_sum_to_one(docs, empty):
     assert class_model.score_texts(docs, F.lit(False), sizes).where("n_known > 0").count() == 0
 
 
+def test_every_word_seen_a_few_times_gets_a_class(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(13_000)] * 5 + [f"rare{i}" for i in range(500)]
+    rng.shuffle(words)
+    texts = spark.createDataFrame([(i, " ".join(words[i::50])) for i in range(50)], "doc_id long, text string")
+    model, _ = class_model.train_class_model(texts)
+    assert (model.word_class < model.other).sum() == 13_000
+    assert (model.other_total, model.other_different) == (500, 500)
+
+
 def test_packing_keeps_every_token_within_the_budget(docs, empty):
     packed = packing.pack_documents(docs, max_length=64, buckets=4, batch_tokens=256).collect()
     tokens = Counter()
