@@ -74,8 +74,8 @@ class ExampleIndex:
     base: float  # share of toxic examples
 
     @classmethod
-    def build(cls, texts: pa.Array, labels: np.ndarray, max_terms: int = 100) -> ExampleIndex:
-        """``max_terms`` terms at most, those whose presence depends most on the label."""
+    def build(cls, texts: pa.Array, labels: np.ndarray) -> ExampleIndex:
+        """The terms are all those that toxic examples hold more often than chance explains."""
         # Copies of one text would make each of its words look telling.
         first_of = np.sort(np.unique(np.array([hash(body) for body in texts.to_pylist()]), return_index=True)[1])
         texts, labels = texts.take(pa.array(first_of)), np.asarray(labels)[first_of]
@@ -98,8 +98,7 @@ class ExampleIndex:
         gain = _surplus(found_toxic, found, share)
         # So high that not one of all the terms should reach it by chance.
         least = 2 * np.log(max(len(different), 1) / 0.05)
-        best = np.argsort(-gain, kind="stable")[:max_terms]
-        best = np.sort(best[gain[best] >= least])
+        best = np.flatnonzero(gain >= least)
 
         chosen, found = different[best], found[best]
         idf = np.log((n + 1) / (found + 1)) + 1

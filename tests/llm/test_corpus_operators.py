@@ -345,6 +345,20 @@ def test_toxicity_on_held_out_texts(labelled, docs, empty):
     assert toxicity.score_toxicity(empty, index).count() == 0
 
 
+def test_all_telling_terms_are_indexed():
+    import numpy as np
+    import pyarrow as pa
+
+    rng = random.Random(8)
+    rude = [f"r{i:03d}" for i in range(150)]  # made-up words
+    labels = np.arange(2_000) % 10 == 0
+    texts = [" ".join([_sentence(rng, 40), *(rng.sample(rude, 40) if toxic else ())]) for toxic in labels]
+    index = toxicity.ExampleIndex.build(pa.array(texts), labels)
+    assert len(index.terms) == 150
+    scores, _ = index.score(pa.array([f"{_sentence(rng, 20)} {word}" for word in rude]))
+    assert (scores > 0.5).all()
+
+
 def test_nearest_examples_equal_scoring_all(labelled):
     import numpy as np
 
