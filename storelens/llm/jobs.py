@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    class_model, decontamination, licenses, line_rules, near_copies, packing, quality, sharding, token_counts, toxicity,
+    class_model, collocations, decontamination, licenses, line_rules, manifest, near_copies, packing, quality, sequences,
+    sharding, token_counts, toxicity,
 )
 
 SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -77,3 +79,24 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(docs, index)
     return scores.select("doc_id", (key_remainder(5) == 0).alias("held_out"), "score", "predicted", "neighbours",
                          "toxic_neighbours", "nearest_cosine")
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manifest of all documents, tested with copies of which every second one lost its line ends."""
+    lost = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return manifest.build_manifest(_read(spark, sf_dir, "documents"), {"text": received})
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return collocations.find_collocations(_read(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The place of every document in full sequences, with a checksum of its token ids.
+
+    ``tokenizer_path`` defaults to a vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        pieces = sequences.token_pieces(_read(spark, sf_dir, "documents"), file.read())
+    return sequences.pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

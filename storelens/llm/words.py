@@ -130,14 +130,15 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def words_of(texts: pa.Array, *, lower: bool = False, marks_apart: bool = False, marks: bool = True) -> Words:
+def words_of(texts: pa.Array, *, lower: bool = False, marks_apart: bool = False, marks: bool = True,
+             kinds_of: np.ndarray = KINDS) -> Words:
     """The words of the texts. ``lower`` turns A to Z into lower case first;
     ``marks_apart`` makes runs of ASCII punctuation words of their own, and
     ``marks=False`` leaves them out."""
     data, at = _bytes_of(texts)
     if lower:
         data = LOWER[data]
-    kinds = KINDS[data]
+    kinds = kinds_of[data]
     if marks and not marks_apart:
         kinds = (kinds != SPACE).astype(np.uint8)
     border = np.empty(len(data) + 1, bool)
