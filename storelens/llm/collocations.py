@@ -34,7 +34,7 @@ _BITS = 1 << 26  # of a table of frequent phrases, 8 MB
 _CHUNK = 1 << 15  # bits of it in one row
 _SLICES = 64
 _HOT_SHARE = 1 / 4096  # prefixes on a larger share of all places have their stripes cut
-_BLOCK_WORDS = 2_000_000  # whose stripes are built together
+_BLOCK_WORDS = 1_000_000  # whose stripes are built together
 
 _KINDS = np.full_like(KINDS, LETTER)  # words end at spaces and tabs only; the marks end a piece
 _KINDS[[0x20, 0x09]] = SPACE
@@ -51,6 +51,7 @@ class _Tokens:
         seeds = np.array([int.from_bytes(blake2b(n.encode(), digest_size=8).digest()) for n in self.names.to_pylist()], np.uint64)
         text_of = self.words.text_of
         self.lang = coded.indices.to_numpy()[text_of]
+        self.seeds = seeds.view(np.int64)
         self.ids = mix(self.words.hashes() ^ seeds[self.lang]).view(np.int64)
         breaks = np.concatenate([[0], np.cumsum(_KINDS[self.words.data] == MARK)])
         self.joined = np.zeros(len(self.ids), bool)
@@ -102,15 +103,15 @@ def _pair_id(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _language_sizes(docs: DataFrame) -> DataFrame:
-    """How many words each language has: ``lang`` and ``n``."""
+    """How many words each language has: ``lang``, its hash ``seed``, and ``n``."""
 
     def run(blocks: Iterator[tuple[pa.Array, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
         for texts, rows in blocks:
             tokens = _Tokens(texts, rows.column(0))
             counts = np.bincount(tokens.lang, minlength=len(tokens.names))
-            yield pa.RecordBatch.from_arrays([tokens.names, pa.array(counts)], ["lang", "n"])
+            yield pa.RecordBatch.from_arrays([tokens.names, pa.array(tokens.seeds), pa.array(counts)], ["lang", "seed", "n"])
 
-    return gather(docs, ["lang"], "lang string, n long", run).groupBy("lang").agg(F.sum("n").alias("n"))
+    return gather(docs, ["lang"], "lang string, seed long, n long", run).groupBy("lang", "seed").agg(F.sum("n").alias("n"))
 
 
 def _hot_prefixes(docs: DataFrame, words: int) -> np.ndarray:
@@ -124,9 +125,9 @@ def _hot_prefixes(docs: DataFrame, words: int) -> np.ndarray:
         return tokens.ids, _pair_id(tokens.ids, np.roll(tokens.ids, -1))
 
     def combine(ids: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
-        found = [np.unique(keys, return_counts=True) for keys in (ids, pairs)]
-        keys, n = map(np.concatenate, zip(*((k[c >= len(ids) * _HOT_SHARE / 2], c[c >= len(ids) * _HOT_SHARE / 2]) for k, c in found)))
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+        keys, n = map(np.concatenate, zip(*(np.unique(k, return_counts=True) for k in (ids, pairs))))
+        often = n >= len(ids) * _HOT_SHARE / 2
+        return pa.RecordBatch.from_arrays([pa.array(keys[often]), pa.array(n[often])], ["key", "n"])
 
     counts = _in_blocks(docs, "key long, n long", collect, combine).groupBy("key").agg(F.sum("n").alias("n"))
     return np.sort(counts.filter(F.col("n") >= words * _HOT_SHARE / 2).select("key").toArrow()["key"].to_numpy())
@@ -135,7 +136,7 @@ def _hot_prefixes(docs: DataFrame, words: int) -> np.ndarray:
 def _merged_stripes(docs: DataFrame, hot: np.ndarray, least: int, frequent_pairs: np.ndarray | None = None) -> DataFrame:
     """The stripes of all one-word prefixes, or of two-word prefixes if ``frequent_pairs`` is given.
 
-    Columns ``first`` and ``second`` (the prefix; ``second`` is 0 for one word), ``slice``,
+    Columns ``seed`` (the hash of the language), ``first`` and ``second`` (the prefix; ``second`` is 0 for one word), ``slice``,
     ``total`` (the sum of the counter), ``longest`` (its largest entry) and ``longer`` (the
     next words that came ``least`` times or more, and how often).
     """
@@ -145,29 +146,34 @@ def _merged_stripes(docs: DataFrame, hot: np.ndarray, least: int, frequent_pairs
         ids, joined, pairs = tokens.ids, tokens.joined, shared.value[1]
         following = np.where(joined, np.roll(ids, -1), _END)
         if pairs is None:
-            return ids, np.zeros_like(ids), following
+            return tokens.seeds[tokens.lang], ids, np.zeros_like(ids), following
         good = joined & _is_set(pairs, _bit_of(ids, following))
         at = np.flatnonzero(good[:-1] & good[1:])
-        return ids[at], ids[at + 1], ids[at + 2]
+        return tokens.seeds[tokens.lang[at]], ids[at], ids[at + 1], ids[at + 2]
 
-    def combine(first: np.ndarray, second: np.ndarray, following: np.ndarray) -> pa.RecordBatch:
+    def combine(seed: np.ndarray, first: np.ndarray, second: np.ndarray, following: np.ndarray) -> pa.RecordBatch:
         prefix = _pair_id(first, second) if pairs_given else first
         cut = np.isin(prefix, shared.value[0])
         slices = np.where(cut, following & (_SLICES - 1), -1)
         order = np.lexsort((following, slices, second, first)) if len(first) else np.zeros(0, np.int64)
         columns = [column[order] for column in (first, second, slices, following)]
-        changed = lambda arrays: np.flatnonzero(np.any([np.diff(a, prepend=~a[:1]) != 0 for a in arrays], axis=0))
-        entries, groups = changed(columns), changed(columns[:3])
+        new = np.ones(len(order), bool)  # whether a prefix or slice begins here
+        new[1:] = False
+        for column in columns[:3]:
+            new[1:] |= column[1:] != column[:-1]
+        groups = np.flatnonzero(new)
+        new[1:] |= columns[3][1:] != columns[3][:-1]
+        entries = np.flatnonzero(new)
         borders = pa.array(np.searchsorted(entries, np.append(groups, len(order))).astype(np.int32))
         counts = np.diff(np.append(entries, len(order))).astype(np.int32)
         return pa.RecordBatch.from_arrays([
-            *(pa.array(column[groups]) for column in columns[:3]), pa.ListArray.from_arrays(borders, pa.array(columns[3][entries])),
-            pa.ListArray.from_arrays(borders, pa.array(counts)),
-        ], ["first", "second", "slice", "next", "n"])
+            pa.array(seed[order[groups]]), *(pa.array(column[groups]) for column in columns[:3]),
+            pa.ListArray.from_arrays(borders, pa.array(columns[3][entries])), pa.ListArray.from_arrays(borders, pa.array(counts)),
+        ], ["seed", "first", "second", "slice", "next", "n"])
 
     pairs_given = frequent_pairs is not None
-    stripes = _in_blocks(docs, "first long, second long, slice long, next array<long>, n array<int>", collect, combine)
-    prefix = ["first", "second", "slice"]
+    stripes = _in_blocks(docs, "seed long, first long, second long, slice long, next array<long>, n array<int>", collect, combine)
+    prefix = ["seed", "first", "second", "slice"]
     entries = stripes.repartition(*prefix).select(*prefix, F.inline(F.arrays_zip("next", "n")))
     sums = entries.groupBy(*prefix, "next").agg(F.sum("n").alias("n"))
     follows = F.col("next") != _END
@@ -178,7 +184,7 @@ def _merged_stripes(docs: DataFrame, hot: np.ndarray, least: int, frequent_pairs
 
 
 def _spellings(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """``id``, ``lang`` and ``word`` of the words in a bit table, and of some others."""
+    """``id`` and ``word`` of the words in a bit table, and of some others."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(blocks: Iterator[tuple[pa.Array, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +197,9 @@ def _spellings(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
             known = np.union1d(known, ids) if len(known) < _BLOCK_WORDS else ids
             words = [tokens.words.text(tokens.words.starts[i], tokens.words.ends[i]) for i in example]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), tokens.names.take(pa.array(tokens.lang[example])), pa.array(words, pa.string())], ["id", "lang", "word"])
+                [pa.array(ids), pa.array(words, pa.string())], ["id", "word"])
 
-    return gather(docs, ["lang"], "id long, lang string, word string", run).groupBy("id").agg(
-        F.first("lang").alias("lang"), F.first("word").alias("word"))
+    return gather(docs, ["lang"], "id long, word string", run).groupBy("id").agg(F.first("word").alias("word"))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -203,6 +208,18 @@ def _score(a: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", a * a * F.lit(1_000_000).cast("decimal(7,0)"), left * right)
 
 
+def _strongest(phrases: DataFrame, limit: int) -> DataFrame:
+    """The phrases of each language down to the level of score that holds the last of the first ``limit``.
+
+    Phrases are counted by level, a sixteenth of a doubling of the score, so no task orders
+    all phrases of a language.
+    """
+    phrases = phrases.withColumn("level", F.floor(16 * F.log2(F.col("score") + 1)))
+    higher = Window.partitionBy("seed").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = phrases.groupBy("seed", "level").count().withColumn("before", F.coalesce(F.sum("count").over(higher), F.lit(0)))
+    return phrases.join(levels.filter(F.col("before") < limit).select("seed", "level"), ["seed", "level"]).drop("level")
+
+
 def find_collocations(docs: DataFrame, least: int = 10, limit: int = 2000, text: str = "text", lang: str = "lang") -> DataFrame:
     """The first ``limit`` phrases of every language, the strongest ties first.
 
@@ -223,42 +240,42 @@ def find_collocations(docs: DataFrame, least: int = 10, limit: int = 2000, text:
     hot = _hot_prefixes(docs, sizes.agg(F.sum("n")).first()[0] or 0)
 
     after_one = _merged_stripes(docs, hot, least)
-    words = after_one.groupBy("first").agg(F.sum("total").alias("f")).filter(F.col("f") >= least)
+    words = after_one.groupBy("seed", "first").agg(F.sum("total").alias("f")).filter(F.col("f") >= least)
     pairs = after_one.select("first", F.inline("longer")).select("first", F.col("next").alias("second"), F.col("n").alias("a"))
-    after_two = _merged_stripes(docs, hot, least, _bit_table(pairs.select(_bit_column(F.col("first"), F.col("second")).alias("bit"))))
+    frequent = _bit_table(pairs.select(_bit_column(F.col("first"), F.col("second")).alias("bit")))
+    after_two = _merged_stripes(docs, hot, least, frequent)
     triples = after_two.select("first", "second", F.inline("longer")).select(
         "first", "second", F.col("next").alias("third"), F.col("n").alias("a"))
 
-    count = lambda key, into: words.select(F.col("first").alias(key), F.col("f").alias(into))
+    count = lambda key, into, *more: words.select(F.col("first").alias(key), F.col("f").alias(into), *more)
     longest = after_two.select("first", "second", "longest").union(triples.select("second", "third", "a"))
     longest = longest.groupBy("first", "second").agg(F.max("longest").alias("longest"))
     two = (
         pairs.join(longest.filter(F.col("longest") >= least), ["first", "second"], "left")
         .filter(F.coalesce(100 * F.col("longest") < 50 * F.col("a"), F.lit(True)))
-        .join(count("first", "l"), "first").join(count("second", "r"), "second")
-        .select("first", "second", F.lit(None).cast("long").alias("third"), "a", "l", "r", _score(F.col("a"), F.col("l"), F.col("r")).alias("score"))
+        .join(count("first", "l", "seed"), "first").join(count("second", "r"), "second")
+        .select("seed", "first", "second", F.lit(None).cast("long").alias("third"), "a", "l", "r",
+                _score(F.col("a"), F.col("l"), F.col("r")).alias("score"))
     )
     part = lambda first, second, into: pairs.select(F.col("first").alias(first), F.col("second").alias(second), F.col("a").alias(into))
     three = (
-        triples.join(count("first", "l1"), "first").join(part("second", "third", "r1"), ["second", "third"])
+        triples.join(count("first", "l1", "seed"), "first").join(part("second", "third", "r1"), ["second", "third"])
         .join(part("first", "second", "l2"), ["first", "second"]).join(count("third", "r2"), "third")
-        .withColumn("s1", _score(F.col("a"), F.col("l1"), F.col("r1"))).withColumn("s2", _score(F.col("a"), F.col("l2"), F.col("r2")))
+        .withColumn("s1", _score(F.col("a"), F.col("l1"), F.col("r1")))
+        .withColumn("s2", _score(F.col("a"), F.col("l2"), F.col("r2")))
     )
     cut = lambda one, two: F.when(F.col("s1") <= F.col("s2"), F.col(one)).otherwise(F.col(two))
-    phrases = saved(two.unionByName(three.select(
-        "first", "second", "third", "a", cut("l1", "l2").alias("l"), cut("r1", "r2").alias("r"), cut("s1", "s2").alias("score"))))
+    phrases = two.unionByName(three.select(
+        "seed", "first", "second", "third", "a", cut("l1", "l2").alias("l"), cut("r1", "r2").alias("r"), cut("s1", "s2").alias("score")))
 
+    phrases = saved(_strongest(saved(phrases), limit))
     used = phrases.select(F.explode(F.array("first", "second", "third")).alias("id")).filter("id is not null")
     spelled = saved(_spellings(docs, _bit_table(used.select(_bit_column(F.col("id"), F.lit(0).cast("long")).alias("bit")))))
     word = lambda key: spelled.select(F.col("id").alias(key), F.col("word").alias(f"{key}_word"))
-    named = (
-        phrases.join(spelled.select(F.col("id").alias("first"), "lang", F.col("word").alias("first_word")), "first")
-        .join(word("second"), "second").join(word("third"), "third", "left")
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase")))
+    return (
+        phrases.join(word("first"), "first").join(word("second"), "second").join(word("third"), "third", "left")
         .withColumn("phrase", F.concat_ws(" ", "first_word", "second_word", "third_word"))
+        .withColumn("rank", rank.cast("long")).filter(F.col("rank") <= limit)
+        .join(sizes, "seed").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
     )
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    # The best of each part of a language first, so that no task orders all its phrases.
-    parts = Window.partitionBy("lang", F.col("first").bitwiseAND(255)).orderBy(*order)
-    best = named.withColumn("rank", F.row_number().over(parts)).filter(F.col("rank") <= limit)
-    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
-    return best.filter(F.col("rank") <= limit).join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
