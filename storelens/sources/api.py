@@ -7,12 +7,19 @@ with ``inline``; no join back to the parent is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.functions import PO_KEY_CHARS, clean_key
 from storelens.operators.relational import latest_per_key
 from storelens.policy import DEFAULT_POLICY, Policy
+from storelens.session import ship_package
+from storelens.sources.files import UNREADABLE, unreadable_values
 
 ORDER_COLUMNS = (
     "id", "reference", "status", "stage", "firstName", "lastName", "company",
@@ -149,13 +156,68 @@ def kit_component_lines(api_boms: DataFrame) -> DataFrame:
     )
 
 
-def read_api_pages(spark, path: str, schema, where=None) -> DataFrame:
+def _whole_records(text: str) -> tuple[str, str]:
+    """The complete records of a damaged JSON array, as an array, and the text after them."""
+    decoder = json.JSONDecoder()
+    start = end = text.find("[") + 1
+    while True:
+        at = end
+        while at < len(text) and text[at] in ", \t\r\n":
+            at += 1
+        try:
+            end = decoder.raw_decode(text, at)[1]
+        except ValueError:
+            return f"[{text[start:end]}]", text[at:]
+
+
+def _repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files, texts, whole = (column.to_pylist() for column in batch.columns)
+        parts = [(text, None) if good else _whole_records(text) for text, good in zip(texts, whole)]
+        records, cut_off = zip(*parts) if parts else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(files, pa.string()), pa.array(records, pa.string()), pa.array(cut_off, pa.string())],
+            ["file", "records", "cut_off"])
+
+
+def _saved_pages(spark: SparkSession, path: str) -> DataFrame:
+    """One row per saved page: ``file``, its whole ``records`` as a JSON array, and what a damaged page ends with."""
+    ship_package(spark)
+    texts = spark.read.text(path, wholetext=True)
+    return texts.select(
+        F.col("_metadata.file_path").alias("file"), "value", F.try_parse_json("value").isNotNull().alias("whole"),
+    ).mapInArrow(_repaired, "file string, records string, cut_off string")
+
+
+def read_api_pages(spark: SparkSession, path: str, schema: T.StructType, where: Column | None = None,
+                   keep_unreadable: bool = False) -> DataFrame:
     """Saved API responses (each file a JSON array of records) as one table.
 
     ``schema`` is declared, so nested line items keep their types and no
     inference pass reads the files twice.  ``where`` is the filter the API
     request would have applied; write it null-safe when saved records may
     lack the filtered field, since such records passed the API's filter.
+
+    A page that was cut off gives the records before the cut; :func:`cut_off_records`
+    tells what is missing.  A value of another type than declared becomes null, and
+    ``keep_unreadable`` adds a column ``unreadable`` with these fields and their text
+    (fields within lists are not compared).
     """
-    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    pages, typed = _saved_pages(spark, path), F.from_json("records", T.ArrayType(schema))
+    if keep_unreadable:
+        texts = F.from_json("records", T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+        df = pages.select(F.explode(F.arrays_zip(typed.alias("typed"), texts.alias("texts"))).alias("record")).select(
+            "record.typed.*",
+            unreadable_values(schema, lambda n: F.col("record.texts")[n], lambda n: F.col(f"record.typed.{n}")).alias(UNREADABLE))
+    else:
+        df = pages.select(F.inline(typed))
     return df.where(where) if where is not None else df
+
+
+def cut_off_records(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
+    """One row per page that was cut off within a record: ``record`` (its ``key``, if that was saved),
+    ``page_no`` (of the records before it, else from the file's name) and ``text``, what is left of it."""
+    page = F.coalesce(F.get_json_object("records", "$[0].page_no"), F.regexp_extract("file", r"page\D*(\d+)", 1))
+    found = F.regexp_extract("cut_off", rf'"{key}"\s*:\s*"?([^",}}]+)', 1)
+    return _saved_pages(spark, path).where(F.length("cut_off") > 0).select(
+        F.nullif(found, F.lit("")).alias("record"), page.try_cast("int").alias("page_no"), F.col("cut_off").alias("text"))

@@ -1,25 +1,46 @@
 """Reading exports and writing dated reports.
 
 Reports are written into ``<root>/<name>/report_date=<date>``: a rerun replaces
-that date only, an empty report leaves an empty file, and Spark's commit
-protocol moves new files into place when the job succeeds, so a failed write
-leaves no partial output for the date.
+that date only, and an empty report leaves an empty file.  New files are written
+aside and take the place of the old ones when all rows are computed, so a failed
+rerun leaves the earlier report as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.relational import sort_columns
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+#: What could not be read in a row, field by field.
+UNREADABLE = "unreadable"
+UNREADABLE_TYPE = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("value", T.StringType())]))
+
+
+def unreadable_values(schema: T.StructType, text: Callable[[str], Column], typed: Callable[[str], Column]) -> Column:
+    """The fields of a row whose text has no value of the declared type; null if there are none.
+
+    Blank text counts as missing, not as unreadable.
+    """
+    fields = [f for f in schema.fields if not isinstance(f.dataType, T.StringType | T.ArrayType | T.StructType)]
+    if not fields:
+        return F.lit(None).cast(UNREADABLE_TYPE)
+    found = F.array_compact(F.array(*(
+        F.when(typed(f.name).isNull() & (F.trim(text(f.name)) != ""), F.struct(F.lit(f.name).alias("field"), text(f.name).alias("value")))
+        for f in fields
+    )))
+    return F.when(F.size(found) > 0, found).cast(UNREADABLE_TYPE)
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                keep_unreadable: bool = False) -> DataFrame:
     """Reads an export and binds its columns by name to ``schema``.
 
     Text exports are read with a header, all columns as text, then each
@@ -28,6 +49,9 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     Descriptions may hold quoted newlines, so CSV is read multi-line.  An unquoted
     empty field is null and a quoted one is empty text; Spark keeps them apart only if
     its stand-in for null is not itself the empty text.
+
+    Text that has no value of its column's type, such as ``1,200`` for a number, becomes
+    null; ``keep_unreadable`` adds a column ``unreadable`` with these fields and their text.
     """
     if fmt == "csv":
         raw = (
@@ -35,10 +59,11 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
             .option("encoding", "UTF-8").option("nullValue", "\u0000").csv(path)
         )
         renamed = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
-        cols = [
-            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in renamed.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
+        text = lambda name: F.col(f"`{name}`") if name in renamed.columns else F.lit(None).cast("string")
+        cols = [text(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+        if keep_unreadable:
+            typed = lambda name: text(name).try_cast(schema[name].dataType)
+            cols.append(unreadable_values(schema, text, typed).alias(UNREADABLE))
         return renamed.select(*cols)
     raw = spark.read.format(fmt).load(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
@@ -74,11 +99,16 @@ def write_report(df: DataFrame, root: str, name: str, report_date: dt.date, orde
 def write_day(df: DataFrame, path: str, column: str, day: dt.date, fmt: str = "parquet") -> None:
     """Writes ``df`` as the whole partition ``column=day``, also if it has no rows.
 
-    Dynamic partition overwrite would leave the old rows of a partition that
-    the new data does not contain; writing into the partition's own folder
-    replaces them and leaves a readable, empty file.
+    Spark writes the rows aside and swaps the partition's folder when all are written,
+    so the old rows stay readable if ``df`` fails.  Such a write leaves the partition
+    alone if there are no rows; then an empty file replaces it.
     """
-    df.drop(column).write.mode("overwrite").format(fmt).option("header", True).save(f"{path}/{column}={day.isoformat()}")
+    written = Observation()
+    rows = df.drop(column).observe(written, F.count(F.lit(1)).alias("rows")).withColumn(column, F.lit(day))
+    write_partitioned(rows, path, [column], fmt, balance=False)
+    if not written.get["rows"]:
+        empty = df.sparkSession.createDataFrame([], df.drop(column).schema)
+        empty.write.mode("overwrite").format(fmt).option("header", True).save(f"{path}/{column}={day.isoformat()}")
 
 
 def read_report(spark: SparkSession, root: str, name: str, report_date: dt.date) -> DataFrame:
@@ -103,6 +133,6 @@ def snapshot_path(root: str, dataset: str, day: dt.date, extension: str = "csv")
 
 
 def read_snapshot(spark: SparkSession, root: str, dataset: str, day: dt.date, schema: T.StructType,
-                  fmt: str = "csv") -> DataFrame:
+                  fmt: str = "csv", keep_unreadable: bool = False) -> DataFrame:
     """Reads the export of ``dataset`` taken on ``day``, bound by column name."""
-    return read_export(spark, snapshot_path(root, dataset, day, fmt), schema, fmt)
+    return read_export(spark, snapshot_path(root, dataset, day, fmt), schema, fmt, keep_unreadable)

@@ -2,7 +2,8 @@
 
 Each ingest splits its input into valid rows and a quarantine with a reason,
 and writes both partitioned by date with dynamic partition overwrite: a rerun
-of the same export rewrites exactly the partitions it touches.
+of the same export rewrites exactly the partitions it touches.  A day whose lines
+are all quarantined in a corrected export keeps no old valid lines.
 """
 
 from __future__ import annotations
@@ -79,22 +80,23 @@ def ingest_purchase_lines(purchase_lines: DataFrame, out_root: str) -> DataFrame
     return _write_lines(valid, bad, out_root, "purchase_lines", "created_day")
 
 
-def _write_quarantine(bad: DataFrame, valid: DataFrame, path: str, day: str) -> None:
-    """Replaces the quarantine of every day in the export, also of days that are clean now."""
-    held = try_read(bad.sparkSession, path)
-    write_partitioned(bad, path, [day])
+def _replace_days(rows: DataFrame, rest: DataFrame, path: str, day: str) -> None:
+    """Replaces the table at ``path`` for every day of an export, also for days whose lines are all in ``rest``."""
+    held, emptied = try_read(rows.sparkSession, path), []
     if held is not None:
         # Days only, so few values whatever the number of lines.
-        clean = valid.select(day).distinct().join(held.select(day).distinct(), day, "left_semi")
-        for row in clean.join(bad.select(day).distinct(), day, "left_anti").collect():
-            write_day(bad.limit(0), path, day, row[day])
+        gone = rest.select(day).distinct().join(rows.select(day).distinct(), day, "left_anti")
+        emptied = [r[day] for r in gone.join(held.select(day).distinct(), day, "left_semi").collect()]
+    write_partitioned(rows, path, [day])
+    for value in emptied:
+        write_day(rows.limit(0), path, day, value)
 
 
 def _write_lines(valid: DataFrame, bad: DataFrame, out_root: str, name: str, day: str) -> DataFrame:
     spark = valid.sparkSession
     root = out_root.rstrip("/")
-    write_partitioned(valid, f"{root}/{name}", [day])
-    _write_quarantine(bad, valid, f"{root}/{name}_quarantine", day)
+    _replace_days(valid, bad, f"{root}/{name}", day)
+    _replace_days(bad, valid, f"{root}/{name}_quarantine", day)
     # The rows returned are the rows of the partitions this export touched.
     days = valid.select(day).distinct()
     return spark.read.parquet(f"{root}/{name}").join(days, day, "left_semi").select(*valid.columns)
@@ -107,7 +109,7 @@ def ingest_order_list(order_list: DataFrame, out_root: str) -> DataFrame:
     root = out_root.rstrip("/")
     valid = df.where(~_blank("ref"))
     bad = df.where(_blank("ref")).withColumn("reason", F.lit("blank ref"))
-    write_partitioned(valid, f"{root}/order_list", ["created_day"])
-    _write_quarantine(bad, valid, f"{root}/order_list_quarantine", "created_day")
+    _replace_days(valid, bad, f"{root}/order_list", "created_day")
+    _replace_days(bad, valid, f"{root}/order_list_quarantine", "created_day")
     days = valid.select("created_day").distinct()
     return spark.read.parquet(f"{root}/order_list").join(days, "created_day", "left_semi").select(*ORDER_LIST_COLUMNS)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import frame
@@ -170,6 +171,34 @@ def test_empty_reports_replace_old_rows(spark, scratch_dir):
     assert files.read_report(spark, scratch_dir, "later_empty", day).count() == 0
 
 
+def test_failed_rerun_leaves_the_earlier_report(spark, scratch_dir):
+    rows = spark.createDataFrame([("b", 1), ("a", 2), (None, 3)], "code string, n int")
+    files.write_report(rows, scratch_dir, "report", AS_OF.date(), ("code",))
+    failing = rows.withColumn("n", F.when(F.col("n") == 3, F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="made-up failure"):
+        files.write_report(failing, scratch_dir, "report", AS_OF.date(), ("code",))
+    assert [r.code for r in files.read_report(spark, scratch_dir, "report", AS_OF.date()).collect()] == ["a", "b", None]
+
+
+def test_days_without_valid_lines_keep_no_old_ones(spark, scratch_dir):
+    def lines(codes):
+        return frame(spark, "purchase_lines", [
+            {"order_ref": "PO-1", "created_date": dt.datetime(2026, 6, day, 9), "item_code": code, "item_qty": 1.0,
+             "fully_received": dt.datetime(2026, 6, 20) if day == 1 else None} for day, code in codes])
+
+    def held(name, column):
+        table = spark.read.parquet(os.path.join(scratch_dir, name))
+        return sorted((r[column].day, r.item_code) for r in table.collect())
+
+    got = ingest.ingest_purchase_lines(lines([(1, "A"), (1, "A"), (2, "B"), (3, " ")]), scratch_dir).collect()
+    assert sorted((r.item_code, r.received, r.created_day.day) for r in got) == [("A", True, 1), ("A", True, 1), ("B", False, 2)]
+    assert held("purchase_lines_quarantine", "created_day") == [(3, " ")]
+    # The corrected export has only blank codes on day 2 and a good line on day 3; day 1 is not in it.
+    ingest.ingest_purchase_lines(lines([(2, ""), (3, "C")]), scratch_dir)
+    assert held("purchase_lines", "created_day") == [(1, "A"), (1, "A"), (3, "C")]
+    assert held("purchase_lines_quarantine", "created_day") == [(2, "")]
+
+
 def test_corrected_lines_clear_their_quarantine(spark, data_dir, scratch_dir):
     import os
 
