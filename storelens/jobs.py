@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators.graph import explode_kits
 from storelens.operators.relational import sort_columns
 from storelens.plans import (
-    ageing, allocation, backorders, baskets, catalog, competitors, demand, earnings, forecast, kits, orders, pricing,
+    ageing, allocation, backorders, baskets, catalog, competitors, demand, earnings, forecast, kits, orders, price_history, pricing,
     replenishment, suppliers, transfers,
 )
 from storelens.plans import runs
@@ -358,6 +358,12 @@ def market_position_report(spark: SparkSession, root: str, as_of: dt.datetime =
     return runs.run_market_position_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
+def rival_price_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """``out_root`` holds the prices stored by earlier days, which this day's pages extend."""
+    t = _t(spark, root)
+    return price_history.rival_price_history([t.web_pages, t.second_rival_pages], _out(spark, out_root))
+
+
 def watch_list_price_check(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
     return runs.run_watch_list_price_check(_t(spark, root), _out(spark, out_root), as_of)
 

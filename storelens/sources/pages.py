@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import parse_money
+from storelens.operators.bits import bit_of, bit_table, is_set
 from storelens.operators.relational import latest_per_key
-from storelens.session import ship_package
+from storelens.session import checkpoint_root, ship_package
 from storelens.sources import html_tree
 
 LISTING_SCHEMA = T.StructType([
@@ -95,16 +96,25 @@ def _parse_latest(web_pages: DataFrame, kinds: tuple[str, ...], parse, schema: T
     """What ``parse`` reads from the latest saved page of each url, over all ``kinds``.
 
     Pages are parsed where they are read, and only if they are of kind ``only`` and
-    among ``urls``, where given. The latest page of a url is picked on narrow
-    columns, and the parsed rows of other pages are dropped, so no HTML is shuffled.
+    among ``urls``, where given. The latest page of a url is picked on narrow columns
+    first, and a bit table of fixed size keeps the parser off older ones, so each url
+    costs one parse and no HTML is shuffled.
     """
     ship_package(web_pages.sparkSession)
+    checkpoint_root(web_pages.sparkSession)
     pages = web_pages.where(F.col("kind").isin(*kinds))
     newest = latest_per_key(pages.select("url", "fetched_at", "page_id"), "url", ["fetched_at", "page_id"]).select("page_id")
     wanted = pages.where(F.col("kind") == only) if only else pages
     if urls is not None:
         wanted = wanted.join(urls.select("url").distinct(), "url", "left_semi")
-    parsed = wanted.select("page_id", "url", "kind", "html").mapInPandas(parse, schema)
+    newest = newest.checkpoint()
+    table = web_pages.sparkSession.sparkContext.broadcast(bit_table(newest, "page_id"))
+
+    def parse_newest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from parse(pdf[is_set(table.value, pdf["_bit"].to_numpy())] for pdf in batches)
+
+    bit = F.coalesce(bit_of(F.col("page_id")), F.lit(0)).alias("_bit")
+    parsed = wanted.select("page_id", "url", "kind", "html", bit).mapInPandas(parse_newest, schema)
     return parsed.join(newest, "page_id", "left_semi")
 
 
@@ -178,6 +188,15 @@ def product_page_blocks(web_pages: DataFrame, urls: DataFrame | None = None) ->
     return blocks.select("url", "block_no", "name", parse_money("price_text").alias("price"))
 
 
+def saved_prices(pages: DataFrame) -> DataFrame:
+    """The price of every saved version of every product page: that of its first block.  Versions without one are left out."""
+    ship_package(pages.sparkSession)
+    products = pages.where(F.col("kind") == "product")
+    blocks = products.select("page_id", "url", "html").mapInPandas(_page_blocks, BLOCKS_SCHEMA).where(F.col("block_no") == 1)
+    prices = blocks.select("page_id", parse_money("price_text").alias("price")).where(F.col("price").isNotNull())
+    return products.select("site", "url", "fetched_at", "page_id").join(prices, "page_id")
+
+
 def _sheet_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []

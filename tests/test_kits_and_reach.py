@@ -54,6 +54,17 @@ def test_explosion_matches_brute_force(spark):
     assert got == brute_force(EDGES)
 
 
+def test_kits_shared_on_every_level_do_not_multiply(spark):
+    levels = 9  # with three kits each, so 3 ** 9 routes lead to the part
+    edges = [(f"K{n}-{a}", f"K{n + 1}-{b}", 1.0) for n in range(levels) for a in range(3) for b in range(3)]
+    edges += [(f"K{levels}-{a}", "part", 2.0) for a in range(3)] + [("K0-0", "K0-1", 1.0), ("K0-1", "K0-0", 1.0)]
+    df = spark.createDataFrame(edges, "kit_code string, component_code string, qty double")
+    got = {(r.kit_code, r.leaf_code): (r.qty, r.depth, r.cycle) for r in explode_kits(df).collect()}
+    assert got["K0-2", "part"] == (2.0 * 3 ** levels, levels + 1, False)
+    assert got["K0-0", "part"] == (4.0 * 3 ** levels, levels + 2, False) and got["K0-0", "K0-0"] == (1.0, 2, True)
+    assert len(got) == 3 * (levels + 1) + 2
+
+
 def test_explosion_is_independent_of_edge_order(spark):
     forward = spark.createDataFrame(EDGES, "kit_code string, component_code string, qty double")
     backward = spark.createDataFrame(list(reversed(EDGES)), "kit_code string, component_code string, qty double")

@@ -9,7 +9,7 @@ import os
 import re
 
 from builders import frame
-from storelens.plans import competitors
+from storelens.plans import competitors, price_history
 from storelens.sources import pages
 
 T0 = dt.datetime(2026, 6, 30, 8, 0)
@@ -147,3 +147,39 @@ def test_product_fields_match_regex_reading_of_whole_table(spark, data_dir):
         assert (got[p.url].price_text is None) == (price is None)
         if price:
             assert got[p.url].price_text == html.unescape(price.group(1)).strip()
+
+
+def test_old_versions_of_a_page_are_not_parsed(spark, scratch_dir):
+    versions = frame(spark, "web_pages", [
+        _page(10 * u + v + (1 << 40) * (u % 2), "product", "rival", 0, f"u{u}", PRODUCT, T0 + dt.timedelta(days=v)) for u in range(20) for v in range(10)])
+
+    def noted(batches):
+        for pdf in batches:
+            for page_id in pdf["page_id"]:
+                open(os.path.join(scratch_dir, str(page_id)), "a").close()
+            yield pdf[["page_id", "url"]]
+
+    found = pages._parse_latest(versions, ("product",), noted, "page_id long, url string").collect()
+    newest = {10 * u + 9 + (1 << 40) * (u % 2) for u in range(20)}
+    assert {r.page_id for r in found} == newest == {int(name) for name in os.listdir(scratch_dir)}
+
+
+def test_price_history_counts_periods_and_grows(spark, scratch_dir):
+    def day(number, rows):
+        return frame(spark, "web_pages", [
+            _page(100 * number + i, "product", site, 0, url, f"<div class='main-body'><span class='price-with-cents'>{text}</span></div>",
+                  T0 + dt.timedelta(days=number)) for i, (site, url, text) in enumerate(rows)])
+
+    def held(df):
+        return sorted((r.site, r.url, r.period_no, r.price, r.first_seen.day, r.last_seen.day, r.versions, r.previous_price,
+                       None if r.change is None else round(r.change, 6)) for r in df.collect())
+
+    rival = day(1, [("a", "x", "$100"), ("a", "x", "$100"), ("a", "y", "$0")]).union(day(2, [("a", "x", "Call"), ("a", "y", "$5")]))
+    other = day(1, [("b", "x", "$7")])
+    first = [("a", "x", 1, 100.0, 1, 1, 2, None, None), ("a", "y", 1, 0.0, 1, 1, 1, None, None), ("a", "y", 2, 5.0, 2, 2, 1, 0.0, None),
+             ("b", "x", 1, 7.0, 1, 1, 1, None, None)]
+    for _ in range(2):
+        assert held(price_history.rival_price_history([rival, other], scratch_dir)) == first
+    later = price_history.rival_price_history([day(3, [("a", "x", "$100"), ("b", "x", "$7")]).union(day(4, [("a", "x", "$80")]))], scratch_dir)
+    assert held(later) == sorted([
+        ("a", "x", 1, 100.0, 1, 3, 3, None, None), ("a", "x", 2, 80.0, 4, 4, 1, 100.0, -0.2), *first[1:3], ("b", "x", 1, 7.0, 1, 3, 2, None, None)])
