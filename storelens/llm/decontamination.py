@@ -10,7 +10,9 @@ items count as leaks if both their question and their answer overlap the text.
 
 Items longer than ``ITEM_WORDS`` words are indexed in parts, so that each part fits
 into one passage. Items are taken in blocks of bounded size, one pass over the
-documents for each, so the index that executors hold is bounded too.
+documents for each, so the index that executors hold is bounded too. How many parts
+there are, how long they are and how many hold a word pair is counted once over all
+items, so an item's scores do not depend on its block.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import gather, keep_where
+from storelens.llm.batches import gather, keep_where, saved
 from storelens.llm.words import Words, shingles, words_of
 
 ITEM_WORDS = 64
@@ -97,29 +99,68 @@ class _Cursor:
         return (float(self.block_maxima[block]), int(self.block_ends[block])) if block < len(self.block_ends) else (0.0, _END)
 
 
+def _item_parts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The number of the item, the distinct word pairs and their counts of every part of the items."""
+    pairs, first = _pairs(words_of(texts, lower=True, marks=False))
+    for item in range(len(texts)):
+        own = pairs[first[item] : first[item + 1]]
+        for start in range(0, len(own), ITEM_WORDS - 1):
+            # The last part is as long as the others where the item allows it.
+            begin = max(0, min(start, len(own) - (ITEM_WORDS - 1)))
+            yield item, *np.unique(own[begin : begin + ITEM_WORDS - 1], return_counts=True)
+
+
+@dataclass
+class ItemStatistics:
+    """What BM25 needs to know about all items: the number of parts, their mean length, and in how many each word pair is."""
+
+    parts: int
+    mean_size: float
+    found: DataFrame  # ``term`` and ``n``
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> ItemStatistics:
+        def count(blocks: Iterator[tuple[pa.Array, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+            for texts, _ in blocks:
+                parts = list(_item_parts(texts))
+                if parts:
+                    terms, n = np.unique(np.concatenate([terms for _, terms, _ in parts]), return_counts=True)
+                    size = sum(int(counts.sum()) for _, _, counts in parts)
+                    # One more row, without a term, for the parts themselves.
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([None, *terms.view(np.int64).tolist()], pa.int64()), pa.array([len(parts), *n.tolist()]),
+                         pa.array([size] + [0] * len(n))], ["term", "n", "size"])
+
+        sums = saved(gather(rows, [], "term long, n long, size long", count).groupBy("term").agg(F.sum("n").alias("n"), F.sum("size").alias("size")))
+        whole = sums.where("term IS NULL").first()
+        return cls(whole["n"] if whole else 0, whole["size"] / whole["n"] if whole else 0.0, sums.where("term IS NOT NULL"))
+
+    def holding(self, terms: np.ndarray) -> np.ndarray:
+        """In how many parts of all items each of the distinct, ascending ``terms`` is."""
+        own = self.found.sparkSession.createDataFrame(pa.table({"term": terms.view(np.int64)}))
+        counts = own.join(self.found, "term").select("term", "n").toArrow()  # the terms of one block
+        order = np.argsort(counts["term"].to_numpy().view(np.uint64))
+        return counts["n"].to_numpy()[order]
+
+
 class ItemIndex:
     """BM25 postings of test items; a full copy of an item scores 1."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], statistics: ItemStatistics | None = None):
         self.ids = [item for item, _ in items]
         self.passages = [tuple(map(_Passage.of, split_item(text))) for _, text in items]
-        words = words_of(pa.array([text for _, text in items], pa.string()), lower=True, marks=False)
-        pairs, first = _pairs(words)
-        parts, self.part_item = [], []
-        for item in range(len(items)):
-            own = pairs[first[item] : first[item + 1]]
-            for start in range(0, len(own), ITEM_WORDS - 1):
-                # The last part is as long as the others where the item allows it.
-                begin = max(0, min(start, len(own) - (ITEM_WORDS - 1)))
-                parts.append(np.unique(own[begin : begin + ITEM_WORDS - 1], return_counts=True))
-                self.part_item.append(item)
-        sizes = np.array([counts.sum() for _, counts in parts], np.float64)
-        owner = np.repeat(np.arange(len(parts)), [len(terms) for terms, _ in parts])
-        terms = np.concatenate([terms for terms, _ in parts]) if parts else np.zeros(0, np.uint64)
-        counts = np.concatenate([counts for _, counts in parts]) if parts else np.zeros(0)
+        parts = list(_item_parts(pa.array([text for _, text in items], pa.string())))
+        self.part_item = [item for item, _, _ in parts]
+        sizes = np.array([counts.sum() for _, _, counts in parts], np.float64)
+        owner = np.repeat(np.arange(len(parts)), [len(terms) for _, terms, _ in parts])
+        terms = np.concatenate([terms for _, terms, _ in parts]) if parts else np.zeros(0, np.uint64)
+        counts = np.concatenate([counts for _, _, counts in parts]) if parts else np.zeros(0)
         self.terms, place, found = np.unique(terms, return_inverse=True, return_counts=True)
-        idf = np.log(1 + (len(parts) - found + 0.5) / (found + 0.5))
-        long = _K1 * (1 - _B + _B * sizes / sizes.mean()) if parts else sizes
+        n_parts, mean_size = len(parts), sizes.mean() if parts else 0.0
+        if statistics is not None and parts:
+            n_parts, mean_size, found = statistics.parts, statistics.mean_size, statistics.holding(self.terms)
+        idf = np.log(1 + (n_parts - found + 0.5) / (found + 0.5))
+        long = _K1 * (1 - _B + _B * sizes / mean_size) if parts else sizes
         weights = idf[place] * counts * (_K1 + 1) / (counts + long[owner])
         weights /= np.bincount(owner, weights=weights, minlength=len(parts))[owner]
         order = np.lexsort((owner, place))
@@ -225,11 +266,12 @@ def _item_blocks(items: DataFrame, item_key: str, item_text: str, block_bytes: i
     n = -(-2 * total // block_bytes) or 1  # twice as many as needed, as hashing fills them unevenly
     if total <= block_bytes:
         n = 1
+    statistics = ItemStatistics.of(rows) if n > 1 else None
     for block in range(n):
         own = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == block).orderBy("item", "text")
         found = [(row["item"], row["text"]) for row in own.collect()]
         if found:
-            yield ItemIndex(found)
+            yield ItemIndex(found, statistics)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6, key: str = "doc_id",

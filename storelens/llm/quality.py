@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.batches import keep_where, measure
@@ -26,10 +26,11 @@ _REPEAT = np.uint64(0x5BD1E995)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id",
-                    text: str = "text") -> tuple[pa.Array, np.ndarray]:
-    """Texts and 0/1 labels of at most ``rows`` labelled documents, evenly drawn by key.
+                    text: str = "text", text_bytes: int = 128 << 20) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Keys, texts and 0/1 labels of at most ``rows`` labelled documents, evenly drawn by key.
 
-    The keys are chosen first, so only the chosen documents' texts are moved.
+    The keys are chosen first, so only the chosen documents' texts are moved. Of rows with
+    the same key one counts. Documents beyond ``text_bytes`` bytes of text are left out.
     """
     chosen = (
         labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
@@ -38,9 +39,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, k
     )
     sample = docs.select(F.col(key).alias("_id"), F.col(text).cast("string").alias("_text"))
     # The chosen keys are few by construction: at most ``rows`` pairs of numbers.
-    sample = sample.join(F.broadcast(chosen), F.col("_id") == F.col("_key")).select("_id", "_text", "_label")
-    table = sample.toArrow().sort_by("_id")
-    return table["_text"].combine_chunks(), table["_label"].to_numpy()
+    sample = sample.join(F.broadcast(chosen), F.col("_id") == F.col("_key"))
+    sample = sample.groupBy("_id", "_label").agg(F.max("_text").alias("_text"))
+    # At most ``rows`` rows, so one task can add up their sizes.
+    drawn = Window.orderBy(F.xxhash64("_id"), "_id").rowsBetween(Window.unboundedPreceding, 0)
+    sample = sample.withColumn("_bytes", F.sum(F.coalesce(F.octet_length("_text"), F.lit(0))).over(drawn))
+    table = sample.where(F.col("_bytes") <= text_bytes).select("_id", "_text", "_label").toArrow().sort_by("_id")
+    return table["_id"].to_numpy(), table["_text"].combine_chunks(), table["_label"].to_numpy()
 
 
 def ngram_buckets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +121,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, use: Column | None = None,
     Without any labelled document the model scores every text 0.5.
     """
     allowed = labels if use is None else labels.where(use)
-    texts, marks = labelled_sample(docs, allowed, label, sample_rows, key, text)
+    _, texts, marks = labelled_sample(docs, allowed, label, sample_rows, key, text)
     return QualityModel().fit(texts, marks)
 
 

@@ -6,7 +6,9 @@ nearest examples by cosine are found exactly with an inverted index whose
 examples lie in blocks: the largest weight of each term in each block bounds the
 cosine of every example there, and blocks that cannot hold one of the nearest
 examples are not opened. The neighbours vote, nearer ones more, and the votes
-are drawn towards the share of toxic examples when there are few.
+are drawn towards the share of toxic examples when there are few. All examples that
+are as near as the last neighbour share the last places, so the order of the examples
+does not matter.
 """
 
 from __future__ import annotations
@@ -17,12 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from storelens.llm.batches import keep_where, measure
 from storelens.llm.quality import labelled_sample
 from storelens.llm.words import Words, mix, text_blocks, words_of
 
 _BLOCK = 64  # examples
+_SAME = 1e-9  # cosines that differ by less are equal, up to rounding
+_NAMED = 5  # documents that the evidence of a text names
 _STEMS = (4, 6, 8)  # letters of the beginnings of longer words
 
 
@@ -72,14 +77,20 @@ class ExampleIndex:
     toxic: np.ndarray  # label of each example
     silent: float  # share of toxic examples among those without any of the terms
     base: float  # share of toxic examples
+    keys: np.ndarray  # the document of each example
 
     @classmethod
-    def build(cls, texts: pa.Array, labels: np.ndarray) -> ExampleIndex:
+    def build(cls, texts: pa.Array, labels: np.ndarray, keys: np.ndarray | None = None) -> ExampleIndex:
         """The terms are all those that toxic examples hold more often than chance explains."""
-        # Copies of one text would make each of its words look telling.
-        first_of = np.sort(np.unique(np.array([hash(body) for body in texts.to_pylist()]), return_index=True)[1])
-        texts, labels = texts.take(pa.array(first_of)), np.asarray(labels)[first_of]
-        n, toxic = len(texts), np.asarray(labels, bool)
+        keys = np.arange(len(texts)) if keys is None else keys
+        # Copies of one text would make each of its words look telling. They count once, as toxic if one of them is.
+        first_of: dict[str | None, int] = {}
+        copy_of = np.array([first_of.setdefault(body, i) for i, body in enumerate(texts.to_pylist())], np.int64)
+        any_toxic = np.zeros(len(texts), bool)
+        np.logical_or.at(any_toxic, copy_of, np.asarray(labels, bool))
+        kept = np.fromiter(first_of.values(), np.int64, len(first_of))
+        texts, toxic, keys = texts.take(pa.array(kept)), any_toxic[kept], keys[kept]
+        n = len(texts)
         # First all terms are counted, block by block; then only the chosen ones are kept for each text.
         seen = []
         for first, end in text_blocks(texts):
@@ -132,25 +143,29 @@ class ExampleIndex:
         np.maximum.at(maxima, cell, weights)
         blocks = np.column_stack([borders[:-1].reshape(-1, n_blocks), borders[n_blocks::n_blocks]])
         return cls(chosen, idf, owner, weights, blocks, maxima.reshape(-1, n_blocks), rows, toxic[rows],
-                   silent, float(n_toxic / n) if n else 0.0)
+                   silent, float(n_toxic / n) if n else 0.0, keys[rows])
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k nearest examples by cosine, nearest first; fewer if fewer share a term."""
+        """The k nearest examples by cosine, nearest first, and all others that are as near as the last of them."""
         bounds = weight @ self.maxima[term]
         best, scores = np.zeros(0, np.int64), np.zeros(0)
+        least = 0.0
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= (scores[-1] if len(scores) == k else 0.0) + 1e-12:
+            if bounds[block] < least - _SAME or bounds[block] <= 0:
                 break
             cosines = np.zeros(_BLOCK)
             for t, w in zip(term, weight):
                 own = slice(self.blocks[t, block], self.blocks[t, block + 1])
                 cosines[self.examples[own] - block * _BLOCK] += w * self.weights[own]
-            found = np.flatnonzero(cosines)
+            found = np.flatnonzero(cosines > max(least - _SAME, 0))
             best = np.concatenate([best, found + block * _BLOCK])
             scores = np.concatenate([scores, cosines[found]])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
+            if len(scores) > k:
+                least = np.partition(scores, -k)[-k]
+                near = scores >= least - _SAME
+                best, scores = best[near], scores[near]
+        order = np.lexsort((self.keys[best], -np.round(scores, 9)))
+        return best[order], scores[order]
 
     def score(self, texts: pa.Array, k: int = 15) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Each text's chance of being toxic, and its nearest examples with their cosines."""
@@ -168,8 +183,12 @@ class ExampleIndex:
         for a, b in zip(borders[:-1], borders[1:]):
             own = weights[a:b] / np.sqrt((weights[a:b] ** 2).sum())
             examples, cosines = self.nearest(terms[a:b], own, k)
-            votes = (cosines * self.toxic[examples]).sum()
-            scores[owner[a]] = (votes + self.base) / (cosines.sum() + 1)
+            shares = cosines.copy()
+            if len(cosines) > k:
+                last = cosines <= cosines[k - 1] + _SAME
+                shares[last] *= (k - (~last).sum()) / last.sum()
+            votes = (shares * self.toxic[examples]).sum()
+            scores[owner[a]] = (votes + self.base) / (shares.sum() + 1)
             evidence[owner[a]] = (examples, cosines)
         return scores, evidence
 
@@ -181,19 +200,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None
     Without any labelled document every text scores 0.
     """
     allowed = labels if use is None else labels.where(use)
-    texts, marks = labelled_sample(docs, allowed, label, sample_rows, key, text)
-    return ExampleIndex.build(texts, marks)
+    keys, texts, marks = labelled_sample(docs, allowed, label, sample_rows, key, text)
+    return ExampleIndex.build(texts, marks, keys)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5, neighbours: int = 15,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``score``, ``predicted`` (1 from ``threshold``) and the evidence of every document.
 
-    The evidence is the number of nearest examples, how many of them are toxic and
-    the cosine of the nearest. Texts without any telling term, null and empty ones
+    The evidence is the number of nearest examples, how many of them are toxic, the
+    cosine of the nearest and the keys of the first few. More examples than ``neighbours``
+    are counted where several are as near as the last; these share its vote. Texts without any telling term, null and empty ones
     too, have no neighbours; they score the share of toxic examples among such texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)  # at most sample_rows examples
+    key_type = to_arrow_type(docs.schema[key].dataType)
 
     def score(texts: pa.Array, _rows: pa.RecordBatch) -> list[np.ndarray]:
         scores, evidence = shared.value.score(texts, neighbours)
@@ -203,9 +224,11 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5,
             np.array([len(examples) for examples, _ in evidence], np.int32),
             np.array([toxic[examples].sum() for examples, _ in evidence], np.int32),
             np.array([cosines[0] if len(cosines) else 0.0 for _, cosines in evidence]),
+            pa.array([shared.value.keys[examples[:_NAMED]].tolist() for examples, _ in evidence], pa.list_(key_type)),
         ]
 
-    schema = "score double, predicted int, neighbours int, toxic_neighbours int, nearest_cosine double"
+    schema = "score double, predicted int, neighbours int, toxic_neighbours int, nearest_cosine double, "
+    schema += f"nearest array<{docs.schema[key].dataType.simpleString()}>"
     return measure(docs, [key], schema, score, text)
 
 

@@ -86,6 +86,8 @@ def test_leaks_are_found_and_clean_documents_left(spark, docs, empty):
     found = decontamination.find_leaks(both, items)
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(900, 1), (902, 2)}
     small_blocks = decontamination.find_leaks(both, items, block_bytes=200)
+    measures = lambda df: {(r["doc_id"], r["item_id"]): round(r["score"], 9) for r in df.collect()}
+    assert measures(small_blocks) == measures(found)
     assert {(r["doc_id"], r["item_id"]) for r in small_blocks.collect()} == {(900, 1), (902, 2)}
     assert decontamination.drop_leaked(both, items).count() == both.count() - 2
     assert decontamination.find_leaks(empty, items).count() == 0
@@ -373,5 +375,50 @@ def test_nearest_examples_equal_scoring_all(labelled):
         for t, w in zip(term, weight):
             own = slice(index.blocks[t, 0], index.blocks[t, -1])
             every[index.examples[own]] += w * index.weights[own]
-        _, cosines = index.nearest(term, weight, 5)
-        assert cosines == pytest.approx(np.sort(every[every > 0])[::-1][:5])
+        examples, cosines = index.nearest(term, weight, 5)
+        sure = np.sort(every[every > 0])[::-1]
+        near = sure[sure >= sure[:5][-1] - 1e-9]  # with all examples that are as near as the fifth
+        assert cosines == pytest.approx(near) and every[examples] == pytest.approx(near)
+
+
+def test_order_of_tied_examples_does_not_matter():
+    import numpy as np
+    import pyarrow as pa
+
+    rng = random.Random(4)
+    # Made-up texts: many examples are equally near, toxic and other ones.
+    examples = [(f"{_sentence(rng, 12)} rude", 1) for _ in range(60)] + [(f"{_sentence(rng, 12)} rude", 0) for _ in range(40)]
+    examples += [(f"{_sentence(rng, 12)} rude vile", 1) for _ in range(30)] + [(_sentence(rng, 12), 0) for _ in range(900)]
+    examples += [("the same text rude", 1), ("the same text rude", 0)]
+    asked = pa.array(["so rude", "vile", "rude vile vile", "calm words", None])
+    found = []
+    for turn in range(4):
+        texts, labels = zip(*examples)
+        index = toxicity.ExampleIndex.build(pa.array(texts), np.array(labels))
+        scores, evidence = index.score(asked)
+        found.append(scores)
+        # A plain version: all cosines, the last places shared by all that tie there.
+        vectors = np.zeros((len(index.rows), len(index.terms)))
+        for t in range(len(index.terms)):
+            own = slice(index.blocks[t, 0], index.blocks[t, -1])
+            vectors[index.examples[own], t] = index.weights[own]
+        words = toxicity.words_of(pa.array(["rude", "vile"])).hashes()
+        one = np.zeros(len(index.terms))
+        one[np.isin(index.terms, words[:1])] = 1.0
+        cosines = vectors @ one
+        last = np.sort(cosines)[-15]
+        tied = np.abs(cosines - last) < 1e-9
+        above = cosines > last + 1e-9
+        weight = np.where(above, 1.0, np.where(tied, (15 - above.sum()) / tied.sum(), 0.0)) * cosines
+        assert scores[0] == pytest.approx((weight[index.toxic].sum() + index.base) / (weight.sum() + 1))
+        assert len(evidence[0][0]) == (above | tied).sum() and 0.4 < scores[0] < 0.75
+        rng.shuffle(examples)
+    assert all(scores == pytest.approx(found[0]) for scores in found)
+
+
+def test_learning_sample_is_bounded_in_rows_and_bytes(spark):
+    docs = spark.createDataFrame([(i % 40, "word " * 20) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
+    keys, texts, marks = quality.labelled_sample(docs, labels, "quality", 30)
+    assert len(set(keys)) == len(keys) == len(texts) <= 30 and (marks == keys % 2).all()
+    assert 0 < len(quality.labelled_sample(docs, labels, "quality", 30, text_bytes=1_000)[0]) <= 10
