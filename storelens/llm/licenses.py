@@ -15,6 +15,12 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Creative Commons licences and their full names.
+COMMONS = {
+    "by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial", "by-nd": "attribution noderivatives",
+    "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives",
+}
+
 #: Identifiers of known licence sentences and their plain forms: lower case, only
 #: letters, digits and the dots inside numbers, single spaces.
 SENTENCES: dict[str, tuple[str, ...]] = {
@@ -26,8 +32,11 @@ SENTENCES: dict[str, tuple[str, ...]] = {
         "unless required by applicable law or agreed to in writing software distributed under the license is "
         "distributed on an as is basis without warranties or conditions of any kind either express or implied",),
     "apache2-terms": ("see the license for the specific language governing permissions and limitations under the license",),
+    "apache2-title": ("apache license version 2.0 january 2004",),
     "mit-notice": ("released under the mit license", "licensed under the mit license", "mit license",
-                   "this project is licensed under the mit license", "distributed under the mit license"),
+                   "this project is licensed under the mit license", "distributed under the mit license",
+                   *(f"this project is licensed under the mit license see the license {file}{details}"
+                     for file in ("file", "md file", "txt file") for details in ("", " for details"))),
     "mit-grant": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
         "documentation files the software to deal in the software without restriction including without limitation "
@@ -41,6 +50,11 @@ SENTENCES: dict[str, tuple[str, ...]] = {
                     "licensed under the gnu general public license version 3", "licensed under the gnu gpl v3"),
     "gpl2-notice": ("this work is licensed under the gnu general public license version 2",
                     "licensed under the gnu general public license version 2", "licensed under the gnu gpl v2"),
+    "gpl3-title": ("gnu general public license version 3 29 june 2007",),
+    "gpl2-title": ("gnu general public license version 2 june 1991",),
+    "agpl3-title": ("gnu affero general public license version 3 19 november 2007",),
+    "lgpl3-title": ("gnu lesser general public license version 3 29 june 2007",),
+    "lgpl21-title": ("gnu lesser general public license version 2.1 february 1999",),
     "gpl3-grant": ("this program is free software you can redistribute it and or modify it under the terms of the gnu "
                    "general public license as published by the free software foundation either version 3 of the "
                    "license or at your option any later version",),
@@ -48,8 +62,16 @@ SENTENCES: dict[str, tuple[str, ...]] = {
                    "general public license as published by the free software foundation either version 2 of the "
                    "license or at your option any later version",),
     "gpl-warranty": ("this program is distributed in the hope that it will be useful but without any warranty without "
-                     "even the implied warranty of merchantability or fitness for a particular purpose",),
+                     "even the implied warranty of merchantability or fitness for a particular purpose",
+                     "this library is distributed in the hope that it will be useful but without any warranty without "
+                     "even the implied warranty of merchantability or fitness for a particular purpose"),
     "gpl-terms": ("see the gnu general public license for more details",),
+    "lgpl-terms": ("see the gnu lesser general public license for more details",),
+    "agpl-terms": ("see the gnu affero general public license for more details",),
+    "isc-grant": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+                  "granted provided that the above copyright notice and this permission notice appear in all copies",),
+    "isc-warranty": ("the software is provided as is and the author disclaims all warranties with regard to this software "
+                     "including all implied warranties of merchantability and fitness",),
     "bsd-grant": ("redistribution and use in source and binary forms with or without modification are permitted "
                   "provided that the following conditions are met",),
     "bsd-source": ("redistributions of source code must retain the above copyright notice this list of conditions and "
@@ -66,15 +88,30 @@ SENTENCES: dict[str, tuple[str, ...]] = {
     "reserved": ("all rights reserved",),
 } | {
     f"cc-{kind}-{version}": tuple(
-        f"{start}licensed under {name} {version}" for start in ("", "this work is ")
-        for name in (f"cc {kind.replace('-', ' ')}", f"a creative commons {kind.replace('-', ' ')} license"))
-    for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd") for version in ("3.0", "4.0")
+        f"{start}licensed under {name}" for start in ("", "this work is ")
+        for name in (f"cc {kind.replace('-', ' ')} {version}", f"a creative commons {kind.replace('-', ' ')} license {version}",
+                     *(f"{article} creative commons {full} {version} {scope} license" for article in ("a", "the"))))
+    for kind, full in COMMONS.items() for version, scope in (("3.0", "unported"), ("4.0", "international"))
+} | {
+    f"{name}-grant": tuple(
+        f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {kind} general public "
+        f"license as published by the free software foundation either version {version} of the license or at your option any later version"
+        for work in ("program", "library"))
+    for name, kind, version in (("agpl3", "affero", "3"), ("lgpl3", "lesser", "3"), ("lgpl21", "lesser", "2.1"))
 }
 
 #: Licence rules, tried in this order: the licence and the sentence identifiers that must follow each other.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Apache-2.0", ("apache2-notice", "apache2-use", "apache2-copy", "apache2-warranty", "apache2-terms")),
     ("Apache-2.0", ("apache2-use", "apache2-copy", "apache2-warranty", "apache2-terms")),
+    # A full text ends with the notice to put into files.
+    ("GPL-3.0-only", ("gpl3-title", "gpl3-grant", "gpl-warranty", "gpl-terms")),
+    ("GPL-2.0-only", ("gpl2-title", "gpl2-grant", "gpl-warranty", "gpl-terms")),
+    ("AGPL-3.0-only", ("agpl3-title", "agpl3-grant", "gpl-warranty", "agpl-terms")),
+    ("LGPL-2.1-only", ("lgpl21-title", "lgpl21-grant", "gpl-warranty", "lgpl-terms")),
+    ("AGPL-3.0-or-later", ("agpl3-grant", "gpl-warranty", "agpl-terms")),
+    ("LGPL-3.0-or-later", ("lgpl3-grant", "gpl-warranty", "lgpl-terms")),
+    ("LGPL-2.1-or-later", ("lgpl21-grant", "gpl-warranty", "lgpl-terms")),
     ("GPL-3.0-or-later", ("gpl3-grant", "gpl-warranty", "gpl-terms")),
     ("GPL-2.0-or-later", ("gpl2-grant", "gpl-warranty", "gpl-terms")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -82,10 +119,21 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("MIT", ("mit-notice", "mit-grant", "mit-condition", "as-is")),
     ("MIT", ("mit-grant", "mit-condition", "as-is")),
     ("MIT", ("mit-grant", "mit-condition")),
+    ("ISC", ("isc-grant", "isc-warranty")),
+    ("ISC", ("isc-grant",)),
+    ("AGPL-3.0-or-later", ("agpl3-grant",)),
+    ("LGPL-3.0-or-later", ("lgpl3-grant",)),
+    ("LGPL-2.1-or-later", ("lgpl21-grant",)),
     ("GPL-3.0-or-later", ("gpl3-grant",)),
     ("GPL-2.0-or-later", ("gpl2-grant",)),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-2.0-only", ("gpl2-notice",)),
+    ("AGPL-3.0-only", ("agpl3-title",)),
+    ("LGPL-3.0-only", ("lgpl3-title",)),
+    ("LGPL-2.1-only", ("lgpl21-title",)),
+    ("GPL-3.0-only", ("gpl3-title",)),
+    ("GPL-2.0-only", ("gpl2-title",)),
+    ("Apache-2.0", ("apache2-title",)),
     ("Apache-2.0", ("apache2-notice",)),
     ("MIT", ("mit-notice",)),
     ("MPL-2.0", ("mpl2-notice",)),
@@ -101,29 +149,36 @@ HINT = r"(?i)licen|permi|copyright|warrant|redistribut|free\W+software|public\W+
 
 def _any_of(forms: list[str]) -> str:
     """A pattern for plain forms, the longest first, whatever marks of ``plain_text`` stand between their words."""
-    return "(?:{})".format("|".join(re.escape(form).replace("\\ ", "[ |/]+") for form in sorted(forms, key=len, reverse=True)))
+    return "(?:{})".format("|".join(re.escape(form).replace("\\ ", "[ |/;]+") for form in sorted(forms, key=len, reverse=True)))
 
 
 _FORMS = [form for forms in SENTENCES.values() for form in forms]
 #: Known sentences begin and end at marks. Those longer than any notice may also stand between other words, as in
 #: texts that lost their line breaks.
-_KNOWN = "((?<=[ |/]){}(?=[ |/])|(?<=[|/]|[|/] ){}(?= ?[|/]))".format(
+#: A short notice with more of the same sentence behind it may say anything, but for Apache's own next words.
+_KNOWN = "((?<=[ |/;]){}(?=[ |/;])|(?<=[|/;]|[|/;] ){}(?= ?[|/]| ?; you may not use))".format(
     _any_of([form for form in _FORMS if form.count(" ") > 12]), _any_of([form for form in _FORMS if form.count(" ") <= 12]))
 
 
+_HOLDER = r"neither the names? of .{1,200}? nor the names? of (?:its|their|the) contributors may".replace(" ", "[ |/;]+")
+
+
 def plain_text(text: Column) -> Column:
     """Lower case, only letters, digits and the dots inside numbers, single spaces, and two marks.
 
     ``|`` stands where a sentence or paragraph ends, ``/`` where one may end: after a
-    clause, and after a line unless the next one goes on in lower case.
+    colon, and after a line unless the next one goes on in lower case. Semicolons stay.
     """
     lines = F.regexp_replace(F.translate(text, "|/", "  "), r"\r\n?", "\n")
     # Comment marks, bullets and the letters of lists go, so lines of marks alone are blank.
     lines = F.regexp_replace(lines, r"(?m)^[^\p{L}\p{N}\n]*(?:(?:dnl|rem|REM)(?=\s)|[0-9A-Za-z]{1,2}[)])?[^\p{L}\p{N}\n]*", "")
     marked = F.regexp_replace(lines, r"[.!?](?=\s)|\n{2,}", "|")
-    marked = F.regexp_replace(marked, r"\n(?!\p{Ll})|[;:]", "/")
-    kept = F.regexp_replace(F.lower(marked), r"(?<![0-9])[.]|[.](?![0-9])|[^\p{L}\p{N}.|/]+", " ")
-    return F.concat(F.lit("|"), F.regexp_replace(kept, " +", " "), F.lit("|"))
+    marked = F.regexp_replace(marked, r"\n(?!\p{Ll})|:", "/")
+    kept = F.regexp_replace(F.lower(marked), r"(?<![0-9])[.]|[.](?![0-9])|[^\p{L}\p{N}.|/;]+", " ")
+    plain = F.regexp_replace(kept, " +", " ")
+    # Whoever holds the rights is named in the last clause of BSD licences.
+    plain = F.regexp_replace(plain, _HOLDER, "neither the name of the copyright holder nor the names of its contributors may")
+    return F.concat(F.lit("|"), plain, F.lit("|"))
 
 
 def _known_ids(text: Column) -> Column:
@@ -134,7 +189,7 @@ def _known_ids(text: Column) -> Column:
 
     def ids(part: Column, place: Column) -> Column:
         others = F.filter(F.split(part, "[|]"), lambda s: s.rlike(HINT))
-        return F.when(place % 2 == 1, F.array(F.try_element_at(known, F.regexp_replace(part, "[ |/]+", " ")))).otherwise(
+        return F.when(place % 2 == 1, F.array(F.try_element_at(known, F.regexp_replace(part, "[ |/;]+", " ")))).otherwise(
             F.transform(others, lambda _: F.lit(None).cast("string")))
 
     return F.flatten(F.transform(parts, ids))

@@ -243,6 +243,27 @@ License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 
+def test_notices_and_holders_of_many_forms(spark):
+    bsd = ". ".join(licenses.SENTENCES[name][0] for name in ("bsd-grant", "bsd-source", "bsd-binary"))
+    lesser = ". ".join(licenses.SENTENCES[name][-1] for name in ("lgpl21-grant", "gpl-warranty", "lgpl-terms"))
+    affero = ". ".join(licenses.SENTENCES[name][0] for name in ("agpl3-grant", "gpl-warranty", "agpl-terms"))
+    end = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    rows = [  # made-up notices with invented names
+        (f"{bsd}.\nNeither the name of Example Company Inc. nor the names of its\ncontributors {end}", ["BSD-3-Clause"]),
+        (f"{bsd}.", ["BSD-2-Clause"]),
+        ("This code used to be open: licensed under the MIT license; it no longer is.", []),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("This work is licensed under the Creative Commons\nAttribution-NonCommercial-ShareAlike 3.0 Unported License.", ["CC-BY-NC-SA-3.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE.md file for details", ["MIT"]),
+        (f"{lesser}.", ["LGPL-2.1-or-later"]), (f"{affero}.", ["AGPL-3.0-or-later"]),
+        (". ".join(licenses.SENTENCES[name][0] for name in ("isc-grant", "isc-warranty")) + ".", ["ISC"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Preamble", ["GPL-3.0-only"]),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string"))
+    assert {r["doc_id"]: r["licences"] for r in found.collect()} == {i: names for i, (_, names) in enumerate(rows)}
+
+
 def test_official_licence_texts_are_found_however_they_are_wrapped(spark):
     gpl2 = GPL_HEADER.replace("version 3", "version 2").replace("software:", "software;")
     texts = {"MIT": (MIT_TEXT, 3), "BSD-2-Clause": (BSD_TEXT, 4), "BSD-3-Clause": (BSD_TEXT + BSD_NAMES, 5), "MPL-2.0": (MPL_HEADER, 1),
