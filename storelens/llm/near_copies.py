@@ -223,10 +223,11 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, words: int = 5, fo
     """The documents, with all their columns, but of each class only the one with the least key."""
     _, own = _classes(_rows(docs, key, text), threshold, words, forest, block)
     kept = own.groupBy("root").agg(F.min(F.struct(F.col("least").isNull(), "least", "node")).alias("kept"))
-    kept = kept.select(F.col("kept.node").alias("_node"), F.col("kept.least").alias("_least"))
+    node, least = (next(n for n in (name + "_" * k for k in range(len(docs.columns) + 1)) if n not in docs.columns) for name in ("node", "least"))
+    kept = kept.select(F.col("kept.node").alias(node), F.col("kept.least").alias(least))
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    found = docs.withColumn("_node", F.xxhash64(body)).join(saved(kept), "_node").where(F.col(key).eqNullSafe(F.col("_least")))
-    return found.dropDuplicates(["_node"]).select(*docs.columns)  # repeated rows stay once
+    found = docs.withColumn(node, F.xxhash64(body)).join(saved(kept), node).where(F.col(key).eqNullSafe(F.col(least)))
+    return found.dropDuplicates([node]).select(*docs.columns)  # repeated rows stay once
 
 
 def _run_sets(texts: pa.Array, size: int) -> list[pa.Array]:

@@ -67,8 +67,9 @@ def test_near_copies_match_all_pairs(docs, empty):
         assert row["n_copies"] == sum((t or "") == text for _, t in _texts())
     classes = {r["doc_id"]: r["class_id"] for r in found}
     assert classes[100] == classes[101] == classes[102] == 0 and classes[103] == classes[104] == 103 and classes[106] == 105
-    kept = near_copies.keep_one_of_each(docs)
-    assert kept.columns == docs.columns
+    named = docs.withColumn("node", F.lit("n")).withColumn("least", F.lit(1)).withColumn("_least", F.lit(2))
+    kept = near_copies.keep_one_of_each(named)
+    assert kept.columns == named.columns and kept.where("node = 'n' AND least = 1 AND _least = 2").count() == kept.count()
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter(set(classes.values()))
     assert near_copies.join_near_copies(empty).count() == near_copies.keep_one_of_each(empty).count() == 0
 
