@@ -11,6 +11,8 @@ shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ from storelens.plans import (
     replenishment, suppliers, transfers,
 )
 from storelens.plans import runs
-from storelens.policy import DEFAULT_AS_OF
+from storelens.policy import DEFAULT_AS_OF, DEFAULT_POLICY
 from storelens.session import work_folder
 from storelens.sources import api, current_orders, ingest, lookups, pages
 from storelens.sources.tables import Tables
@@ -172,10 +174,11 @@ def overstock_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAUL
     return runs.run_overstock_report(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def overstock_market_position(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def overstock_market_position(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                              own_shop: str | None = None) -> DataFrame:
     t = _t(spark, root)
     return competitors.overstock_market_position(
-        t.product_export, t.sales_lines, t.purchase_lines, t.ref_lookups, t.web_pages, as_of
+        t.product_export, t.sales_lines, t.purchase_lines, t.ref_lookups, t.web_pages, as_of, own_shop
     )
 
 
@@ -259,19 +262,19 @@ def kit_inactive_components(spark: SparkSession, root: str) -> DataFrame:
     return kits.kit_inactive_components(t.api_boms, t.product_export)
 
 
-def kit_promo_check(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def kit_promo_check(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, skip_kits: Sequence[str] = ()) -> DataFrame:
     t = _t(spark, root)
-    return kits.kit_promo_check(t.api_boms, t.product_export, as_of)
+    return kits.kit_promo_check(t.api_boms, t.product_export, as_of, skip_kits)
 
 
-def kit_regular_pricing(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def kit_regular_pricing(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, skip_kits: Sequence[str] = ()) -> DataFrame:
     t = _t(spark, root)
-    return kits.kit_regular_pricing(t.api_boms, t.product_export, as_of)
+    return kits.kit_regular_pricing(t.api_boms, t.product_export, as_of, skip_kits)
 
 
-def kit_special_pricing(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def kit_special_pricing(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, skip_kits: Sequence[str] = ()) -> DataFrame:
     t = _t(spark, root)
-    return kits.kit_special_pricing(t.api_boms, t.product_export, as_of)
+    return kits.kit_special_pricing(t.api_boms, t.product_export, as_of, skip_kits)
 
 
 def kit_pricing_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
@@ -354,8 +357,9 @@ def page_extraction_errors(spark: SparkSession, root: str, as_of: dt.datetime =
     return runs.run_page_extraction_errors(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def market_position_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
-    return runs.run_market_position_report(_t(spark, root), _out(spark, out_root), as_of)
+def market_position_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, out_root: str | None = None,
+                           own_shop: str = DEFAULT_POLICY.own_shop) -> DataFrame:
+    return runs.run_market_position_report(_t(spark, root), _out(spark, out_root), as_of, replace(DEFAULT_POLICY, own_shop=own_shop))
 
 
 def rival_price_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -384,8 +388,9 @@ def campaign_sku_compare(spark: SparkSession, root: str, as_of: dt.datetime = DE
 # These keep their outputs in a new folder under the session's shared
 # checkpoint folder and return what they wrote.
 
-def ingest_product_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return ingest.ingest_product_export(_t(spark, root).product_export, _out(spark, out_root))
+def ingest_product_export(spark: SparkSession, root: str, out_root: str | None = None,
+                          snapshot_date: dt.date = ingest.DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+    return ingest.ingest_product_export(_t(spark, root).product_export, _out(spark, out_root), snapshot_date)
 
 
 def ingest_sales_lines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -400,8 +405,9 @@ def ingest_order_list(spark: SparkSession, root: str, out_root: str | None = Non
     return ingest.ingest_order_list(_t(spark, root).order_list, _out(spark, out_root))
 
 
-def open_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return current_orders.merge_open_orders(_t(spark, root).api_sales_orders, work_folder(spark, "current_orders"))
+def open_orders_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """``table`` is the folder of the current orders that the saved pages are merged into."""
+    return current_orders.merge_open_orders(_t(spark, root).api_sales_orders, table or work_folder(spark, "current_orders"))
 
 
 def daily_report_run(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -410,28 +416,29 @@ def daily_report_run(spark: SparkSession, root: str, as_of: dt.datetime = DEFAUL
     return runs.daily_report_run(_t(spark, root), _out(spark, out_root), as_of)
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_folder(spark, name)
+def _stream_folders(spark: SparkSession, name: str, folder: str | None) -> tuple[str, str]:
+    """The checkpoint and the output of a stream; given the same ``folder`` again, it goes on where it stopped."""
+    base = folder.rstrip("/") if folder else work_folder(spark, name)
     return f"{base}/checkpoint", f"{base}/output"
 
 
-def sales_velocity_stream(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    ckpt, out = _stream_folders(spark, "sales_velocity_stream")
+def sales_velocity_stream(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "sales_velocity_stream", folder)
     return sales_streams.sales_velocity_stream(spark, root, ckpt, out, as_of, file_pattern="sales_lines.parquet")
 
 
-def daily_item_sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    ckpt, out = _stream_folders(spark, "daily_item_sales_stream")
+def daily_item_sales_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "daily_item_sales_stream", folder)
     return sales_streams.daily_item_sales_stream(spark, root, ckpt, out, file_pattern="sales_lines.parquet")
 
 
-def sales_branch_mix_stream(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    ckpt, out = _stream_folders(spark, "sales_branch_mix_stream")
+def sales_branch_mix_stream(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "sales_branch_mix_stream", folder)
     return sales_streams.sales_branch_mix_stream(spark, root, ckpt, out, as_of, file_pattern="sales_lines.parquet")
 
 
-def backorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
-    ckpt, out = _stream_folders(spark, "backorder_alert_stream")
+def backorder_alert_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "backorder_alert_stream", folder)
     return backorder_streams.backorder_alert_stream(spark, root, ckpt, out, file_pattern="api_sales_orders.parquet")
 
 

@@ -51,7 +51,8 @@ def promotion_effect(product_export: DataFrame, sales_lines: DataFrame,
                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Sales during each product's special against the equally long time before it.
 
-    A special that still runs is measured up to ``as_of``.
+    A special that still runs is measured up to ``as_of``.  The first day that any special
+    needs is looked up first, so older sales are not read.
     """
     start, end = F.col("special_start_date"), F.col("special_end")
     planned = start + F.make_dt_interval(F.col("special_days"))
@@ -59,7 +60,9 @@ def promotion_effect(product_export: DataFrame, sales_lines: DataFrame,
         "code", "product_name", "brand", "special_start_date",
         F.least(planned, as_of_literal(as_of)).alias("special_end"),
     ).withColumn("before_start", start - (end - start))
-    sold = sales_lines.where(F.col("created_date") < as_of_literal(as_of)).select(
+    earliest = specials.agg(F.min("before_start")).first()[0] or as_of
+    needed = (F.col("created_date") >= as_of_literal(earliest)) & (F.col("created_date") < as_of_literal(as_of))
+    sold = sales_lines.where(needed).select(
         F.col("item_code").alias("code"), "created_date", F.col("item_qty").alias("units"), line_revenue().alias("revenue")
     )
     during, zero = F.col("created_date") >= start, F.lit(0.0)

@@ -52,3 +52,8 @@ def test_catalog_columns_are_pruned(spark, data_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     read_schema = scan.split("ReadSchema: ")[1]
     assert "description" not in read_schema and "wholesale_nzd_excl" in read_schema
+
+
+def test_promotions_read_no_older_sales(spark, data_dir):
+    plan = _plan(jobs.promotion_effect(spark, os.path.join(data_dir, "sf0.001")))
+    assert "GreaterThanOrEqual(created_date," in plan
