@@ -1,12 +1,15 @@
 """The current-orders table: saved API pages merged by order id.
 
-Orders are spread over buckets by a hash of their id, and each bucket is kept
-as numbered versions (``<path>/bucket=B/version=N``).  A merge reads only the
-buckets its pages touch (the latest version of each), adds the new pages,
-keeps one row per order id (latest fetch, then highest page), and writes a
-new version of just those buckets; readers take the latest version of every
-bucket.  A merge therefore costs in proportion to the orders it touches, not
-to the whole table.
+Orders are spread over buckets by a hash of their id.  A merge reads only the
+buckets its pages touch, adds the new pages, keeps one row per order id (latest
+fetch, then highest page), and writes a new version of just those buckets.  A merge
+therefore costs in proportion to the buckets it touches, not to the whole table.
+
+Each bucket has two folders (``<path>/bucket=B/side=0`` and ``side=1``) that its
+versions take in turn: the new version replaces the one before the last, and the
+last one stays whole until the new one is complete.  A bucket is one file, or
+several if it is large, so the number of files follows the size of the table and not
+the number of merges.
 
 Orders that became dispatched are kept as tombstones, so an older page
 merged later cannot bring them back, and they are hidden from readers.
@@ -15,75 +18,64 @@ Merging the same pages twice gives the same rows.
 
 from __future__ import annotations
 
-import re
-from functools import reduce
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.sources.api import latest_saved_orders
-from storelens.sources.files import try_read
+from storelens.sources.files import try_read, write_partitioned
 
 CURRENT_ORDER_COLUMNS = (
     "id", "reference", "status", "stage", "firstName", "lastName", "company", "internalComments",
     "createdDate", "estimatedDeliveryDate", "branchId", "distributionBranchId", "lineItems", "fetched_at",
 )
 
-DEFAULT_BUCKETS = 64
-
-_PARTITION = re.compile(r"/bucket=(\d+)/version=(\d+)/")
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(id_col, buckets: int):
     return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
-def _versions(spark: SparkSession, path: str) -> tuple[DataFrame | None, dict[int, int]]:
-    """The stored table and the latest version of each bucket.
+def _latest_sides(stored: DataFrame) -> dict[int, tuple[int, int]]:
+    """The version and side that count for each bucket."""
+    latest = stored.groupBy("bucket").agg(F.max(F.struct("version", "side")).alias("last"))
+    return {r["bucket"]: (r["last"]["version"], r["last"]["side"]) for r in latest.collect()}
 
-    The versions come from the table's file listing (metadata), not from
-    reading rows.
-    """
-    stored = try_read(spark, path)
-    if stored is None:
-        return None, {}
-    latest: dict[int, int] = {}
-    for f in stored.inputFiles():
-        m = _PARTITION.search(f)
-        if m:
-            b, v = int(m.group(1)), int(m.group(2))
-            latest[b] = max(v, latest.get(b, -1))
-    return stored, latest
+
+def _side(latest: dict[int, tuple[int, int]]) -> Column:
+    """The side that holds the latest version of the row's bucket; 0 for a new bucket."""
+    return F.col("bucket").isin([b for b, (_, side) in latest.items() if side]).cast("int")
 
 
-def _latest_of(stored: DataFrame, latest: dict[int, int], buckets=None) -> DataFrame | None:
-    chosen = [(b, v) for b, v in latest.items() if buckets is None or b in buckets]
-    if not chosen:
-        return None
-    cond = reduce(lambda a, c: a | c, [(F.col("bucket") == b) & (F.col("version") == v) for b, v in chosen])
-    return stored.where(cond).drop("version")
+def _latest_of(stored: DataFrame, latest: dict[int, tuple[int, int]], buckets: Iterable[int]) -> DataFrame:
+    return stored.where(F.col("bucket").isin(list(buckets)) & (F.col("side") == _side(latest))).drop("version", "side")
 
 
 def merge_open_orders(pages: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merges saved order pages into the table at ``path``; returns the new table."""
+    """Merges saved order pages into the table at ``path``; returns the new table.
+
+    ``buckets`` must stay the same for all merges into a table.
+    """
     spark = pages.sparkSession
-    stored, latest = _versions(spark, path)
-    incoming = latest_saved_orders(pages).withColumn("bucket", bucket_of(F.col("id"), buckets))
-    touched = {r.bucket for r in incoming.select("bucket").distinct().collect()}
-    current = _latest_of(stored, latest, touched) if stored is not None else None
-    combined = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    merged = latest_saved_orders(combined.drop("bucket")).withColumn("bucket", bucket_of(F.col("id"), buckets))
-    version = max(latest.values(), default=0) + 1
-    merged.withColumn("version", F.lit(version)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket", "version").parquet(path)
+    stored = try_read(spark, path)
+    latest = {} if stored is None else _latest_sides(stored)
+    merged = latest_saved_orders(pages)
+    if latest:
+        touched = [r["bucket"] for r in pages.select(bucket_of(F.col("id"), buckets).alias("bucket")).distinct().collect()]
+        current = _latest_of(stored, latest, touched).drop("bucket")
+        merged = latest_saved_orders(current.unionByName(merged.select(*current.columns)))
+    version = max((v for v, _ in latest.values()), default=0) + 1
+    merged = merged.withColumn("bucket", bucket_of(F.col("id"), buckets)).withColumn("version", F.lit(version))
+    write_partitioned(merged.withColumn("side", F.lit(1) - _side(latest)), path, ["bucket", "side"])
     return current_orders(spark, path)
 
 
 def current_orders(spark: SparkSession, path: str) -> DataFrame:
     """The open orders of the latest version of every bucket, without dispatched tombstones."""
-    stored, latest = _versions(spark, path)
-    table = _latest_of(stored, latest) if stored is not None else None
-    if table is None:
+    stored = try_read(spark, path)
+    if stored is None:
         raise FileNotFoundError(f"no current-orders table at {path}")
-    return table.where(F.col("dispatchedDate").isNull()).select(*CURRENT_ORDER_COLUMNS)
+    latest = _latest_sides(stored)
+    return _latest_of(stored, latest, latest).where(F.col("dispatchedDate").isNull()).select(*CURRENT_ORDER_COLUMNS)

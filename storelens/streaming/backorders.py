@@ -1,187 +1,79 @@
 """Backorder alerts raised once per waiting line as saved order pages arrive.
 
-Saved pages of an order can arrive in any order and more than once.  A
-stateful operator keyed by order id keeps the version it has seen last
-(latest fetch, then highest page) and a fingerprint of each line it has
-raised.  When a newer version arrives it emits ``raise`` for a newly waiting
-line, ``update`` for a raised line whose fields changed and ``retract`` for a
-line that stopped waiting; an older or repeated version emits nothing.  The
-events go to a file sink, which with the checkpoint is exactly-once, and the
-current alerts are the latest event per line that is not a retraction.
+Saved pages of an order can arrive in any order and more than once.  A streaming
+aggregate keeps the newest version of each order (latest fetch, then highest
+page); copies are reduced within each task before they are shuffled.  The waiting
+lines of the orders that a micro-batch touched are compared with the alerts held
+for them: a newly waiting line gives a ``raise``, one whose fields changed an
+``update``, and one that stopped waiting a ``retract``.  An older or repeated
+version changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from storelens.functions.columns import ntz_literal
+from storelens.plans.backorders import waiting_lines
 from storelens.policy import DEFAULT_POLICY, Policy
-from storelens.session import ship_package
-from storelens.sources.api import bo_qty
-from storelens.sources.files import try_read
+from storelens.session import checkpoint_root
+from storelens.sources.api import latest_saved_orders
 from storelens.sources.schemas import API_SALES_ORDERS
 from storelens.streaming.sales import read_file_stream
+from storelens.streaming.sink import ChangelogSink, run_to_completion
 
-EPOCH = dt.datetime(1970, 1, 1)
-
-EVENT_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("reference", T.StringType()),
-    T.StructField("stage", T.StringType()),
-    T.StructField("so_eta_us", T.LongType()),
-    T.StructField("code", T.StringType()),
-    T.StructField("bo_qty", T.DoubleType()),
-    T.StructField("fetched_us", T.LongType()),
-    T.StructField("page_no", T.IntegerType()),
-    T.StructField("event", T.StringType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("fetched_us", T.LongType()),
-    T.StructField("page_no", T.IntegerType()),
-    T.StructField("raised", T.StringType()),
-])
-
-ALERT_COLUMNS = ("line_id", "order_id", "reference", "stage", "so_eta", "code", "bo_qty")
-
-
-def _micros(c):
-    return F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), c)
-
-
-def order_versions(pages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per line of each saved order version, flagged when waiting.
+LINE = ("order_id", "line_id")
+FIELDS = ("reference", "stage", "so_eta", "code", "bo_qty")
+ALERT_COLUMNS = ("line_id", "order_id", *FIELDS)
+ALERTS = ("line_id long, order_id long, reference string, stage string, so_eta timestamp_ntz, code string, "
+          "bo_qty double")
+#: Order columns that no alert shows; the state does without them.
+UNUSED = ("firstName", "lastName", "company", "internalComments")
 
-    An order with no waiting line still yields a row (``line_id`` null), so a
-    newer version that stops a line from waiting reaches the operator.
-    """
-    orders = pages.select(
-        F.col("id").alias("order_id"), "reference", "status", "stage", "dispatchedDate",
-        _micros(F.col("estimatedDeliveryDate")).alias("so_eta_us"),
-        _micros(F.col("fetched_at")).alias("fetched_us"), "page_no",
-        F.explode_outer("lineItems").alias("l"),
-    )
-    waiting = (
-        (F.col("status") == policy.approved_status)
-        & F.col("dispatchedDate").isNull()
-        & F.col("stage").isin(*policy.waiting_stages)
-        & (F.col("bo_qty") > 0)
-        & F.col("line_id").isNotNull()
-    )
-    lines = orders.select(
-        "order_id", "reference", "stage", "status", "dispatchedDate", "so_eta_us", "fetched_us", "page_no",
-        F.col("l.id").alias("line_id"), F.col("l.code").alias("code"),
-        bo_qty("l.qty", "l.qtyShipped", "l.holdingQty").alias("bo_qty"),
-    )
-    return lines.withColumn("waiting", F.coalesce(waiting, F.lit(False))).select(
-        "order_id", "fetched_us", "page_no", "line_id", "reference", "stage", "so_eta_us", "code", "bo_qty", "waiting"
-    )
 
+def newest_versions(pages: DataFrame) -> DataFrame:
+    """The newest saved version of each order; dispatched ones without their lines."""
+    lines = F.when(F.col("dispatchedDate").isNull(), F.col("lineItems"))
+    unused = {name: F.lit(None).cast("string") for name in UNUSED}
+    return latest_saved_orders(pages.withColumns({"lineItems": lines, **unused}))
 
-def _fingerprint(row) -> str:
-    return json.dumps([row.reference, row.stage, None if pd.isna(row.so_eta_us) else int(row.so_eta_us),
-                       row.code, None if pd.isna(row.bo_qty) else float(row.bo_qty)])
 
+def alert_events(waiting: DataFrame, held: DataFrame) -> DataFrame:
+    """What changed between the alerts ``held`` and the lines now ``waiting``, with the kind of ``event``."""
+    now = waiting.dropDuplicates(LINE).select(*LINE, F.struct(*FIELDS).alias("now"))
+    both = now.join(held.select(*LINE, F.struct(*FIELDS).alias("held")), list(LINE), "full")
+    event = F.when(F.col("held").isNull(), "raise").when(F.col("now").isNull(), "retract").otherwise("update")
+    return both.where(~F.col("now").eqNullSafe(F.col("held"))).select(
+        *LINE, event.alias("event"), F.coalesce("now", "held").alias("line")
+    ).select(*LINE, "line.*", "event")
 
-def _newest_version(batches: Iterator[pd.DataFrame]):
-    """The newest version in the group and its rows, read chunk by chunk.
 
-    Only the rows of the newest version seen so far are kept, so a group
-    holding very many saved copies of one order never sits in memory whole;
-    copies of one version repeat the same lines and are kept once.
-    """
-    best, rows = None, None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        versions = list(zip(chunk["fetched_us"].astype("int64"), chunk["page_no"].astype("int64")))
-        top = max(versions)
-        if best is not None and top < best:
-            continue
-        mask = [v == top for v in versions]
-        part = chunk[mask]
-        if best is None or top > best:
-            best, rows = top, part
-        else:
-            rows = pd.concat([rows, part], ignore_index=True)
-        rows = rows.drop_duplicates(subset=["line_id"])
-    return best, rows
+class AlertSink(ChangelogSink):
+    """Takes the newest versions of the orders of a micro-batch and stores the events they cause."""
 
+    def __init__(self, path: str, policy: Policy = DEFAULT_POLICY, compact_every: int = 20):
+        super().__init__(path, LINE, compact_every, keep=F.col("event") != "retract")
+        self.policy = policy
 
-def alert_events(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Events for one order id from the versions in this micro-batch."""
-    version, rows = _newest_version(batches)
-    if version is None:
-        return
-    seen = None
-    raised: dict[str, str] = {}
-    if state.exists:
-        fetched_us, page_no, raised_json = state.get
-        seen = (int(fetched_us), int(page_no))
-        raised = json.loads(raised_json)
-    if seen is not None and version <= seen:
-        return
-    newest = rows[rows["waiting"]]
-    events = []
-    now: dict[str, str] = {}
-    for row in newest.itertuples(index=False):
-        line = str(int(row.line_id))
-        fp = _fingerprint(row)
-        now[line] = fp
-        if raised.get(line) != fp:
-            kind = "update" if line in raised else "raise"
-            events.append((int(row.line_id), int(key[0]), row.reference, row.stage, row.so_eta_us, row.code,
-                           row.bo_qty, version[0], version[1], kind))
-    for line, fp in raised.items():
-        if line not in now:
-            ref, stage, so_eta_us, code, qty = json.loads(fp)
-            events.append((int(line), int(key[0]), ref, stage, so_eta_us, code, qty, version[0], version[1], "retract"))
-    state.update((version[0], version[1], json.dumps(now, sort_keys=True)))
-    if events:
-        yield pd.DataFrame(events, columns=[f.name for f in EVENT_SCHEMA.fields])
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        checkpoint_root(batch.sparkSession)
+        orders = batch.checkpoint()  # read twice, but the state is to be updated once
+        held = self.read(batch.sparkSession, upto=batch_id - 1)
+        if held is None:
+            held = batch.sparkSession.createDataFrame([], ALERTS)
+        touched = held.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        super().__call__(alert_events(waiting_lines(orders, self.policy), touched), batch_id)
 
 
 def backorder_alert_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
                            policy: Policy = DEFAULT_POLICY, file_pattern: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Runs the alert stream over the saved pages that have arrived; returns current alerts."""
-    ship_package(spark)
     pages = read_file_stream(spark, API_SALES_ORDERS, source, file_pattern, max_files_per_trigger)
-    versions = order_versions(pages, policy)
-    events = versions.groupBy("order_id").applyInPandasWithState(
-        alert_events, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    query = (
-        events.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", output)
-        .queryName("backorder_alerts").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return current_alerts(spark, output)
-
-
-def current_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest event per line, keeping lines still waiting."""
-    log = try_read(spark, output)
-    if log is None:
-        log = spark.createDataFrame([], EVENT_SCHEMA)
-    latest = log.groupBy("line_id").agg(
-        F.max_by(F.struct(*[c for c in EVENT_SCHEMA.names if c != "line_id"]), F.struct("fetched_us", "page_no")).alias("e")
-    ).select("line_id", "e.*")
-    epoch = ntz_literal(EPOCH)
-    return latest.where(F.col("event") != "retract").select(
-        "line_id", "order_id", "reference", "stage",
-        F.timestamp_add("MICROSECOND", F.col("so_eta_us"), epoch).alias("so_eta"),
-        "code", "bo_qty",
+    sink = AlertSink(output, policy)
+    run_to_completion(
+        newest_versions(pages).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(sink).queryName("backorder_alerts").trigger(availableNow=True).start()
     )
+    alerts = sink.read(spark)
+    return (spark.createDataFrame([], ALERTS) if alerts is None else alerts).select(*ALERT_COLUMNS)

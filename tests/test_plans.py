@@ -12,6 +12,7 @@ import pytest
 
 from storelens import jobs
 from storelens.plans import pricing
+from storelens.streaming.backorders import newest_versions
 
 BATCH_REPORTS = [
     "reorder_report", "overstock_report", "transfer_to_main", "backorder_report", "uncovered_backorders",
@@ -57,3 +58,9 @@ def test_catalog_columns_are_pruned(spark, data_dir):
 def test_promotions_read_no_older_sales(spark, data_dir):
     plan = _plan(jobs.promotion_effect(spark, os.path.join(data_dir, "sf0.001")))
     assert "GreaterThanOrEqual(created_date," in plan
+
+
+def test_copies_of_an_order_are_reduced_before_the_shuffle(spark, data_dir):
+    plan = _plan(newest_versions(spark.read.parquet(os.path.join(data_dir, "sf0.001", "api_sales_orders.parquet"))))
+    assert "Python" not in plan and "Pandas" not in plan
+    assert plan.index("max_by") < plan.index("Exchange") < plan.index("partial_max_by")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from builders import frame
 from storelens.plans import backorders, demand, transfers
 from storelens.streaming import backorders as backorder_stream
 from storelens.streaming import sales as sales_stream
@@ -112,20 +113,37 @@ def test_changelog_sink_compacts_without_changing_values(spark, scratch_dir):
     assert sorted({r.upto for r in snapshots.collect()}) == [2, 4]
 
 
-def test_newest_version_reads_groups_chunk_by_chunk():
-    import pandas as pd
-
-    from storelens.streaming.backorders import _newest_version
+def test_sinks_stay_bounded_and_drop_what_left_the_window(spark, scratch_dir):
+    from storelens.streaming.sink import ChangelogSink
 
-    def chunk(rows):
-        return pd.DataFrame(rows, columns=["fetched_us", "page_no", "line_id", "waiting"])
+    def recent(rows):
+        return rows.where("day > 4").groupBy("day").agg(F.sum("n").alias("n"))
 
-    chunks = [
-        chunk([(5, 1, 10, True), (5, 1, 11, True)] * 100),
-        chunk([(4, 9, 10, True)]),
-        chunk([(5, 2, 10, True)] * 50 + [(5, 2, None, False)]),
-        chunk([(5, 2, 12, False), (5, 2, 10, True)]),
-    ]
-    version, rows = _newest_version(iter(chunks))
-    assert version == (5, 2)
-    assert sorted(str(v) for v in rows["line_id"]) == ["10.0", "12.0", "nan"]
+    sink = ChangelogSink(scratch_dir + "/log", compact_every=2, merge=recent)
+    for i in range(11):
+        sink(spark.createDataFrame([(i, 1), (5, 1), (5, 1)], "day int, n long"), i)
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [(5, 23), *((day, 1) for day in range(6, 11))]
+    assert len(spark.read.parquet(scratch_dir + "/log").select("slot").distinct().collect()) == 4
+    snapshots = spark.read.parquet(scratch_dir + "/log/_snapshot")
+    assert {r.upto for r in snapshots.collect()} == {8, 10} and snapshots.where("day <= 4").count() == 0
+
+
+def test_alert_events_of_one_order(spark, scratch_dir):
+    """Made-up versions of one order: a line is raised, changed, and no longer waits; another takes its place."""
+    sink = backorder_stream.AlertSink(scratch_dir + "/alerts", compact_every=2)
+
+    def save(batch_id, *lines, stage="Backorder"):
+        items = [{"id": i, "code": "A", "qty": float(qty), "qtyShipped": 0.0, "holdingQty": 0.0} for i, qty in lines]
+        order = {"id": 1, "status": "APPROVED", "stage": stage, "page_no": 1, "fetched_at": AS_OF, "lineItems": items}
+        sink(backorder_stream.newest_versions(frame(spark, "api_sales_orders", [order])), batch_id)
+        events = spark.read.parquet(scratch_dir + "/alerts").where(F.col("batch_id") == batch_id)
+        return sorted((r.line_id, r.event) for r in events.collect())
+
+    assert save(0, (10, 1), (11, 0)) == [(10, "raise")]
+    assert save(1, (10, 1), (11, 0)) == []
+    assert save(2, (10, 2), (11, 1)) == [(10, "update"), (11, "raise")]
+    assert save(2, (10, 2), (11, 1)) == [(10, "update"), (11, "raise")]  # replayed after a restart
+    assert save(3, (11, 1)) == [(10, "retract")]
+    assert [(r.line_id, r.bo_qty) for r in sink.read(spark).collect()] == [(11, 1.0)]
+    assert save(4, (11, 1), stage="Dispatched") == [(11, "retract")]
+    assert sink.read(spark).count() == 0

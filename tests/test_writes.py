@@ -91,12 +91,15 @@ def test_current_orders_merge_rewrites_only_touched_buckets(spark, data_dir, scr
     expected = pages.where("dispatchedDate IS NULL")
     assert full.count() == current_orders.merge_open_orders(pages, path, buckets=8).count()
     one = pages.orderBy("id").limit(1)
-    current_orders.merge_open_orders(one, path, buckets=8)
+    for _ in range(3):
+        current_orders.merge_open_orders(one, path, buckets=8)
+    stored = spark.read.parquet(path)
     versions = {}
-    for f in spark.read.parquet(path).inputFiles():
-        b, v = f.split("bucket=")[1].split("/")[0], f.split("version=")[1].split("/")[0]
-        versions.setdefault(int(v), set()).add(int(b))
-    assert len(versions[3]) == 1 and len(versions[1]) == 8
+    for r in stored.select("bucket", "version").distinct().collect():
+        versions.setdefault(r.version, set()).add(r.bucket)
+    # Only the touched bucket went on, and no more than its last two versions stay.
+    assert len(versions[2]) == 7 and len(versions[4]) == len(versions[5]) == 1 and 3 not in versions
+    assert len(stored.inputFiles()) == 16
     got = current_orders.current_orders(spark, path)
     latest_ids = {r.id for r in pages.groupBy("id").agg(F.max_by("dispatchedDate", F.struct("fetched_at", "page_no")).alias("d")).where("d IS NULL").collect()}
     assert {r.id for r in got.collect()} == latest_ids
