@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from storelens.llm.batches import measure
-from storelens.llm.words import KINDS, LETTER, MARK, Words, shingles, words_of
+from storelens.llm.words import KINDS, LETTER, MARK, SPACE, Words, shingles, words_of
 
 #: Phrases of lines that belong to the page and not to its text.
 BOILERPLATE = (
@@ -64,6 +66,27 @@ def _sums(flags: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each code point: punctuation or symbol, white space or control character, or part of a word."""
+    kinds = {"P": MARK, "S": MARK, "Z": SPACE, "C": SPACE}
+    return np.array([kinds.get(category(chr(c))[0], LETTER) for c in range(0x110000)], np.uint8)
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of each character, at its first byte; its other bytes count as white space."""
+    kinds = np.where(data < 0x80, KINDS[data], SPACE)
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+        point = data[at].astype(np.int64) & (0x7F >> size)
+        for k in range(1, 4):
+            more = data[np.minimum(at + k, len(data) - 1)] & 0x3F
+            point = np.where(k < size, point << 6 | more, point)
+        kinds[at] = _character_kinds()[np.minimum(point, 0x10FFFF)]
+    return kinds
+
+
 def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every line in the data, and the first line of each text."""
     breaks = np.flatnonzero(words.data == 0x0A)
@@ -128,7 +151,8 @@ def clean_documents(docs: DataFrame, limits: LineLimits = LineLimits(), key: str
         between = lambda sums, a, b: sums[b] - sums[a]
         per_text = lambda sums: between(sums, at[:-1], at[1:])
         points, symbols = _sums((data & 0xC0) != 0x80), _sums(_SYMBOLS[data])
-        letters, marks, bars = _sums(KINDS[data] == LETTER), _sums(KINDS[data] == MARK), _sums(_BARS[data])
+        kinds = _kinds(data)
+        letters, marks, bars = _sums(kinds == LETTER), _sums(kinds == MARK), _sums(_BARS[data])
         in_words = _sums(between(points, words.starts, words.ends))
 
         starts, ends, first = _lines(words)
