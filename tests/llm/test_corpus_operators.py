@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,12 +113,38 @@ def test_base_scores_match_counting_and_probabilities_sum_to_one(docs, empty):
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
         assert row["held_out"] == ((row["doc_id"] or 0) % 3 == 0)
-    # Texts of one unseen or seen word more: all ways to go on from an empty text sum to one.
-    model, _ = class_model.train_class_model(docs.where(train), sizes)
-    inside = [0.0] * (model.other + 2)
-    for word_class, chance in zip(model.word_class, model.word_chance):
-        inside[word_class] += 10**chance
-    assert inside[: model.other] == pytest.approx([1.0 if x else 0.0 for x in inside[: model.other]])
+    # A plain version of the class model, from the classes found.
+    model, more = class_model.train_class_model(docs.where(train), sizes)
+    known = {h: (n, c) for h, n, c in zip(model.words.tolist(), model.counts.tolist(), model.word_class.tolist())}
+    table = {r["word"]: (r["n"], r["class"]) for r in more.collect()}
+    assert len(known) <= 101 and len(known) + len(table) == different and len(table) > 100
+    hash_of = {t: int(class_model.words_of(pa.array([t])).hashes()[0]) for _, text in _texts() for t in tokens(text)[:-1]}
+
+    def look_up(token):
+        """Count, class, and the class that counts for the next word."""
+        if token is None:
+            return counts[None], model.end, model.end
+        number = hash_of[token]
+        if number in known:
+            return *known[number], known[number][1]
+        signed = number - (1 << 64) if number >> 63 else number
+        return *table.get(signed & -128, (0, model.other)), model.other
+
+    inside, rare = defaultdict(int), 0
+    for token in counts:
+        n, own, _ = look_up(token)
+        assert n == counts[token] and (own == model.other) == (token is not None and n < 3)
+        inside[own] += n
+        rare += own == model.other
+    for row in found:
+        last, expected = model.end, 0.0
+        for token in tokens(text_of[row["doc_id"]]):
+            n, own, following = look_up(token)
+            share = (n + 0.5) / (inside[own] + 0.5 * (rare + 1)) if own == model.other else n / inside[own]
+            expected += model.steps[last, own] + math.log10(share)
+            last = following
+        assert row["score"] == pytest.approx(expected)
+    # All ways to go on from a class sum to one.
     assert (10**model.steps).sum(1) == pytest.approx([1.0] * len(model.steps))
     assert class_model.score_texts(empty, train, sizes).count() == 0
     assert class_model.score_texts(docs, F.lit(False), sizes).where("n_known > 0").count() == 0
@@ -128,9 +155,10 @@ def test_every_word_seen_a_few_times_gets_a_class(spark):
     words = [f"w{i}" for i in range(13_000)] * 5 + [f"rare{i}" for i in range(500)]
     rng.shuffle(words)
     texts = spark.createDataFrame([(i, " ".join(words[i::50])) for i in range(50)], "doc_id long, text string")
-    model, _ = class_model.train_class_model(texts)
-    assert (model.word_class < model.other).sum() == 13_000
-    assert (model.other_total, model.other_different) == (500, 500)
+    for counted in (200_000, 2_000):
+        model, more = class_model.train_class_model(texts, class_model.ClassModelSizes(counted_words=counted))
+        assert (model.word_class < model.other).sum() + more.where(F.col("class") < model.other).count() == 13_000
+        assert (model.class_total[model.other], model.other_different) == (500, 500)
 
 
 def test_packing_keeps_every_token_within_the_budget(docs, empty):
@@ -329,6 +357,18 @@ def test_menus_of_longer_items_and_of_link_words_go(spark):
         assert found[i]["kept"] and found[i]["clean_text"].replace("\n\n", "\n") == ("\n".join(body) if i < len(menus) else text), text
 
 
+def test_lines_are_judged_alike_in_all_scripts(spark):
+    """Made-up lines with as many letters and marks in each script."""
+    scripts = [("abcdefghij", ",", "."), ("абвгдежзий", ",", "."), ("天地玄黄宇宙洪荒日月", "，", "。"), ("𐐨𐐩𐐪𐐫𐐬𐐭𐐮𐐯𐐰𐐱", "、", "！")]
+    for letters, comma, stop in scripts:
+        body = [" ".join(letters[i:] + letters[:i] for i in range(k, k + 6)) + stop for k in range(4)]
+        lines = [" ".join(letters[i : i + 2] + comma for i in range(4)), "— — … —", "«»", letters[:4] + comma + " " + letters[4:] + stop]
+        texts = [(i, "\n".join([*body, line])) for i, line in enumerate(lines)]
+        found = {r["doc_id"]: r for r in line_rules.clean_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+        assert [found[i]["n_removed_lines"] for i in range(4)] == [1, 1, 1, 0], letters
+        assert all(r["kept"] for r in found.values())
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: a tenth holds one of three rude words, a tenth is shouted."""
