@@ -94,6 +94,15 @@ def test_kit_documents_with_one_code_are_merged(spark):
     assert got == {("K", "A"): 1.0, ("K", "B"): 2.0}
 
 
+def test_order_reach_counts_empty_but_no_missing_references(spark):
+    day = dt.datetime(2026, 6, 1)
+    lines = spark.createDataFrame(
+        [("A", "", day), ("A", "1", day), ("A", "1", day), ("A", None, day), ("B", None, day), (None, "1", day)],
+        "item_code string, order_ref string, created_date timestamp_ntz")
+    got = {r.item_code: r.approx_orders for r in demand.approx_item_order_reach(lines, dt.datetime(2026, 7, 1)).collect()}
+    assert got == {"A": 2.0, "B": 1.0}
+
+
 def test_approx_order_reach_accuracy_on_whole_table(spark, data_dir):
     as_of = dt.datetime(2026, 7, 1)
     lines = spark.read.parquet(os.path.join(data_dir, "sf0.1", "sales_lines.parquet"))

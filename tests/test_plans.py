@@ -38,7 +38,13 @@ def test_no_cartesian_product_or_row_python(spark, data_dir, name):
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
     if name in BATCH_REPORTS:
-        assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan
+        assert "MapInPandas" not in plan and "MapInArrow" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_order_reach_sketches_grow_with_an_items_orders(spark, data_dir):
+    """Hash aggregation would reserve the registers of a full sketch for every item that a task meets."""
+    plan = _plan(jobs.approx_item_order_reach(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
 
 
 def test_sales_window_reaches_the_scan(spark, data_dir):
