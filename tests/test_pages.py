@@ -183,3 +183,17 @@ def test_price_history_counts_periods_and_grows(spark, scratch_dir):
     later = price_history.rival_price_history([day(3, [("a", "x", "$100"), ("b", "x", "$7")]).union(day(4, [("a", "x", "$80")]))], scratch_dir)
     assert held(later) == sorted([
         ("a", "x", 1, 100.0, 1, 3, 3, None, None), ("a", "x", 2, 80.0, 4, 4, 1, 100.0, -0.2), *first[1:3], ("b", "x", 1, 7.0, 1, 3, 2, None, None)])
+
+
+def test_pages_are_parsed_a_few_at_a_time(spark):
+    """However many pages a task reads at once, the parser gets about a megabyte; nulls stay nulls."""
+    rows = spark.range(0, 300, 1, 1).selectExpr(
+        "id as page_id", "if(id % 7 = 0, null, repeat('x', 20000)) as html", "if(id % 2 = 0, null, cast(id as int)) as page_no")
+
+    def sizes(frames):
+        for frame in frames:
+            yield frame[["page_id", "page_no"]].assign(together=len(frame))
+
+    found = pages._parse_pages(rows, sizes, "page_id long, page_no int, together int").collect()
+    assert [(r.page_id, r.page_no) for r in found] == [(i, None if i % 2 == 0 else i) for i in range(300)]
+    assert max(r.together for r in found) <= 65
