@@ -157,16 +157,36 @@ class ClassModel:
 
 
 def _find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The place of each hash, or -1."""
-    if not len(sorted_hashes):
+    """The place of each hash, or -1.
+
+    Hashes are spread evenly, so the first bits of one nearly tell its place; a binary
+    search for each token would take longer than all else that is done with it.
+    """
+    last = len(sorted_hashes) - 1
+    if last < 0:
         return np.full(len(hashes), -1)
-    place = np.minimum(np.searchsorted(sorted_hashes, hashes), len(sorted_hashes) - 1)
+    bits = int(last).bit_length() + 1
+    shift = np.uint64(64 - bits)
+    sizes = np.bincount((sorted_hashes >> shift).astype(np.int64), minlength=1 << bits)
+    place = np.minimum((np.cumsum(sizes) - sizes)[(hashes >> shift).astype(np.int64)], last)
+    behind = np.flatnonzero(sorted_hashes[place] < hashes)
+    for _ in range(8):
+        if not len(behind):
+            break
+        place[behind] = np.minimum(place[behind] + 1, last)
+        behind = behind[(sorted_hashes[place[behind]] < hashes[behind]) & (place[behind] < last)]
+    if len(behind):  # many hashes with the same first bits
+        place[behind] = np.minimum(np.searchsorted(sorted_hashes, hashes[behind]), last)
     return np.where(sorted_hashes[place] == hashes, place, -1)
 
 
 def _classes_of(hashes: np.ndarray, words: np.ndarray, word_class: np.ndarray, other: int) -> np.ndarray:
-    place = _find(words, hashes)
-    found = np.where(place >= 0, word_class[place].astype(np.int64) if len(words) else other, other)
+    return _classes_at(_find(words, hashes), hashes, word_class, other)
+
+
+def _classes_at(place: np.ndarray, hashes: np.ndarray, word_class: np.ndarray, other: int) -> np.ndarray:
+    """The classes of words whose places ``_find`` has told."""
+    found = np.where(place >= 0, word_class[place].astype(np.int64) if len(word_class) else other, other)
     return np.where(hashes == _END, other + 1, found)
 
 
@@ -189,10 +209,11 @@ def _by_neighbours(docs: DataFrame, words: np.ndarray, word_class: np.ndarray, s
     def neighbours(texts: pa.Array) -> np.ndarray:
         known, known_class, left_out = shared.value
         hashes = _tokens(texts)[0]
-        near = _classes_of(hashes, known, known_class, classes)
-        wanted = (_find(left_out, hashes) < 0) & (hashes != _END)
+        place = _find(known, hashes)
+        near = _classes_at(place, hashes, known_class, classes)
+        wanted = ((place if left_out is known else _find(left_out, hashes)) < 0) & (hashes != _END)
         if only:
-            wanted &= _find(known, hashes) >= 0
+            wanted &= place >= 0
         at = np.flatnonzero(wanted)
         name = hashes[at] & ~np.uint64(_CODES - 1)
         before = np.where(at > 0, near[at - 1], size - 1).astype(np.uint64)
@@ -337,9 +358,9 @@ def score_with(model: ClassModel, words: DataFrame, rows: DataFrame) -> DataFram
     def score(texts: pa.Array, _rows: pa.RecordBatch) -> list[np.ndarray | pa.Array]:
         m = shared.value
         tokens, first = _tokens(texts)
-        own = _classes_of(tokens, m.words, m.word_class, m.other)
-        before = np.concatenate([[m.end], own[:-1]])
         place = _find(m.words, tokens)
+        own = _classes_at(place, tokens, m.word_class, m.other)
+        before = np.concatenate([[m.end], own[:-1]])
         held = place >= 0
         count = np.where(held, m.counts[place], 0) if len(m.counts) else np.zeros(len(tokens))
         smoothed = np.log10(count + 0.5)

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storelens.llm.class_model import exchange_classes
+from storelens.llm.class_model import _find, exchange_classes
 from storelens.llm.decontamination import ItemIndex
 from storelens.llm.packing import best_borders
 from storelens.llm.token_counts import WORD_START, PieceAutomaton
@@ -100,3 +100,12 @@ def test_exchange_separates_words_that_never_meet():
 def test_texts_without_words(texts):
     words = words_of(pa.array(texts, pa.string()))
     assert len(words.hashes()) == 0 and len(shingles(words, words.hashes(), 5)[0]) == 0
+
+
+@pytest.mark.parametrize("top", [1 << 64, 1 << 12])  # spread evenly, and all with the same first bits
+def test_words_are_found_by_their_hashes(top):
+    hashes = np.random.default_rng(3).integers(0, top - 1, 3_000, np.uint64, endpoint=True)
+    for size in (0, 1, 2, 1_000):
+        known = np.unique(hashes[:size])
+        places = {h: i for i, h in enumerate(known.tolist())}
+        assert _find(known, hashes).tolist() == [places.get(h, -1) for h in hashes.tolist()]
