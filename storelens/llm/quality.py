@@ -6,32 +6,34 @@ one before it is read as a repeat, whatever the word, so that repeated text look
 alike in every language. The weights are learned with follow-the-regularised-leader
 updates (FTRL-Proximal), which keep weights at exactly 0 that the labels do not need.
 
-The learning sample has a fixed upper size and is read by one process; scoring is
+The learning sample has a fixed upper size and is read by one task; scoring is
 a sparse dot product per text, done where the documents are.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from storelens.llm.batches import keep_where, measure
 from storelens.llm.words import mix, text_blocks, words_of
+from storelens.session import ship_package
+
+Model = TypeVar("Model")
 
 _REPEAT = np.uint64(0x5BD1E995)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id",
-                    text: str = "text", text_bytes: int = 128 << 20) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Keys, texts and 0/1 labels of at most ``rows`` labelled documents, evenly drawn by key.
-
-    The keys are chosen first, so only the chosen documents' texts are moved. Of rows with
-    the same key one counts. Documents beyond ``text_bytes`` bytes of text are left out.
-    """
+def _drawn(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str, text: str, text_bytes: int) -> DataFrame:
+    """The rows of ``labelled_sample``, in one partition."""
     chosen = (
         labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("_label"))
@@ -44,10 +46,44 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, k
     # At most ``rows`` rows, so one task can add up their sizes.
     drawn = Window.orderBy(F.xxhash64("_id"), "_id").rowsBetween(Window.unboundedPreceding, 0)
     sample = sample.withColumn("_bytes", F.sum(F.coalesce(F.octet_length("_text"), F.lit(0))).over(drawn))
-    table = sample.where(F.col("_bytes") <= text_bytes).select("_id", "_text", "_label").toArrow().sort_by("_id")
+    return sample.where(F.col("_bytes") <= text_bytes).select("_id", "_text", "_label").coalesce(1)
+
+
+def _by_key(table: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    table = table.sort_by("_id")
     return table["_id"].to_numpy(), table["_text"].combine_chunks(), table["_label"].to_numpy()
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id",
+                    text: str = "text", text_bytes: int = 128 << 20) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Keys, texts and 0/1 labels of at most ``rows`` labelled documents, evenly drawn by key.
+
+    The keys are chosen first, so only the chosen documents' texts are moved. Of rows with
+    the same key one counts. Documents beyond ``text_bytes`` bytes of text are left out.
+    """
+    return _by_key(_drawn(docs, labels, label, rows, key, text, text_bytes).toArrow())
+
+
+def learned(fit: Callable[[np.ndarray, pa.Array, np.ndarray], Model], docs: DataFrame, labels: DataFrame, label: str,
+            rows: int, key: str = "doc_id", text: str = "text", text_bytes: int = 128 << 20) -> Model:
+    """What ``fit`` makes of the keys, texts and labels of ``labelled_sample``.
+
+    It runs in a task, so the driver gets the model alone and never the texts.
+    """
+    ship_package(docs.sparkSession)
+    sample = _drawn(docs, labels, label, rows, key, text, text_bytes)
+    columns = to_arrow_schema(sample.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        model = fit(*_by_key(pa.Table.from_batches(held) if held else columns.empty_table()))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    found = sample.mapInArrow(run, "model binary").collect()
+    # Spark may leave out the task if there is nothing to learn from.
+    return pickle.loads(found[0]["model"]) if found else fit(*_by_key(columns.empty_table()))
+
+
 def ngram_buckets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words and word pairs of every text, and where each text's begin."""
     words = words_of(texts, marks_apart=True)
@@ -84,7 +120,7 @@ class QualityModel:
         n = (1 << self.bits) + 1  # the last weight is the bias
         z, squares, weights = np.zeros(n), np.zeros(n), np.zeros(n)
         rows = []
-        for first, end in text_blocks(texts):
+        for first, end in text_blocks(texts, 1 << 18):
             buckets, offsets = ngram_buckets(texts.slice(first, end - first), self.bits)
             for i in range(end - first):
                 own, counts = np.unique(buckets[offsets[i] : offsets[i + 1]], return_counts=True)
@@ -121,8 +157,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, use: Column | None = None,
     Without any labelled document the model scores every text 0.5.
     """
     allowed = labels if use is None else labels.where(use)
-    _, texts, marks = labelled_sample(docs, allowed, label, sample_rows, key, text)
-    return QualityModel().fit(texts, marks)
+    return learned(lambda _, texts, marks: QualityModel().fit(texts, marks), docs, allowed, label, sample_rows, key, text)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7, key: str = "doc_id",

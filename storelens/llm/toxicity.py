@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from storelens.llm.batches import keep_where, measure
-from storelens.llm.quality import labelled_sample
+from storelens.llm.quality import learned
 from storelens.llm.words import Words, mix, text_blocks, words_of
 
 _BLOCK = 64  # examples
+_LEARNED_BYTES = 1 << 18  # of text that is read at once to learn from
 _SAME = 1e-9  # cosines that differ by less are equal, up to rounding
 _NAMED = 5  # documents that the evidence of a text names
 _STEMS = (4, 6, 8)  # letters of the beginnings of longer words
@@ -55,6 +56,31 @@ def _counted(terms: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return terms[new], owner[new], np.diff(np.r_[new, len(terms)])
 
 
+def _document_counts(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms of the texts, in how many texts each is, and in how many toxic ones.
+
+    Counts of several blocks are added up as soon as they outnumber the sums so far,
+    so the memory needed is that of the different terms.
+    """
+    held = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32))]
+
+    def added() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        terms, *counts = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(terms)
+        terms = terms[order]
+        new = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][: len(terms)])
+        return terms[new], *(np.add.reduceat(x[order], new) if len(new) else x for x in counts)
+
+    for first, end in text_blocks(texts, _LEARNED_BYTES):
+        terms, owner, _ = _counted(*_terms(texts.slice(first, end - first)))
+        different, place = np.unique(terms, return_inverse=True)
+        held.append((different, np.bincount(place, minlength=len(different)).astype(np.int32),
+                     np.bincount(place[toxic[owner + first]], minlength=len(different)).astype(np.int32)))
+        if sum(len(x) for x, _, _ in held[1:]) > max(len(held[0][0]), 200_000):
+            held = [added()]
+    return added()
+
+
 def _surplus(found_toxic: np.ndarray, found: np.ndarray, share: float) -> np.ndarray:
     """The log-likelihood ratio (G squared) of terms that toxic examples hold more often than ``share``; else 0."""
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -84,37 +110,26 @@ class ExampleIndex:
         """The terms are all those that toxic examples hold more often than chance explains."""
         keys = np.arange(len(texts)) if keys is None else keys
         # Copies of one text would make each of its words look telling. They count once, as toxic if one of them is.
-        first_of: dict[str | None, int] = {}
-        copy_of = np.array([first_of.setdefault(body, i) for i, body in enumerate(texts.to_pylist())], np.int64)
-        any_toxic = np.zeros(len(texts), bool)
-        np.logical_or.at(any_toxic, copy_of, np.asarray(labels, bool))
-        kept = np.fromiter(first_of.values(), np.int64, len(first_of))
-        texts, toxic, keys = texts.take(pa.array(kept)), any_toxic[kept], keys[kept]
+        copy_of = texts.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        different, kept = np.unique(copy_of, return_index=True)  # codes are given in the order of the texts
+        toxic, keys = np.bincount(copy_of, weights=np.asarray(labels, bool), minlength=len(different)) > 0, keys[kept]
+        if len(kept) < len(texts):
+            texts = texts.take(pa.array(kept))
         n = len(texts)
         # First all terms are counted, block by block; then only the chosen ones are kept for each text.
-        seen = []
-        for first, end in text_blocks(texts):
-            terms, owner, _ = _counted(*_terms(texts.slice(first, end - first)))
-            different, place = np.unique(terms, return_inverse=True)
-            size = len(different)
-            seen.append((different, np.bincount(place, minlength=size).astype(np.int32),
-                         np.bincount(place[toxic[owner + first]], minlength=size).astype(np.int32)))
-        terms, found, found_toxic = (np.concatenate(x) for x in zip(*seen)) if seen else (np.zeros(0, np.uint64),) * 3
-        different, place = np.unique(terms, return_inverse=True)
-        found = np.bincount(place, weights=found, minlength=len(different))
-        found_toxic = np.bincount(place, weights=found_toxic, minlength=len(different))
+        different, found, found_toxic = _document_counts(texts, toxic)
         n_toxic = toxic.sum()
         # Toxic examples' share of the texts, or of all terms if they are longer texts.
         share = max(n_toxic / max(n, 1), found_toxic.sum() / max(found.sum(), 1))
-        gain = _surplus(found_toxic, found, share)
+        more = np.flatnonzero(found_toxic > found * share)
         # So high that not one of all the terms should reach it by chance.
         least = 2 * np.log(max(len(different), 1) / 0.05)
-        best = np.flatnonzero(gain >= least)
+        best = more[_surplus(found_toxic[more], found[more], share) >= least]
 
         chosen, found = different[best], found[best]
         idf = np.log((n + 1) / (found + 1)) + 1
         parts = [(np.zeros(0, np.int64),) * 3]
-        for first, end in text_blocks(texts) if len(chosen) else ():
+        for first, end in text_blocks(texts, _LEARNED_BYTES) if len(chosen) else ():
             terms, owner = _terms(texts.slice(first, end - first))
             place = np.minimum(np.searchsorted(chosen, terms), len(chosen) - 1)
             known = chosen[place] == terms
@@ -200,8 +215,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None
     Without any labelled document every text scores 0.
     """
     allowed = labels if use is None else labels.where(use)
-    keys, texts, marks = labelled_sample(docs, allowed, label, sample_rows, key, text)
-    return ExampleIndex.build(texts, marks, keys)
+    return learned(lambda keys, texts, marks: ExampleIndex.build(texts, marks, keys), docs, allowed, label, sample_rows, key, text)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5, neighbours: int = 15,

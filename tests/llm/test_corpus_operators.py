@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import zlib
@@ -484,3 +485,14 @@ def test_learning_sample_is_bounded_in_rows_and_bytes(spark):
     keys, texts, marks = quality.labelled_sample(docs, labels, "quality", 30)
     assert len(set(keys)) == len(keys) == len(texts) <= 30 and (marks == keys % 2).all()
     assert 0 < len(quality.labelled_sample(docs, labels, "quality", 30, text_bytes=1_000)[0]) <= 10
+
+
+def test_models_are_learned_in_a_task(spark):
+    """The process that plans the work gets the model alone, not the texts."""
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    fit = lambda keys, texts, marks: (os.getpid(), keys.tolist(), texts.to_pylist(), marks.tolist())
+    process, *seen = quality.learned(fit, docs, labels, "quality", 100)
+    assert process != os.getpid()
+    assert seen == [list(range(20)), [f"text {i}" for i in range(20)], [i % 2 for i in range(20)]]
+    assert quality.learned(fit, docs.limit(0), labels, "quality", 100)[1:] == ([], [], [])
